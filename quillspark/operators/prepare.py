@@ -119,6 +119,22 @@ def rebuild_essays(passages: DataFrame, terminate: bool, key: tuple[str, ...] =
     return whole.select(*key, "n_passages", "has_gaps", essay.alias("essay_text"))
 
 
+def essay_manifest(passages: DataFrame) -> DataFrame:
+    """Per non-null essay id: its row count (repeats included) and discourse ids in seq order.
+
+    Ids are gathered in two levels (blocks of consecutive seq, then the blocks), so an essay
+    with very many rows is never collected as one list of rows by one task.
+    """
+    rows = passages.where(F.col("essay_id").isNotNull()).select("essay_id", "seq", "discourse_id")
+    block = F.floor(F.col("seq") / F.lit(BLOCK_ROWS)).alias("_block")
+    blocks = (rows.groupBy("essay_id", block)
+              .agg(F.array_sort(F.collect_list(F.struct("seq", "discourse_id"))).alias("_ids"), F.count("*").alias("_n"))
+              .select("essay_id", "_block", "_n", F.transform("_ids", lambda s: s["discourse_id"]).alias("_ids")))
+    whole = blocks.groupBy("essay_id").agg(
+        F.sum("_n").alias("n_rows"), F.array_sort(F.collect_list(F.struct("_block", "_ids"))).alias("_parts"))
+    return whole.select("essay_id", "n_rows", F.flatten(F.transform("_parts", lambda s: s["_ids"])).alias("discourse_ids"))
+
+
 def prediction_template(passages: DataFrame, with_text: bool = False) -> DataFrame:
     """One unscored row per input row: discourse_id (and its text, second), null scores."""
     cols = [F.col("discourse_id")]

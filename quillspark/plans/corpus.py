@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.backends.base import Backend
+from quillspark.functions import text, vectors
+from quillspark.functions.text import is_safe_id
 from quillspark.operators import prepare
-from quillspark.operators.scoring import ensemble_columns, fold_zero_columns, score_passages
+from quillspark.operators.inference import encoded, pooled
+from quillspark.operators.scoring import (
+    essay_context, ensemble_columns, fold_zero_columns, long_fold_columns, score_passages,
+)
 from quillspark.plans.common import default_model, output_dir, write_parquet
+from quillspark.schemas import RESULT_CLASSES
 from quillspark.sources import tables
 from quillspark.sources.essays import essays_from_files
+from quillspark.sources.results import write_results_csv
 
 RESULT_ORDER = ["essay_id", "seq", "discourse_id"]
 
@@ -45,3 +52,92 @@ def score_ensemble(spark: SparkSession, tables_dir: str, out: str | None = None,
     write_parquet(prepare.passage_rejects(passages, essays), f"{out}/rejects")
     scored = ensemble_columns(score_passages(passages, essays, model, folds=model.folds))
     return write_parquet(scored.orderBy(*RESULT_ORDER), f"{out}/results")
+
+
+def _pairs(spark: SparkSession, tables_dir: str, model: Backend) -> DataFrame:
+    """Scorable rows with the context their essay gives the model."""
+    passages, essays = load_inputs(spark, tables_dir)
+    rows = prepare.scorable(passages).select(*prepare.ROW_ID, "discourse_text")
+    return rows.join(essay_context(essays, model).hint("merge"), "essay_id", "inner")
+
+
+def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The single model input string of every scorable row: passage, ' [SEP] ', essay."""
+    passages, essays = load_inputs(spark, tables_dir)
+    pairs = prepare.attach_essays(prepare.scorable(passages), essays)
+    return pairs.select(*prepare.ROW_ID, text.model_input(F.col("discourse_text"), F.col("essay_text")).alias("model_input"))
+
+
+def tokenize(spark: SparkSession, tables_dir: str, model: Backend | None = None) -> DataFrame:
+    """Fixed-length token ids and attention mask of every model input, cut on the right."""
+    model = default_model(model)
+    pairs = _pairs(spark, tables_dir, model)
+    enc = pairs.select(*prepare.ROW_ID, encoded(pairs, model).alias("_enc"))
+    return enc.select(*prepare.ROW_ID, "_enc.ids", "_enc.mask", "_enc.n_tokens")
+
+
+def embed(spark: SparkSession, tables_dir: str, fold: int = 0, model: Backend | None = None) -> DataFrame:
+    """The encoder's pooled output per row for one fold; padding is masked out."""
+    model = default_model(model)
+    tokens = tokenize(spark, tables_dir, model)
+    return tokens.select(*prepare.ROW_ID, pooled(tokens, model, fold).alias("pooled"))
+
+
+def linear_head(spark: SparkSession, tables_dir: str, fold: int = 0, model: Backend | None = None) -> DataFrame:
+    """Logits in model class order from the fold's linear head."""
+    model = default_model(model)
+    weights, bias = model.head(fold)
+    emb = embed(spark, tables_dir, fold, model)
+    return emb.select(*prepare.ROW_ID, vectors.linear_head(F.col("pooled"), weights.tolist(), bias.tolist()).alias("logits"))
+
+
+def softmax(spark: SparkSession, tables_dir: str, fold: int = 0, model: Backend | None = None) -> DataFrame:
+    """Class probabilities in model order."""
+    logits = linear_head(spark, tables_dir, fold, model)
+    return logits.select(*prepare.ROW_ID, vectors.softmax(F.col("logits")).alias("probs"))
+
+
+def label_probabilities(spark: SparkSession, tables_dir: str, fold: int = 0, model: Backend | None = None) -> DataFrame:
+    """The probability vector spread into Ineffective, Adequate, Effective."""
+    probs = softmax(spark, tables_dir, fold, model)
+    return probs.select(*prepare.ROW_ID, *vectors.label_columns(F.col("probs")))
+
+
+def predict_folds(spark: SparkSession, tables_dir: str, model: Backend | None = None) -> DataFrame:
+    """Every scorable row scored by each fold, in long form (one tokenisation for all folds)."""
+    model = default_model(model)
+    passages, essays = load_inputs(spark, tables_dir)
+    return long_fold_columns(score_passages(passages, essays, model, model.folds), model.folds)
+
+
+def score_corpus_terminated_essays(spark: SparkSession, tables_dir: str, out: str | None = None,
+                                   model: Backend | None = None) -> DataFrame:
+    """Score passages against essays rebuilt from the passage table (each passage + newline)."""
+    model = default_model(model)
+    out = output_dir(spark, "score_corpus_terminated_essays", out)
+    passages = tables.passages(spark, tables_dir)
+    rebuilt = write_parquet(prepare.rebuild_essays(passages, terminate=True), f"{out}/essays")
+    scored = fold_zero_columns(score_passages(passages, rebuilt, model, (0,)))
+    return write_parquet(scored.orderBy(*RESULT_ORDER), f"{out}/results")
+
+
+def export_essay_chunks(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Split the passage table by essay: one chunk and one unscored template per essay.
+
+    Rows are range-partitioned on (essay id, seq), so an essay with very many rows is spread
+    over several tasks while each chunk folder stays in passage order.  Rows without an
+    essay id, and ids unsafe as file names, go to ``rejects``.  Returns the manifest.
+    """
+    out = output_dir(spark, "export_essay_chunks", out)
+    passages = tables.passages(spark, tables_dir)
+    reason = (F.when(F.col("essay_id").isNull(), F.lit("null_essay_id"))
+              .when(~is_safe_id(F.col("essay_id")), F.lit("unsafe_essay_id")))
+    write_parquet(passages.where(reason.isNotNull()).select(*prepare.ROW_ID, reason.alias("reason")), f"{out}/rejects")
+    safe = passages.where(is_safe_id(F.col("essay_id"))).withColumn("chunk", F.col("essay_id"))
+    ordered = safe.repartitionByRange("essay_id", "seq").sortWithinPartitions("essay_id", "seq")
+    write_results_csv(ordered, f"{out}/chunks", partition_by="chunk")
+    template = ordered.select("chunk", "discourse_id",
+                              *[F.lit(None).cast("double").alias(c) for c in RESULT_CLASSES])
+    write_results_csv(template, f"{out}/templates", partition_by="chunk")
+    manifest = prepare.essay_manifest(passages)
+    return write_parquet(manifest, f"{out}/manifest")
