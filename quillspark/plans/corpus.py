@@ -141,3 +141,80 @@ def export_essay_chunks(spark: SparkSession, tables_dir: str, out: str | None =
     write_results_csv(template, f"{out}/templates", partition_by="chunk")
     manifest = prepare.essay_manifest(passages)
     return write_parquet(manifest, f"{out}/manifest")
+
+
+# Reference SQL (DuckDB) over views named after the tables.  The stand-in model is written
+# out from its definition (quillspark.backends.standin); ``standin_sql`` builds the query
+# for any set of folds from that definition's parameters.
+from quillspark.plans.passages import ESSAYS_SQL, REBUILT_ESSAYS_SQL  # noqa: E402
+
+STANDIN_IDS_SQL = (
+    "[1] || list_transform(list_slice(regexp_extract_all({0}, '[^ \\t\\n\\r]+'), 1, 510), "
+    "lambda t: CASE WHEN t = '[SEP]' THEN 2 ELSE 3 + (('0x' || substr(md5(t), 1, 8))::BIGINT % 1021) END) || [2]")
+
+
+def _pooled_sql(fold: int, j: int) -> str:
+    return f"list_sum(list_transform(ids, lambda i: ((i * {2 * j + 3} + {j + 5 * fold}) % 17 - 8) / 8.0::DOUBLE)) / len(ids)"
+
+
+def _logit_sql(fold: int, c: int) -> str:
+    terms = [f"({((7 * c + 3 * j + 5 * fold) % 11) - 5} / 2.0::DOUBLE) * p{fold}_{j}" for j in range(4)]
+    return f"({c - fold} / 8.0::DOUBLE) + " + " + ".join(terms)
+
+
+def standin_sql(pairs: str, folds: tuple[int, ...] = (0,), keep: str = "discourse_id, essay_id, seq",
+                mode: str = "first") -> str:
+    """Stand-in probabilities for the rows of ``pairs`` (a CTE chain ending in ``src(…, inp)``).
+
+    mode 'first' gives fold ``folds[0]``; 'mean' the mean over ``folds``; 'long' one row per fold.
+    """
+    pooled = ", ".join(f"{_pooled_sql(f, j)} AS p{f}_{j}" for f in folds for j in range(4))
+    logits = ", ".join(f"{_logit_sql(f, c)} AS l{f}_{c}" for f in folds for c in range(3))
+    probs = []
+    for f in folds:
+        top = f"greatest(l{f}_0, l{f}_1, l{f}_2)"
+        total = " + ".join(f"exp(l{f}_{c} - {top})" for c in range(3))
+        probs += [f"exp(l{f}_{c} - {top}) / ({total}) AS q{f}_{c}" for c in range(3)]
+    body = f"""
+    WITH {pairs},
+    enc AS (SELECT {keep}, {STANDIN_IDS_SQL.format('inp')} AS ids FROM src),
+    pool AS (SELECT {keep}, {pooled} FROM enc),
+    head AS (SELECT {keep}, {logits} FROM pool),
+    prob AS (SELECT {keep}, {", ".join(probs)} FROM head)"""
+    names = {"Adequate": 0, "Effective": 1, "Ineffective": 2}
+    order = ["Ineffective", "Adequate", "Effective"]
+    if mode == "first":
+        f = folds[0]
+        cols = ", ".join(f"q{f}_{names[n]} AS {n}" for n in order)
+        return f"{body} SELECT {keep}, {cols} FROM prob"
+    if mode == "mean":
+        cols = ", ".join("(" + " + ".join(f"q{f}_{names[n]}" for f in folds) + f") / {len(folds)} AS {n}" for n in order)
+        return f"{body} SELECT {keep}, {cols} FROM prob"
+    parts = [f"SELECT {keep}, {f} AS fold, " + ", ".join(f"q{f}_{names[n]} AS {n}" for n in order) + " FROM prob"
+             for f in folds]
+    return body + " " + " UNION ALL ".join(parts)
+
+
+STORED_PAIRS_SQL = f"""{ESSAYS_SQL},
+    src AS (SELECT p.discourse_id, p.essay_id, p.seq, p.discourse_text || ' [SEP] ' || e.essay_text AS inp
+            FROM passages p JOIN essays e ON p.essay_id = e.essay_id WHERE p.discourse_text IS NOT NULL)"""
+REBUILT_PAIRS_SQL = f"""{REBUILT_ESSAYS_SQL},
+    src AS (SELECT p.discourse_id, p.essay_id, p.seq, p.discourse_text || ' [SEP] ' || e.essay_text AS inp
+            FROM passages p JOIN rebuilt e ON p.essay_id = e.essay_id WHERE p.discourse_text IS NOT NULL)"""
+
+SCORE_CORPUS_SQL = standin_sql(STORED_PAIRS_SQL)
+SCORE_ENSEMBLE_SQL = standin_sql(STORED_PAIRS_SQL, (0, 1, 2), mode="mean")
+PREDICT_FOLDS_SQL = standin_sql(STORED_PAIRS_SQL, (0, 1, 2), mode="long")
+SCORE_CORPUS_TERMINATED_ESSAYS_SQL = standin_sql(REBUILT_PAIRS_SQL)
+MODEL_INPUT_SQL = f"WITH {STORED_PAIRS_SQL} SELECT discourse_id, essay_id, seq, inp AS model_input FROM src"
+TOKENIZE_SQL = f"""
+WITH {STORED_PAIRS_SQL}, enc AS (SELECT discourse_id, essay_id, seq, {STANDIN_IDS_SQL.format('inp')} AS ids FROM src)
+SELECT discourse_id, essay_id, seq, ids || list_transform(range(512 - len(ids)), lambda x: 0) AS ids,
+       list_transform(ids, lambda x: 1) || list_transform(range(512 - len(ids)), lambda x: 0) AS mask,
+       CAST(len(ids) - 2 AS INTEGER) AS n_tokens
+FROM enc
+"""
+EMBED_SQL = f"""
+WITH {STORED_PAIRS_SQL}, enc AS (SELECT discourse_id, essay_id, seq, {STANDIN_IDS_SQL.format('inp')} AS ids FROM src)
+SELECT discourse_id, essay_id, seq, [{", ".join(_pooled_sql(0, j) for j in range(4))}] AS pooled FROM enc
+"""

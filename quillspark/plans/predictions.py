@@ -12,6 +12,7 @@ from quillspark.schemas import RESULT_CLASSES
 from quillspark.sources import tables
 from quillspark.sources.essays import essays_from_files
 from quillspark.sources.results import read_results_csv, write_results_csv
+from quillspark.plans.passages import ESSAYS_SQL
 
 DEFAULT_MODEL = "efx-v1"
 
@@ -101,3 +102,116 @@ def write_predictions_csv(spark: SparkSession, tables_dir: str, run_id: str = "r
     path = f"{out}/predictions_csv"
     write_results_csv(rows, path, single_file=single_file)
     return read_results_csv(spark, path, ["discourse_id", "discourse_text"], list(RESULT_CLASSES))
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+USABLE_SQL = "Ineffective IS NOT NULL AND Adequate IS NOT NULL AND Effective IS NOT NULL AND NOT isnan(Ineffective) AND NOT isnan(Adequate) AND NOT isnan(Effective)"
+
+
+def latest_sql(key: str, where: str = "TRUE") -> str:
+    """Rows of fold_predictions that are the latest usable one per ``key``."""
+    return f"""
+    SELECT * EXCLUDE (rn) FROM (
+      SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY scored_at DESC, run_id DESC) AS rn
+      FROM fold_predictions WHERE {USABLE_SQL} AND {where}) WHERE rn = 1"""
+
+
+LATEST_FOLD_PREDICTIONS_SQL = f"""
+SELECT model_id, fold, essay_id, seq, discourse_id, run_id, input_sha, Ineffective, Adequate, Effective, scored_at
+FROM ({latest_sql('model_id, fold, essay_id, seq, discourse_id')})
+"""
+ENSEMBLE_MEAN_SQL = f"""
+SELECT discourse_id, essay_id, seq, CAST(count(*) AS INTEGER) AS n_folds,
+       avg(Ineffective) AS Ineffective, avg(Adequate) AS Adequate, avg(Effective) AS Effective
+FROM ({latest_sql('fold, essay_id, seq, discourse_id', "model_id = 'efx-v1'")}) GROUP BY ALL
+"""
+FOLD_DISAGREEMENT_SQL = f"""
+WITH s AS (
+  SELECT discourse_id, essay_id, seq, max(Ineffective) - min(Ineffective) AS spread_ineffective,
+         max(Adequate) - min(Adequate) AS spread_adequate, max(Effective) - min(Effective) AS spread_effective
+  FROM ({latest_sql('fold, essay_id, seq, discourse_id', "model_id = 'efx-v1' AND fold IN (0, 1, 2)")})
+  GROUP BY ALL HAVING count(*) = 3)
+SELECT *, greatest(spread_ineffective, spread_adequate, spread_effective) AS max_spread FROM s
+"""
+MODEL_AGREEMENT_SQL = f"""
+WITH a AS ({latest_sql('essay_id, seq, discourse_id', "model_id = 'efx-v1' AND fold = 0")}),
+     b AS ({latest_sql('essay_id, seq, discourse_id', "model_id = 'efx-v2' AND fold = 0")}),
+     d AS (SELECT a.discourse_id, a.essay_id, a.seq, a.Ineffective - b.Ineffective AS diff_ineffective,
+                  a.Adequate - b.Adequate AS diff_adequate, a.Effective - b.Effective AS diff_effective
+           FROM a JOIN b USING (essay_id, seq, discourse_id))
+SELECT *, greatest(abs(diff_ineffective), abs(diff_adequate), abs(diff_effective)) AS max_abs_diff FROM d
+"""
+LOG_LOSS_BY_MODEL_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM passages
+           WHERE split = 'train' AND discourse_effectiveness IN ('Ineffective', 'Adequate', 'Effective')),
+     p AS ({latest_sql('model_id, essay_id, seq, discourse_id', 'fold = 0')})
+SELECT p.model_id, count(*) AS n,
+       avg(-ln(greatest(CASE l.discourse_effectiveness WHEN 'Ineffective' THEN p.Ineffective
+                        WHEN 'Adequate' THEN p.Adequate ELSE p.Effective END
+                        / (p.Ineffective + p.Adequate + p.Effective), 1e-15))) AS log_loss
+FROM p JOIN l USING (discourse_id, essay_id, seq) GROUP BY p.model_id
+"""
+RUN_SUMMARY_SQL = """
+WITH d AS (SELECT run_id, model_id, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM fold_predictions) GROUP BY ALL)
+SELECT f.run_id, f.model_id, count(*) AS n_rows, any_value(d.n_distinct) AS n_distinct,
+       count(*) FILTER (WHERE isnan(Ineffective) OR isnan(Adequate) OR isnan(Effective)) AS n_nan,
+       count(*) FILTER (WHERE Ineffective IS NULL OR Adequate IS NULL OR Effective IS NULL) AS n_null,
+       count(DISTINCT essay_id) AS n_essays, list_sort(list_distinct(list(fold))) AS folds,
+       min(scored_at) AS first_scored, max(scored_at) AS last_scored
+FROM fold_predictions f JOIN d USING (run_id, model_id) GROUP BY f.run_id, f.model_id
+"""
+ESSAY_EFFECTIVENESS_SUMMARY_SQL = f"""
+WITH p AS ({latest_sql('essay_id, seq, discourse_id', "model_id = 'efx-v1' AND fold = 0")}),
+     s AS (SELECT essay_id, count(*) AS n_scored, avg(Ineffective) AS Ineffective, avg(Adequate) AS Adequate,
+                  avg(Effective) AS Effective FROM p GROUP BY essay_id),
+     n AS (SELECT essay_id, count(*) AS n_passages FROM (SELECT DISTINCT * FROM passages) GROUP BY essay_id)
+SELECT s.essay_id, coalesce(n.n_passages, 0) AS n_passages, n_scored, Ineffective, Adequate, Effective
+FROM s LEFT JOIN n USING (essay_id)
+"""
+CURRENT_SQL = f"""
+{ESSAYS_SQL}, cur AS (
+  SELECT DISTINCT p.discourse_id, p.essay_id, p.seq, sha256(p.discourse_text || ' [SEP] ' || e.essay_text) AS input_sha
+  FROM passages p JOIN essays e ON p.essay_id = e.essay_id WHERE p.discourse_text IS NOT NULL)
+"""
+PENDING_DISCOURSES_SQL = f"""
+WITH {CURRENT_SQL}
+SELECT * FROM cur c WHERE NOT EXISTS (
+  SELECT 1 FROM fold_predictions f WHERE f.model_id = 'efx-v1' AND f.fold = 0 AND {USABLE_SQL}
+  AND f.discourse_id = c.discourse_id AND f.essay_id = c.essay_id AND f.seq = c.seq AND f.input_sha = c.input_sha)
+"""
+STALE_PREDICTIONS_SQL = f"""
+WITH {CURRENT_SQL}, newest AS (SELECT discourse_id, essay_id, seq, min(input_sha) AS current_sha FROM cur GROUP BY ALL),
+     w AS (SELECT DISTINCT model_id, fold, discourse_id, essay_id, seq, input_sha FROM fold_predictions)
+SELECT w.model_id, w.fold, w.discourse_id, w.essay_id, w.seq, w.input_sha, n.current_sha
+FROM w JOIN newest n USING (discourse_id, essay_id, seq)
+WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.discourse_id = w.discourse_id AND c.essay_id = w.essay_id
+                  AND c.seq = w.seq AND c.input_sha = w.input_sha)
+"""
+PREDICTION_COVERAGE_SQL = f"""
+WITH {CURRENT_SQL},
+     u AS (SELECT * FROM fold_predictions WHERE fold = 0 AND {USABLE_SQL}),
+     m AS (SELECT DISTINCT model_id FROM score_models),
+     flags AS (
+       SELECT m.model_id, c.*,
+              EXISTS (SELECT 1 FROM u WHERE u.model_id = m.model_id AND u.discourse_id = c.discourse_id
+                      AND u.essay_id = c.essay_id AND u.seq = c.seq AND u.input_sha = c.input_sha) AS is_current,
+              EXISTS (SELECT 1 FROM u WHERE u.model_id = m.model_id AND u.discourse_id = c.discourse_id
+                      AND u.essay_id = c.essay_id AND u.seq = c.seq) AS has_any
+       FROM m, cur c)
+SELECT model_id, count(*) AS n_scorable, count(*) FILTER (WHERE is_current) AS n_current,
+       count(*) FILTER (WHERE has_any AND NOT is_current) AS n_stale, count(*) FILTER (WHERE NOT has_any) AS n_missing
+FROM flags GROUP BY model_id
+"""
+FILL_TEMPLATE_SQL = f"""
+WITH p AS ({latest_sql('essay_id, seq, discourse_id', "model_id = 'efx-v1' AND fold = 0")})
+SELECT t.discourse_id, t.essay_id, t.seq, p.Ineffective, p.Adequate, p.Effective
+FROM passages t LEFT JOIN p USING (discourse_id, essay_id, seq)
+"""
+MERGE_RUN_RESULTS_SQL = """
+SELECT discourse_id, essay_id, seq, fold, Ineffective, Adequate, Effective FROM fold_predictions WHERE run_id = 'run-a-000'
+"""
+WRITE_PREDICTIONS_CSV_SQL = """
+WITH t AS (SELECT discourse_id, essay_id, seq, min(discourse_text) AS discourse_text FROM passages GROUP BY ALL)
+SELECT f.discourse_id, t.discourse_text, f.Ineffective, f.Adequate, f.Effective
+FROM fold_predictions f LEFT JOIN t USING (discourse_id, essay_id, seq) WHERE f.run_id = 'run-a-000'
+"""

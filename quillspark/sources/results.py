@@ -20,10 +20,11 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "nanValue": "NaN",
-    "lineSep": "\n",
 }
+# A null is written as nothing and an empty string as "", so the two stay apart.
+WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""', "lineSep": "\n"}
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
 
 
 def write_results_csv(df: DataFrame, path: str, single_file: bool = False, partition_by: str | None = None) -> None:
@@ -33,7 +34,7 @@ def write_results_csv(df: DataFrame, path: str, single_file: bool = False, parti
     """
     if single_file:
         df = df.coalesce(1)
-    writer = df.write.mode("overwrite").options(**CSV_OPTIONS)
+    writer = df.write.mode("overwrite").options(**WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)
@@ -48,7 +49,7 @@ def read_results_csv(spark: SparkSession, path: str, string_cols: Sequence[str],
     """
     names = list(string_cols) + list(double_cols)
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    raw = (spark.read.schema(schema).options(**CSV_OPTIONS)
-           .option("multiLine", "true").option("enforceSchema", "false").option("mode", "FAILFAST")
+    raw = (spark.read.schema(schema).options(**READ_OPTIONS)
+           .option("enforceSchema", "false").option("mode", "FAILFAST")
            .csv(path))
     return raw.select(*string_cols, *[F.col(c).cast("double").alias(c) for c in double_cols])
