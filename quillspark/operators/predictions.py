@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillspark.functions.text import input_sha
-from quillspark.operators.prepare import ROW_ID, scorable
+from quillspark.operators.prepare import ROW_ID, join_essays, scorable
 from quillspark.schemas import LABELS, RESULT_CLASSES
 
 PRED_KEY = ["essay_id", "seq", "discourse_id"]
@@ -144,7 +144,7 @@ def current_inputs(passages: DataFrame, essays: DataFrame) -> DataFrame:
     passage of a rebuilt essay, or the essay file itself, makes the row pending again.
     """
     rows = scorable(passages).select(*ROW_ID, "discourse_text")
-    return (rows.join(essays.select("essay_id", "essay_text"), "essay_id", "inner")
+    return (join_essays(rows, essays.select("essay_id", "essay_text"))
             .select(*ROW_ID, "discourse_text", "essay_text",
                     input_sha(F.col("discourse_text"), F.col("essay_text")).alias("input_sha")))
 

@@ -11,6 +11,17 @@ from quillspark.functions.text import normalize_newlines
 ROW_ID = ["discourse_id", "essay_id", "seq"]
 
 
+def join_essays(rows: DataFrame, essay_side: DataFrame, on="essay_id", how: str = "inner") -> DataFrame:
+    """Join passage rows to per-essay data as a shuffle (sort-merge) join on the essay key.
+
+    The passage side is the large one and one essay may hold a large share of its rows;
+    broadcasting it would copy that table to every task, and a hash table with thousands of
+    rows under one key is slow to probe.  A sort-merge join lets AQE split the partition of
+    a hot essay instead.
+    """
+    return rows.join(essay_side.hint("merge"), on, how)
+
+
 def scorable(passages: DataFrame) -> DataFrame:
     """Rows that can be scored once their essay is found: essay id and text both present."""
     return passages.where(F.col("essay_id").isNotNull() & F.col("discourse_text").isNotNull())
@@ -45,8 +56,7 @@ def attach_essays(passages: DataFrame, essays: DataFrame, strict: bool = False)
         if missing:
             names = ", ".join(sorted(r["essay_id"] for r in missing))
             raise ValueError(f"passages refer to missing essays: {names}")
-    return (with_id.select(*ROW_ID, "discourse_text")
-            .join(essays.select("essay_id", "essay_text"), "essay_id", "inner")
+    return (join_essays(with_id.select(*ROW_ID, "discourse_text"), essays.select("essay_id", "essay_text"))
             .select(*ROW_ID, "discourse_text", "essay_text"))
 
 
@@ -63,7 +73,7 @@ def orphan_passages(passages: DataFrame, essays: DataFrame) -> DataFrame:
 
 def unreferenced_essays(essays: DataFrame, passages: DataFrame) -> DataFrame:
     """Essays no passage row refers to, with their length in code points."""
-    used = passages.select("essay_id").where(F.col("essay_id").isNotNull())
+    used = passages.select("essay_id").where(F.col("essay_id").isNotNull()).distinct()
     return (essays.join(used, "essay_id", "left_anti")
             .select("essay_id", F.length("essay_text").alias("n_chars")))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillspark.functions.text import normalize_newlines, strip_edges, token_count
-from quillspark.operators.prepare import ROW_ID, scorable
+from quillspark.operators.prepare import ROW_ID, join_essays, scorable
 from quillspark.schemas import MAX_LENGTH, VALID_TYPES
 
 
@@ -77,7 +77,7 @@ def input_token_counts(passages: DataFrame, essays: DataFrame) -> DataFrame:
     """
     essay_tokens = essays.select("essay_id", token_count(F.col("essay_text")).alias("_essay_tokens"))
     rows = scorable(passages).select(*ROW_ID, token_count(F.col("discourse_text")).alias("passage_tokens"))
-    return (rows.join(essay_tokens, "essay_id", "inner")
+    return (join_essays(rows, essay_tokens)
             .select(*ROW_ID, "passage_tokens",
                     (F.col("passage_tokens") + 1 + F.col("_essay_tokens")).alias("total_tokens")))
 
@@ -109,6 +109,6 @@ def input_length_quantiles(passages: DataFrame, essays: DataFrame, max_length: i
 def passage_not_in_essay(passages: DataFrame, essays: DataFrame) -> DataFrame:
     """Scorable rows whose edge-trimmed, LF-normalised text is not a substring of the essay."""
     rows = scorable(passages).select(*ROW_ID, strip_edges(normalize_newlines(F.col("discourse_text"))).alias("_t"))
-    joined = rows.join(essays.select("essay_id", "essay_text"), "essay_id", "inner")
+    joined = join_essays(rows, essays.select("essay_id", "essay_text"))
     found = (F.col("_t") == "") | F.col("essay_text").contains(F.col("_t"))
     return joined.where(~found).select(*ROW_ID, F.length("_t").alias("text_chars"))

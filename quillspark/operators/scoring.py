@@ -11,7 +11,7 @@ from quillspark.backends.base import Backend
 from quillspark.functions.text import model_input
 from quillspark.functions.vectors import fold_mean, label_columns
 from quillspark.operators.inference import fold_probabilities, with_essay_token_ids
-from quillspark.operators.prepare import ROW_ID, scorable
+from quillspark.operators.prepare import ROW_ID, join_essays, scorable
 
 
 def essay_context(essays: DataFrame, model: Backend) -> DataFrame:
@@ -42,7 +42,7 @@ def score_passages(passages: DataFrame, essays: DataFrame, model: Backend,
     The essay side carries at most ``max_length - 2`` token ids per essay, not its text.
     """
     rows = scorable(passages).select(*ROW_ID, "discourse_text")
-    pairs = rows.join(essay_context(essays, model).hint("merge"), "essay_id", "inner")
+    pairs = join_essays(rows, essay_context(essays, model))
     return score_pairs(pairs, model, folds, ROW_ID)
 
 

@@ -21,3 +21,26 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write (overwriting) and return the written table, read back: lineage stops here."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (staging data), on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def write_sorted(df: DataFrame, path: str, order: list[str]) -> DataFrame:
+    """Write ``df`` globally ordered by ``order`` and return the written table.
+
+    A global sort samples its input to choose range boundaries, which would evaluate the
+    plan (model inference included) a second time.  The rows are therefore written once to a
+    staging folder next to ``path``; the sort reads that copy, and the staging folder,
+    created by this call, is removed afterwards.
+    """
+    spark = df.sparkSession
+    staging = f"{path.rstrip('/')}-staging"
+    staged = write_parquet(df, staging)
+    result = write_parquet(staged.orderBy(*order), path)
+    remove_own_folder(spark, staging)
+    return result

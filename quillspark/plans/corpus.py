@@ -13,7 +13,7 @@ from quillspark.operators.inference import encoded, pooled
 from quillspark.operators.scoring import (
     essay_context, ensemble_columns, fold_zero_columns, long_fold_columns, score_passages,
 )
-from quillspark.plans.common import default_model, output_dir, write_parquet
+from quillspark.plans.common import default_model, output_dir, write_parquet, write_sorted
 from quillspark.schemas import RESULT_CLASSES
 from quillspark.sources import tables
 from quillspark.sources.essays import essays_from_files
@@ -40,7 +40,7 @@ def score_corpus(spark: SparkSession, tables_dir: str, out: str | None = None,
     passages, essays = load_inputs(spark, tables_dir)
     write_parquet(prepare.passage_rejects(passages, essays), f"{out}/rejects")
     scored = fold_zero_columns(score_passages(passages, essays, model, folds=(0,)))
-    return write_parquet(scored.orderBy(*RESULT_ORDER), f"{out}/results")
+    return write_sorted(scored, f"{out}/results", RESULT_ORDER)
 
 
 def score_ensemble(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -51,7 +51,7 @@ def score_ensemble(spark: SparkSession, tables_dir: str, out: str | None = None,
     passages, essays = load_inputs(spark, tables_dir)
     write_parquet(prepare.passage_rejects(passages, essays), f"{out}/rejects")
     scored = ensemble_columns(score_passages(passages, essays, model, folds=model.folds))
-    return write_parquet(scored.orderBy(*RESULT_ORDER), f"{out}/results")
+    return write_sorted(scored, f"{out}/results", RESULT_ORDER)
 
 
 def _pairs(spark: SparkSession, tables_dir: str, model: Backend) -> DataFrame:
@@ -118,7 +118,7 @@ def score_corpus_terminated_essays(spark: SparkSession, tables_dir: str, out: st
     passages = tables.passages(spark, tables_dir)
     rebuilt = write_parquet(prepare.rebuild_essays(passages, terminate=True), f"{out}/essays")
     scored = fold_zero_columns(score_passages(passages, rebuilt, model, (0,)))
-    return write_parquet(scored.orderBy(*RESULT_ORDER), f"{out}/results")
+    return write_sorted(scored, f"{out}/results", RESULT_ORDER)
 
 
 def export_essay_chunks(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
