@@ -8,11 +8,12 @@ from quillspark import schemas
 T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
 
 
-def write_tables(spark, folder, **tables):
-    """Write each ``name=rows`` as ``<folder>/<name>.parquet`` and return the folder."""
+def write_tables(spark, folder, files=1, **tables):
+    """Write each ``name=rows`` as ``<folder>/<name>.parquet`` (``files`` parts) and return the folder."""
     for name, rows in tables.items():
         df = spark.createDataFrame(rows, schemas.TABLES[name])
-        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
+        df = df.coalesce(1) if files == 1 else df.repartition(files)
+        df.write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
     return folder
 
 
