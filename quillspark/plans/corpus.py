@@ -14,6 +14,7 @@ from quillspark.operators.scoring import (
     essay_context, ensemble_columns, fold_zero_columns, long_fold_columns, score_passages,
 )
 from quillspark.plans.common import default_model, output_dir, write_parquet, write_sorted
+from quillspark.plans.passages import ESSAYS_SQL, REBUILT_ESSAYS_SQL
 from quillspark.schemas import RESULT_CLASSES
 from quillspark.sources import tables
 from quillspark.sources.essays import essays_from_files
@@ -146,7 +147,6 @@ def export_essay_chunks(spark: SparkSession, tables_dir: str, out: str | None =
 # Reference SQL (DuckDB) over views named after the tables.  The stand-in model is written
 # out from its definition (quillspark.backends.standin); ``standin_sql`` builds the query
 # for any set of folds from that definition's parameters.
-from quillspark.plans.passages import ESSAYS_SQL, REBUILT_ESSAYS_SQL  # noqa: E402
 
 STANDIN_IDS_SQL = (
     "[1] || list_transform(list_slice(regexp_extract_all({0}, '[^ \\t\\n\\r]+'), 1, 510), "

@@ -13,7 +13,6 @@ from quillspark.operators.scoring import score_pairs
 from quillspark.operators.inference import with_essay_token_ids
 from quillspark.functions.vectors import label_columns
 from quillspark.plans.common import default_model, output_dir, write_parquet
-from quillspark.schemas import REQUIRED_COLUMNS
 from quillspark.sources import tables
 from quillspark.sources.uploads import malformed_upload_rows as _malformed
 from quillspark.sources.uploads import parse_uploads, upload_rows
@@ -119,4 +118,4 @@ def score_uploads(spark: SparkSession, tables_dir: str, out: str | None = None,
     return spark.read.parquet(f"{out}/results").select(*keep, "Ineffective", "Adequate", "Effective")
 
 
-__all__ = ["REQUIRED_COLUMNS"]
+

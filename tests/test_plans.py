@@ -2,7 +2,6 @@
 
 import os
 
-import pytest
 
 from quillspark.backends import StandinModel
 from quillspark.operators.scoring import fold_zero_columns, score_passages

@@ -3,7 +3,6 @@
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from quillspark.plans import corpus, submissions, uploads
 from quillspark.streaming import jobs as streams
