@@ -90,25 +90,25 @@ def score_uploads(spark: SparkSession, tables_dir: str, out: str | None = None,
                   model: Backend | None = None) -> DataFrame:
     """Score every passage of each accepted upload against essays rebuilt from its own rows.
 
-    Writes the validation report, the rebuilt essays (keyed by upload and essay; ids unsafe as
-    file names are kept out of ``essays``), rejected rows, and results partitioned by upload
-    and ordered by essay id and seq.
+    Writes the validation report, the accepted rows, rejected rows, the rebuilt essays keyed by
+    upload and essay (with a flag telling whether the id is safe as a file name), and the
+    results partitioned by upload and ordered by essay id and seq.
     """
     model = default_model(model)
     out = output_dir(spark, "score_uploads", out)
     parsed = parsed_uploads(spark, tables_dir, out)
     report = write_parquet(V.validation_report(parsed), f"{out}/report")
     accepted = report.where(F.col("status") == "accepted").select("upload_id")
-    rows = V.sequence_rows(upload_rows(parsed.join(accepted, "upload_id", "left_semi")))
-    rows = write_parquet(rows, f"{out}/rows")
-    null_ids = upload_rows(parsed.join(accepted, "upload_id", "left_semi")).where(F.col("essay_id").isNull())
-    rejects = (null_ids.select("upload_id", "row_no", F.lit("null_essay_id").alias("reason"))
+    accepted_rows = write_parquet(upload_rows(parsed.join(accepted, "upload_id", "left_semi")), f"{out}/accepted_rows")
+    rows = V.sequence_rows(accepted_rows)
+    rejects = (accepted_rows.where(F.col("essay_id").isNull())
+               .select("upload_id", "row_no", F.lit("null_essay_id").alias("reason"))
                .unionByName(rows.where(F.col("discourse_text").isNull())
                             .select("upload_id", "row_no", F.lit("null_text").alias("reason"))))
     write_parquet(rejects, f"{out}/rejects")
     key = ("upload_id", "essay_id")
-    essays = write_parquet(rebuild_essays(rows, terminate=True, key=key, distinct_rows=False), f"{out}/rebuilt")
-    write_parquet(essays.where(is_safe_id(F.col("essay_id"))), f"{out}/essays")
+    rebuilt = rebuild_essays(rows, terminate=True, key=key, distinct_rows=False)
+    essays = write_parquet(rebuilt.withColumn("safe_id", is_safe_id(F.col("essay_id"))), f"{out}/essays")
     context = with_essay_token_ids(essays.select(*key, "essay_text"), model).select(*key, "essay_ids")
     pairs = rows.where(F.col("discourse_text").isNotNull()).join(context.hint("merge"), list(key), "inner")
     keep = ["upload_id", "discourse_id", "essay_id", "seq"]

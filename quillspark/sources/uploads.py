@@ -146,7 +146,7 @@ def upload_rows(parsed: DataFrame) -> DataFrame:
 
     def by_name(name: str) -> F.Column:
         pos = F.array_position(F.col("header"), F.lit(name))
-        return F.when(pos > 0, F.element_at(F.col("r.fields"), pos.cast("int"))).alias(name)
+        return F.when(pos > 0, F.try_element_at(F.col("r.fields"), pos.cast("int"))).alias(name)
 
     return rec.select("upload_id", F.col("row_no").cast("int").alias("row_no"),
                       *[by_name(c) for c in REQUIRED_COLUMNS])
