@@ -44,3 +44,27 @@ def write_sorted(df: DataFrame, path: str, order: list[str]) -> DataFrame:
     result = write_parquet(staged.orderBy(*order), path)
     remove_own_folder(spark, staging)
     return result
+
+
+def checkpoint_backend(spark: SparkSession, tables_dir: str, model_root: str, model_id: str):
+    """The ONNX backend of a model listed in ``score_models``, its files found below ``model_root``.
+
+    ``score_models`` has one row per (model, fold); its checkpoint paths are relative to the
+    model root and all folds of a model share one folder.  The table is small and fixed, so
+    its rows for one model are read on the driver.
+    """
+    import posixpath
+
+    from quillspark.backends.onnx import OnnxBackend
+    from quillspark.sources import tables
+
+    rows = (tables.score_models(spark, tables_dir).where(f"model_id = '{model_id}'")
+            .select("fold", "checkpoint", "max_length", "batch_size").distinct().collect())
+    if not rows:
+        raise ValueError(f"score_models has no model {model_id}")
+    folders = {posixpath.dirname(r["checkpoint"]) for r in rows}
+    if len(folders) != 1:
+        raise ValueError(f"folds of {model_id} are spread over {sorted(folders)}")
+    return OnnxBackend(f"{model_root.rstrip('/')}/{folders.pop()}", name=model_id,
+                       folds=tuple(sorted(r["fold"] for r in rows)),
+                       max_length=rows[0]["max_length"], batch_size=rows[0]["batch_size"])
