@@ -58,7 +58,9 @@ def checkpoint_backend(spark: SparkSession, tables_dir: str, model_root: str, mo
     from quillspark.backends.onnx import OnnxBackend
     from quillspark.sources import tables
 
-    rows = (tables.score_models(spark, tables_dir).where(f"model_id = '{model_id}'")
+    from pyspark.sql import functions as F
+
+    rows = (tables.score_models(spark, tables_dir).where(F.col("model_id") == model_id)
             .select("fold", "checkpoint", "max_length", "batch_size").distinct().collect())
     if not rows:
         raise ValueError(f"score_models has no model {model_id}")

@@ -54,3 +54,27 @@ def test_onnx_backend_matches_hand_values(spark, tmp_path):
         for fold in range(3):
             assert longs[(d, fold)] == pytest.approx(values[fold], abs=1e-6)
     assert fold_zero_columns(scored).count() == 2
+
+
+def test_checkpoint_named_in_score_models_drives_a_job(spark, tmp_path):
+    from quillspark.backends import StandinModel
+    from quillspark.plans import corpus
+    from quillspark.plans.common import checkpoint_backend
+    from tests.helpers import T0, passage, write_tables
+
+    essays = {"E1": "Cars pollute.\nWe should walk.", "E2": "Buses help. Trains help more."}
+    rows = [passage("d1", "E1", 0, "Cars pollute."), passage("d2", "E1", 1, "We should walk."),
+            passage("d3", "E2", 0, "Buses help."), passage("d4", "E2", 1, "Trains help more.")]
+    models = [("m1", k, "exported-standin", 512, 16, f"models/m1/fold-{k}.onnx", T0) for k in range(3)]
+    tables_dir = write_tables(spark, str(tmp_path / "tables"), passages=rows, score_models=models,
+                              essay_files=[(f"{k}.txt", v, T0) for k, v in essays.items()])
+    root = tmp_path / "checkpoints"
+    os.makedirs(root / "models" / "m1")
+    build_checkpoint(str(root / "models" / "m1"), [*essays.values(), *(r[3] for r in rows)])
+    model = checkpoint_backend(spark, tables_dir, str(root), "m1")
+    assert model.folds == (0, 1, 2)
+    real = {r.discourse_id: r for r in corpus.score_ensemble(spark, tables_dir, model=model).collect()}
+    stand_in = {r.discourse_id: r for r in corpus.score_ensemble(spark, tables_dir, model=StandinModel()).collect()}
+    for d, r in stand_in.items():
+        assert (real[d].Ineffective, real[d].Adequate, real[d].Effective) == \
+            pytest.approx((r.Ineffective, r.Adequate, r.Effective), abs=1e-6)
