@@ -59,3 +59,43 @@ def test_scores_match_brute_force(spark, folder):
             continue
         want = probs(f"{r.discourse_text} [SEP] {essay}")
         assert (r.Ineffective, r.Adequate, r.Effective) == pytest.approx(want, abs=1e-12)
+
+
+def python_reason(body):
+    """The validity rules written with the json module, as a brute-force check."""
+    import json
+
+    try:
+        value = json.loads(body)
+    except ValueError:
+        return "invalid_json"
+    if not isinstance(value, dict):
+        return "invalid_json"
+    if not isinstance(value.get("essay_id"), str):
+        return "missing_essay_id"
+    entries = value.get("entries")
+    if not isinstance(entries, list) or not entries:
+        return "no_entries"
+    if not all(isinstance(e, dict) and isinstance(e.get("discourse"), str) for e in entries):
+        return "bad_entry"
+    return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_reasons_agree_with_json_module(spark, data_root, folder):
+    import os
+
+    from quillspark.sources import submissions as S
+
+    path = os.path.join(data_root, folder, "submission_log.parquet")
+    if not os.path.exists(path):
+        pytest.skip("no data")
+    parsed = S.parse_bodies(spark.read.parquet(path).select("body").distinct()).collect()
+    mismatches = [(r.body[:80], r.reason, python_reason(r.body)) for r in parsed if r.reason != python_reason(r.body)]
+    assert not mismatches, mismatches[:3]
+    for r in parsed:
+        if r.reason is None:
+            import json
+
+            entries = json.loads(r.body)["entries"]
+            assert [e.discourse for e in r.entries] == [x["discourse"] for x in entries]

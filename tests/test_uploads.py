@@ -94,3 +94,26 @@ def test_summary_and_scoring(spark, folder):
     assert len([k for k in by_key if k[0] == "up-20null"]) == 20
     for r in scored:
         assert r.Ineffective + r.Adequate + r.Effective == pytest.approx(1.0)
+
+
+def test_split_records_agrees_with_python_csv(data_root):
+    """On every shipped upload without an open quote, records equal those of Python's csv module."""
+    import csv
+    import io
+    import os
+
+    import pyarrow.parquet as pq
+
+    checked = 0
+    for folder in ("sf0.01", "sf0.1", "odd"):
+        path = os.path.join(data_root, folder, "upload_files.parquet")
+        if not os.path.exists(path):
+            continue
+        for content in pq.read_table(path, columns=["content"]).column(0).to_pylist():
+            records, unclosed = split_records(content)
+            if unclosed:
+                continue
+            expected = [r for r in csv.reader(io.StringIO(content, newline="")) if r]
+            assert [[v if v is not None else "" for v in r] for r in records] == expected
+            checked += 1
+    assert checked > 0
