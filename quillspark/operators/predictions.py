@@ -202,3 +202,16 @@ def fill_template(template: DataFrame, predictions: DataFrame) -> tuple[DataFram
     filled = template.select(*ROW_ID).join(preds, ROW_ID, "left").select(*ROW_ID, *RESULT_CLASSES)
     unmatched = preds.join(template.select(*ROW_ID).distinct(), ROW_ID, "left_anti")
     return filled, unmatched
+
+
+def type_effectiveness_summary(stored: DataFrame, passages: DataFrame, model_id: str, fold: int = 0) -> DataFrame:
+    """Per discourse type: scored passage rows and their mean stored probabilities.
+
+    Predictions are the latest usable fold results of the model; each distinct passage row
+    contributes its type (null types form their own group).
+    """
+    preds = model_fold_latest(stored, model_id, fold)
+    types = passages.distinct().select(*PRED_KEY, "discourse_type")
+    return (preds.join(types, PRED_KEY, "inner")
+            .groupBy("discourse_type")
+            .agg(F.count("*").alias("n_scored"), *[F.avg(c).alias(c) for c in RESULT_CLASSES]))

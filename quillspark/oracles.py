@@ -44,6 +44,7 @@ ORACLES: dict[str, str] = {
     "log_loss_by_model": predictions.LOG_LOSS_BY_MODEL_SQL,
     "run_summary": predictions.RUN_SUMMARY_SQL,
     "essay_effectiveness_summary": predictions.ESSAY_EFFECTIVENESS_SUMMARY_SQL,
+    "type_effectiveness_summary": predictions.TYPE_EFFECTIVENESS_SUMMARY_SQL,
     "pending_discourses": predictions.PENDING_DISCOURSES_SQL,
     "stale_predictions": predictions.STALE_PREDICTIONS_SQL,
     "prediction_coverage": predictions.PREDICTION_COVERAGE_SQL,

@@ -54,6 +54,11 @@ def essay_effectiveness_summary(spark: SparkSession, tables_dir: str, model_id:
     return P.essay_effectiveness_summary(_stored(spark, tables_dir), tables.passages(spark, tables_dir), model_id)
 
 
+def type_effectiveness_summary(spark: SparkSession, tables_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Mean stored fold-0 probabilities of one model per discourse type."""
+    return P.type_effectiveness_summary(_stored(spark, tables_dir), tables.passages(spark, tables_dir), model_id)
+
+
 def pending_discourses(spark: SparkSession, tables_dir: str, model_id: str = DEFAULT_MODEL, fold: int = 0) -> DataFrame:
     return P.pending_discourses(_current(spark, tables_dir), _stored(spark, tables_dir), model_id, fold)
 
@@ -215,3 +220,11 @@ WITH t AS (SELECT discourse_id, essay_id, seq, min(discourse_text) AS discourse_
 SELECT f.discourse_id, t.discourse_text, f.Ineffective, f.Adequate, f.Effective
 FROM fold_predictions f LEFT JOIN t USING (discourse_id, essay_id, seq) WHERE f.run_id = 'run-a-000'
 """
+TYPE_EFFECTIVENESS_SUMMARY_SQL = f"""
+WITH p AS ({latest_sql('essay_id, seq, discourse_id', "model_id = 'efx-v1' AND fold = 0")}),
+     t AS (SELECT DISTINCT discourse_id, essay_id, seq, discourse_type, discourse_text, discourse_effectiveness, split
+           FROM passages)
+SELECT t.discourse_type, count(*) AS n_scored, avg(p.Ineffective) AS Ineffective, avg(p.Adequate) AS Adequate,
+       avg(p.Effective) AS Effective
+FROM p JOIN t USING (discourse_id, essay_id, seq) GROUP BY t.discourse_type
+"""
