@@ -63,13 +63,20 @@ def pending_discourses(spark: SparkSession, tables_dir: str, model_id: str = DEF
     return P.pending_discourses(_current(spark, tables_dir), _stored(spark, tables_dir), model_id, fold)
 
 
-def stale_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.stale_predictions(_current(spark, tables_dir), _stored(spark, tables_dir))
+def _staged_keys(spark: SparkSession, tables_dir: str, name: str, out: str | None) -> DataFrame:
+    """Current (row, input hash) keys, hashed once and stored: the jobs below read them several times."""
+    keys = _current(spark, tables_dir).select(*ROW_ID, "input_sha").distinct()
+    return write_parquet(keys, f"{output_dir(spark, name, out)}/current_keys")
 
 
-def prediction_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.prediction_coverage(_current(spark, tables_dir), _stored(spark, tables_dir),
-                                 tables.score_models(spark, tables_dir))
+def stale_predictions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    keys = _staged_keys(spark, tables_dir, "stale_predictions", out)
+    return P.stale_predictions(keys, _stored(spark, tables_dir))
+
+
+def prediction_coverage(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    keys = _staged_keys(spark, tables_dir, "prediction_coverage", out)
+    return P.prediction_coverage(keys, _stored(spark, tables_dir), tables.score_models(spark, tables_dir))
 
 
 def fill_template(spark: SparkSession, tables_dir: str, model_id: str = DEFAULT_MODEL, fold: int = 0,
