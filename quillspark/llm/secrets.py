@@ -158,7 +158,9 @@ def find_secrets(text: str) -> list[dict]:
     work, seen = [Layer(text, place[:-1], place[1:])], set()
     while work:
         layer = work.pop()
-        key = (hash(layer.text), layer.begins[0] if len(layer.text) else 0)
+        if not layer.text:
+            continue
+        key = (hash(layer.text), layer.begins[0], layer.ends[-1])
         if key in seen:
             continue
         seen.add(key)

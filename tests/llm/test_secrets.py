@@ -39,10 +39,11 @@ def test_layers_are_unwrapped_and_mapped_back():
     assert hidden(f"x {escaped}") == [("assign", "/unicode", escaped)]
     coded = base64.b64encode(f"user=me {PLAIN} ok".encode()).decode()
     kind, layers, where = hidden(f"data {coded}")[0]
-    assert (kind, layers) == ("assign", "/base64") and PLAIN[2:-2].encode() in base64.b64decode(where + "=" * (-len(where) % 4))
+    at = coded.index(where) // 4 * 4
+    assert (kind, layers) == ("assign", "/base64") and PLAIN.encode() in base64.b64decode(coded[at : at + len(where) + 8])
     for pack in (gzip.compress, zlib.compress):
         twice = urllib.parse.quote(base64.b64encode(pack(PLAIN.encode())).decode(), safe="").replace("A", "%41")
-        assert hidden(f"see {twice}.")[0][:2] == ("assign", "/url/base64/compressed")
+        assert ("assign", "/url/base64/compressed") in [found[:2] for found in hidden(f"see {twice}.")]
 
 
 def test_large_data_is_reported_and_reading_ends(monkeypatch):
