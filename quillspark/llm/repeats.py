@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.llm import corpus
+from quillspark.llm.exchange import DEALT, deal, pack_like, packed, restore
 from quillspark.llm.wordbytes import TextBytes, slices
 
 LENGTH = 400
@@ -69,19 +70,6 @@ def _ordered(table: pa.Table) -> pa.Table:
     return table.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
 
 
-def _deal(block: int, keys: np.ndarray, more: np.ndarray, buckets: int) -> pa.Table:
-    """One row for each bucket with its keys in order; keys are distinct pairs with ``more``."""
-    bucket = (keys % np.uint64(buckets)).astype(np.int64)
-    order = np.lexsort((more, keys, bucket))
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    rows = [(b, keys[order[i:j]].tobytes(), more[order[i:j]].tobytes()) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i]
-    return pa.table({"bucket": pa.array([r[0] for r in rows], pa.int32()), "block": pa.array([block] * len(rows), pa.int32()),
-                     "keys": pa.array([r[1] for r in rows], pa.binary()), "more": pa.array([r[2] for r in rows], pa.binary())})
-
-
-_DEALT = "bucket int, block int, keys binary, more binary"
-
-
 def _frames(parses: list[Parse]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (core, frame) pairs of a block; a frame's lowest bit says whether the block has it twice.
 
@@ -101,21 +89,17 @@ def _send_frames(length: int, buckets: int) -> Callable:
     def send(table: pa.Table) -> pa.Table:
         parses = [Parse(run, length) for _, run in slices(_ordered(table)["text"], SLICE_BYTES)]
         core, frame, _ = _frames(parses)
-        return _deal(table["block"][0].as_py(), core, frame, buckets)
+        return deal(table["block"][0].as_py(), core, frame, buckets)
 
     return send
 
 
-def _split(values: np.ndarray, sizes: list[int]) -> list[bytes]:
-    return [x.tobytes() for x in np.split(values, np.cumsum(sizes)[:-1])]
-
-
 def _judge(with_frames: bool) -> Callable:
     """Judge the entries of one bucket over all blocks; answers stand in the order in which each block sent them."""
 
     def judge(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
-        keys, more = (np.frombuffer(b"".join(x.as_py() for x in table[c]), np.uint64) for c in ("keys", "more"))
+        keys, more = packed(table["keys"]), packed(table["more"])
         kind, twice = more & ~np.uint64(1), (more & np.uint64(1)).astype(np.int64)
         order = np.lexsort((kind, keys))
         new_key = np.append(True, keys[order][1:] != keys[order][:-1])
@@ -126,9 +110,8 @@ def _judge(with_frames: bool) -> Callable:
         if with_frames:
             of_key = np.cumsum(new_key) - 1
             answer[order] |= np.where(new & (np.bincount(of_key, new)[of_key] > 1), COMPARED, 0).astype(np.uint8)
-        sizes = [len(x.as_py()) // 8 for x in table["keys"]]
-        return pa.table({"block": table["block"], "bucket": table["bucket"], "frames": pa.array([with_frames] * len(sizes)),
-                         "answers": pa.array(_split(answer, sizes), pa.binary())})
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "frames": pa.array([with_frames] * len(table)),
+                         "answers": pack_like(table["keys"], answer)})
 
     return judge
 
@@ -138,10 +121,8 @@ _ANSWERS = "block int, bucket int, frames boolean, answers binary"
 
 def _answers(table: pa.Table, frames: bool, keys: np.ndarray, more: np.ndarray, buckets: int) -> np.ndarray:
     """Bring the answers for a block's entries back into the order of the entries."""
-    rows = sorted((r["bucket"], r["answers"]) for r in table.to_pylist() if r["frames"] == frames)
-    out = np.zeros(len(keys), np.uint8)
-    out[np.lexsort((more, keys, keys % np.uint64(buckets)))] = np.frombuffer(b"".join(a for _, a in rows), np.uint8)
-    return out
+    rows = [(r["bucket"], r["answers"]) for r in table.to_pylist() if r["frames"] == frames]
+    return restore(rows, keys, more, buckets, np.uint8)
 
 
 def _compared(parses: list[Parse], pair: np.ndarray, flags: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
@@ -160,7 +141,7 @@ def _send_windows(length: int, buckets: int) -> Callable:
         parses = [Parse(run, length) for _, run in slices(_ordered(texts)["text"], SLICE_BYTES)]
         core, frame, pair = _frames(parses)
         _, keys, twice, _ = _compared(parses, pair, _answers(answers, True, core, frame, buckets))
-        return _deal(texts["block"][0].as_py(), keys, twice, buckets)
+        return deal(texts["block"][0].as_py(), keys, twice, buckets)
 
     return send
 
@@ -212,10 +193,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, block_bytes: int = BLO
     blocks, block = corpus.text_blocks(docs, block_bytes)
     buckets = max(1, math.ceil(blocks * block_bytes / BUCKET_BYTES))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), block.alias("block"))
-    frames = texts.groupBy("block").applyInArrow(_send_frames(length, buckets), _DEALT)
+    frames = texts.groupBy("block").applyInArrow(_send_frames(length, buckets), DEALT)
     first = frames.groupBy("bucket").applyInArrow(_judge(True), _ANSWERS)
-    first = corpus.stored(first, "repeat_frames")
-    windows = texts.groupBy("block").cogroup(first.groupBy("block")).applyInArrow(_send_windows(length, buckets), _DEALT)
+    windows = texts.groupBy("block").cogroup(first.groupBy("block")).applyInArrow(_send_windows(length, buckets), DEALT)
     second = windows.groupBy("bucket").applyInArrow(_judge(False), _ANSWERS)
     return texts.groupBy("block").cogroup(first.unionByName(second).groupBy("block")).applyInArrow(
         _remove(length, buckets), "doc_id long, kept binary, n_removed long, n_spans long")
