@@ -17,7 +17,6 @@ from quillspark.llm.wordbytes import SPACES, TextBytes, byte_set, mix, slices
 WORDS = 5
 PERCENT = 80
 SPARE_PARTS = 2
-SLICE_BYTES = 16 << 20
 BUCKET_BYTES = 32 << 20
 GROUP_BYTES = 32 << 20
 SKETCH_BITS = 1024
@@ -99,30 +98,29 @@ def _describe(words: int) -> Callable:
 
 
 def _send_signatures(words: int, percent: int, buckets: int) -> Callable:
-    """Deal signatures into buckets; of equal ones in a slice, only the first is sent, with a link from each other."""
+    """Deal signatures into buckets; of equal ones in a batch, only the first is sent, with a link from each other."""
     bands = Bands(percent)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            for at, run in slices(batch["text"], SLICE_BYTES):
-                found = [bands.signatures(g) if len(g) else g for g in shingle_sets(run, words)]
-                keys = np.concatenate([np.zeros(0, np.uint64), *found])
-                docs = np.repeat(ids[at : at + len(run)].astype(np.int64), [len(f) for f in found])
-                order = np.lexsort((docs, keys))
-                keys, docs = keys[order], docs[order]
-                new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
-                hubs = docs[new][np.cumsum(new) - 1]
-                local = np.unique(np.stack([docs, hubs])[:, docs != hubs], axis=1)
-                keys, docs = keys[new], docs[new]
-                bucket = (keys % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                rows = [(b, keys[order[i:j]].tobytes(), docs[order[i:j]].tobytes(), b"", b"")
-                        for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i]
-                rows.append((int(at + len(local[0])) % buckets, b"", b"", local[0].tobytes(), local[1].tobytes()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 4])], ["bucket", "keys", "docs", "a", "b"])
+            found = [bands.signatures(grams) if len(grams) else grams
+                     for _, run in slices(batch["text"]) for grams in shingle_sets(run, words)]
+            keys = np.concatenate([np.zeros(0, np.uint64), *found])
+            docs = np.repeat(batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64), [len(f) for f in found])
+            order = np.lexsort((docs, keys))
+            keys, docs = keys[order], docs[order]
+            new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+            hubs = docs[new][np.cumsum(new) - 1]
+            local = np.unique(np.stack([docs, hubs])[:, docs != hubs], axis=1)
+            keys, docs = keys[new], docs[new]
+            bucket = (keys % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            rows = [(b, keys[order[i:j]].tobytes(), docs[order[i:j]].tobytes(), b"", b"")
+                    for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i]
+            rows.append((int(keys[0] >> np.uint64(32)) % buckets if len(keys) else 0, b"", b"", local[0].tobytes(), local[1].tobytes()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 4])], ["bucket", "keys", "docs", "a", "b"])
 
     return send
 
