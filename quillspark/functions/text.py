@@ -9,9 +9,9 @@ from quillspark.schemas import SEP_TOKEN
 
 # Characters that separate tokens: space, tab, LF and CR (a vertical tab is a token character).
 TOKEN_PATTERN = "[^ \\t\\n\\r]+"
-EDGE_SPACE_PATTERN = "^[ \\t\\n\\r]+|[ \\t\\n\\r]+$"
+EDGE_SPACE_PATTERN = "\\A[ \\t\\n\\r]+|[ \\t\\n\\r]+\\z"
 # Essay ids that are safe as file names.
-SAFE_ID_PATTERN = "^[A-Za-z0-9_-]+$"
+SAFE_ID_PATTERN = "\\A[A-Za-z0-9_-]+\\z"
 
 
 def normalize_newlines(text: Column) -> Column:

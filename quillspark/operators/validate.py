@@ -8,7 +8,7 @@ verdict does not depend on which other uploads share the run or the stream batch
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillspark.schemas import ESSAY_LIMIT, VALID_TYPES
@@ -104,11 +104,16 @@ def upload_missing_columns(facts: DataFrame) -> DataFrame:
     return facts.where(~F.col("is_empty") & (F.size("missing") > 0)).select("upload_id", "missing")
 
 
+def utc_day(moment: Column) -> Column:
+    """The date in UTC, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(moment) / 86_400_000_000).cast("int"))
+
+
 def validation_summary(report: DataFrame) -> DataFrame:
     """Daily counts of uploads by outcome ('accepted' or the failed rule) and their data records."""
     outcome = F.coalesce(F.col("rule"), F.lit("accepted"))
     n_rows = F.when(F.col("rule").isin("empty", "malformed"), F.lit(0)).otherwise(F.col("n_records"))
-    return (report.select(F.to_date("uploaded_at").alias("day"), outcome.alias("outcome"), n_rows.alias("_rows"))
+    return (report.select(utc_day(F.col("uploaded_at")).alias("day"), outcome.alias("outcome"), n_rows.alias("_rows"))
             .groupBy("day", "outcome")
             .agg(F.count("*").alias("n_uploads"), F.sum("_rows").cast("bigint").alias("n_rows")))
 

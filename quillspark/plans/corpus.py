@@ -135,7 +135,7 @@ def export_essay_chunks(spark: SparkSession, tables_dir: str, out: str | None =
               .when(~is_safe_id(F.col("essay_id")), F.lit("unsafe_essay_id")))
     write_parquet(passages.where(reason.isNotNull()).select(*prepare.ROW_ID, reason.alias("reason")), f"{out}/rejects")
     safe = passages.where(is_safe_id(F.col("essay_id"))).withColumn("chunk", F.col("essay_id"))
-    ordered = safe.repartitionByRange("essay_id", "seq").sortWithinPartitions("essay_id", "seq")
+    ordered = safe.repartitionByRange("chunk", "seq").sortWithinPartitions("chunk", "seq")
     write_results_csv(ordered, f"{out}/chunks", partition_by="chunk")
     template = ordered.select("chunk", "discourse_id",
                               *[F.lit(None).cast("double").alias(c) for c in RESULT_CLASSES])

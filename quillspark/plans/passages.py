@@ -98,9 +98,15 @@ def write_rebuilt_essays(spark: SparkSession, tables_dir: str, out: str | None =
     return stored
 
 
+def labelled_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The passage table, after a look at its own columns: the fixed schema would hide that the label is missing."""
+    prepare.drop_label(spark.read.parquet(tables.table_path(tables_dir, "passages")))
+    return tables.passages(spark, tables_dir)
+
+
 def drop_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows without their label column; fails when there is no label column."""
-    train = tables.passages(spark, tables_dir).where(F.col("split") == "train")
+    train = labelled_passages(spark, tables_dir).where(F.col("split") == "train")
     return prepare.drop_label(train)
 
 
@@ -126,7 +132,7 @@ def build_scoring_set(spark: SparkSession, tables_dir: str, out: str | None = No
     id and passage order.
     """
     out = output_dir(spark, "build_scoring_set", out)
-    rows = scoring_set(tables.passages(spark, tables_dir)).orderBy("_part", "essay_id", "seq", "discourse_id")
+    rows = scoring_set(labelled_passages(spark, tables_dir)).orderBy("_part", "essay_id", "seq", "discourse_id")
     combined = write_parquet(rows.select(*SCORING_COLUMNS), f"{out}/scoring_set")
     write_parquet(prepare.zero_submission(rows), f"{out}/zero_template")
     return combined

@@ -88,7 +88,7 @@ def score_submissions(spark: SparkSession, tables_dir: str, out: str | None = No
                   f"{out}/rejects")
     essays = parsed.where(F.col("reason").isNull()).select(
         "request_id", "essay_id", S.joined_essay(F.col("entries")).alias("essay_text"))
-    write_parquet(essays.where(is_safe_id(F.col("essay_id"))), f"{out}/essays")
+    write_parquet(essays, f"{out}/essays")
     results = write_parquet(score_requests(parsed, model), f"{out}/results")
     write_parquet(results.select("discourse_id", "discourse_text", "Ineffective", "Adequate", "Effective"),
                   f"{out}/predictions")

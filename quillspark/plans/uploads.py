@@ -12,7 +12,7 @@ from quillspark.operators.prepare import rebuild_essays
 from quillspark.operators.scoring import score_pairs
 from quillspark.operators.inference import with_essay_token_ids
 from quillspark.functions.vectors import label_columns
-from quillspark.plans.common import default_model, output_dir, write_parquet
+from quillspark.plans.common import default_model, output_dir, write_parquet, write_sorted
 from quillspark.sources import tables
 from quillspark.sources.uploads import malformed_upload_rows as _malformed
 from quillspark.sources.uploads import parse_uploads, upload_rows
@@ -20,10 +20,8 @@ from quillspark.sources.uploads import parse_uploads, upload_rows
 
 def parsed_uploads(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Uploads split into header and records once, stored so later steps do not re-parse."""
-    parsed = parse_uploads(tables.upload_files(spark, tables_dir))
-    if out is None:
-        return parsed
-    return write_parquet(parsed, f"{out}/parsed")
+    out = output_dir(spark, "parsed_uploads", out)
+    return write_parquet(parse_uploads(tables.upload_files(spark, tables_dir)), f"{out}/parsed")
 
 
 def _well_formed_rows(parsed: DataFrame, facts: DataFrame) -> DataFrame:
@@ -92,7 +90,7 @@ def score_uploads(spark: SparkSession, tables_dir: str, out: str | None = None,
 
     Writes the validation report, the accepted rows, rejected rows, the rebuilt essays keyed by
     upload and essay (with a flag telling whether the id is safe as a file name), and the
-    results partitioned by upload and ordered by essay id and seq.
+    results as one table ordered by upload, essay id and seq.
     """
     model = default_model(model)
     out = output_dir(spark, "score_uploads", out)
@@ -113,9 +111,7 @@ def score_uploads(spark: SparkSession, tables_dir: str, out: str | None = None,
     pairs = rows.where(F.col("discourse_text").isNotNull()).join(context.hint("merge"), list(key), "inner")
     keep = ["upload_id", "discourse_id", "essay_id", "seq"]
     scored = score_pairs(pairs, model, (0,), keep).select(*keep, *label_columns(F.col("probs")[0]))
-    (scored.repartition("upload_id").sortWithinPartitions("upload_id", "essay_id", "seq")
-     .write.mode("overwrite").partitionBy("upload_id").parquet(f"{out}/results"))
-    return spark.read.parquet(f"{out}/results").select(*keep, "Ineffective", "Adequate", "Effective")
+    return write_sorted(scored, f"{out}/results", ["upload_id", "essay_id", "seq"])
 
 
 

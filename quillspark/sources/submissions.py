@@ -1,30 +1,61 @@
 """Typed-essay submissions: JSON request bodies -> canonical discourse rows.
 
 A body is valid when it is a JSON object with a string ``essay_id`` and a non-empty array
-``entries`` whose items are objects with a string ``discourse``.  Parsing uses Spark's
-VARIANT type, so a number is never mistaken for a string and escapes are decoded in the
-JVM.  Each request id is answered once, from its earliest line.
+``entries`` whose items are objects with a string ``discourse``. Extra and repeated keys do no harm (the
+last value counts), and a body may have any size. Each request is one bounded row, so a small helper reads
+its JSON in Arrow batches. Each request id is answered once, from its earliest line.
 """
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.pandas.types import from_arrow_type
+
+from quillspark.session import ship_package
 
 ENTRY_FIELDS = ("discourse_id", "discourse", "type")
 
 
-def _kind(v: Column) -> Column:
-    """The JSON kind of a variant: OBJECT..., ARRAY..., STRING, BIGINT, VOID (null) ..."""
-    return F.schema_of_variant(v)
+_ENTRY = pa.struct([(name, pa.string()) for name in ENTRY_FIELDS])
+_VERDICT = pa.struct([("reason", pa.string()), ("essay_id", pa.string()), ("entries", pa.list_(_ENTRY))])
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def _text(value: object) -> str | None:
+    """A JSON string as valid Unicode (a lone surrogate becomes '?'); None for any other value."""
+    return value.encode("utf-8", "replace").decode() if isinstance(value, str) else None
 
 
-def _is_string(v: Column) -> Column:
-    return F.coalesce(_kind(v) == "STRING", F.lit(False))
+def judge_body(body: str | None) -> dict:
+    """The reason to reject a request body, or else its essay id and entries."""
+    try:
+        request = json.loads(body or "", parse_constant=_no_constant)
+    except (ValueError, RecursionError):
+        return {"reason": "invalid_json"}
+    if not isinstance(request, dict):
+        return {"reason": "invalid_json"}
+    entries = request.get("entries")
+    if not isinstance(request.get("essay_id"), str):
+        return {"reason": "missing_essay_id"}
+    if not isinstance(entries, list) or not entries:
+        return {"reason": "no_entries"}
+    if not all(isinstance(e, dict) and isinstance(e.get("discourse"), str) for e in entries):
+        return {"reason": "bad_entry"}
+    return {"essay_id": _text(request["essay_id"]),
+            "entries": [{name: _text(e.get(name)) for name in ENTRY_FIELDS} for e in entries]}
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
+@arrow_udf(from_arrow_type(_VERDICT))
+def judge_bodies(bodies: pa.Array) -> pa.Array:
+    return pa.array([judge_body(body) for body in bodies.to_pylist()], _VERDICT)
 
 
 def first_lines(log: DataFrame) -> DataFrame:
@@ -41,33 +72,9 @@ def parse_bodies(lines: DataFrame) -> DataFrame:
     (absent or not a string), 'no_entries' (absent, null, not an array or empty), 'bad_entry'
     (some entry is not an object with a string 'discourse').
     """
-    v = F.try_parse_json(F.col("body"))
-    is_object = F.coalesce(F.startswith(_kind(v), F.lit("OBJECT")), F.lit(False))
-    essay = _field(v, "essay_id")
-    entries_v = _field(v, "entries")
-    is_array = F.coalesce(F.startswith(_kind(entries_v), F.lit("ARRAY")), F.lit(False))
-    items = F.try_variant_get(v, "$.entries", "array<variant>")
-
-    def entry_ok(e: Column) -> Column:
-        return F.coalesce(F.startswith(_kind(e), F.lit("OBJECT")), F.lit(False)) & _is_string(_field(e, "discourse"))
-
-    def as_string(e: Column, name: str) -> Column:
-        f = _field(e, name)
-        return F.when(_is_string(f), F.try_variant_get(e, f"$.{name}", "string"))
-
-    reason = (F.when(v.isNull() | ~is_object, F.lit("invalid_json"))
-              .when(~_is_string(essay), F.lit("missing_essay_id"))
-              .when(~is_array | (F.size(items) == 0), F.lit("no_entries"))
-              .when(~F.forall(items, entry_ok), F.lit("bad_entry")))
-    entries = F.transform(items, lambda e: F.struct(
-        as_string(e, "discourse_id").alias("discourse_id"),
-        as_string(e, "discourse").alias("discourse"),
-        as_string(e, "type").alias("type")))
-    return lines.select(
-        *lines.columns,
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.try_variant_get(v, "$.essay_id", "string")).alias("essay_id"),
-        F.when(reason.isNull(), entries).alias("entries"))
+    ship_package(lines.sparkSession)
+    judged = lines.withColumn("_verdict", judge_bodies("body"))
+    return judged.select(*lines.columns, "_verdict.reason", "_verdict.essay_id", "_verdict.entries")
 
 
 def entry_rows(valid: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.functions import arrow_udf
 from quillspark.schemas import REQUIRED_COLUMNS
 from quillspark.session import ship_package
 
-_QUOTED = re.compile(r'"([^"]*(?:""[^"]*)*)"')
+_QUOTED = re.compile(r'"([^"]*+(?:""[^"]*+)*+)"')
 _UNQUOTED = re.compile(r'(?:[^,\r\n]|\r(?!\n))*')
 
 
@@ -87,7 +87,10 @@ _PARSED_ARROW = pa.struct([
 
 @arrow_udf(PARSED)
 def parse_csv(contents: pa.Array) -> pa.Array:
-    """Arrow UDF: CSV text -> struct<header, records> (header null when there is no record)."""
+    """Arrow UDF: CSV text -> struct<header, records> (header null when there is no record).
+
+    A quote left open in the header swallows the whole file, which then counts as one unclosed record without fields.
+    """
     out = []
     for text in contents.to_pylist():
         records, unclosed = split_records(text or "")
@@ -97,6 +100,8 @@ def parse_csv(contents: pa.Array) -> pa.Array:
         body = [{"fields": r, "unclosed": False} for r in records[1:]]
         if unclosed and body:
             body[-1]["unclosed"] = True
+        elif unclosed:
+            body = [{"fields": [], "unclosed": True}]
         out.append({"header": records[0], "records": body})
     return pa.array(out, type=_PARSED_ARROW)
 

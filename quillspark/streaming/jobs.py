@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark import schemas
@@ -20,22 +20,20 @@ from quillspark.sources.essays import essays_from_files
 from quillspark.sources.uploads import parse_uploads
 
 
-def table_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int | None = None,
-                 glob: str | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of parquet files of one table (fixed schema) arriving in ``source``."""
     reader = spark.readStream.schema(schemas.TABLES[table])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(source)
 
 
-def _source(tables_dir: str, table: str, source: str | None) -> tuple[str, str | None]:
-    """Stream a folder of arriving files, or else the table's own file in the data folder."""
-    if source:
-        return source, None
-    return tables_dir, f"{table}.parquet"
+def _source(tables_dir: str, table: str, source: str | None) -> str:
+    """Stream a folder of arriving files, or else the table in the data folder.
+
+    A table is one file or a folder of part files; a path with a pattern lets a file stream read either.
+    """
+    return source or f"{tables_dir.rstrip('/')}/{table}.parque[t]"
 
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
@@ -87,8 +85,8 @@ def stream_score_corpus(spark: SparkSession, tables_dir: str, out: str | None =
         scored = fold_zero_columns(score_pairs(pairs, model, (0,), prepare.ROW_ID))
         write_parquet(scored, batch_path(f"{out}/results", batch_id))
 
-    path, glob = _source(tables_dir, "passages", source)
-    stream = table_stream(spark, path, "passages", files_per_trigger, glob)
+    path = _source(tables_dir, "passages", source)
+    stream = table_stream(spark, path, "passages", files_per_trigger)
     query = run_batches(stream, handle, f"{out}/checkpoint", "stream_score_corpus", available_now)
     if not available_now:
         return query
@@ -102,26 +100,41 @@ SUBMISSION_COLUMNS = ["request_id", "essay_id", "seq", "discourse_id", "discours
 def stream_submissions(spark: SparkSession, tables_dir: str, out: str | None = None, source: str | None = None,
                        files_per_trigger: int | None = None, model: Backend | None = None,
                        available_now: bool = True) -> DataFrame:
-    """Score typed-essay requests as log lines arrive; each request id is answered once.
+    """Score typed-essay requests as log lines arrive; each request id is answered once, from its earliest line.
 
-    Request ids already seen are kept in the stream's checkpointed state, so a retry or a
-    redelivered line, even in a later batch or after a restart, adds nothing.
+    The earliest line of every request is kept in the stream's checkpointed state. A repeated line, even in a later
+    batch or after a restart, changes nothing; one that is earlier than those before replaces the
+    answer. Batches hold answers with their line's time, and the newest answer of a request counts.
     """
     model = default_model(model)
     out = output_dir(spark, "stream_submissions", out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = S.parse_bodies(S.first_lines(batch))
-        write_parquet(parsed.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason"),
-                      batch_path(f"{out}/rejects", batch_id))
+        parsed = write_parquet(S.parse_bodies(batch.select("request_id", "first.*")), batch_path(f"{out}/parsed", batch_id))
         write_parquet(score_requests(parsed, model), batch_path(f"{out}/results", batch_id))
 
-    path, glob = _source(tables_dir, "submission_log", source)
-    stream = table_stream(spark, path, "submission_log", files_per_trigger, glob).dropDuplicates(["request_id"])
-    query = run_batches(stream, handle, f"{out}/checkpoint", "stream_submissions", available_now)
+    stream = table_stream(spark, _source(tables_dir, "submission_log", source), "submission_log", files_per_trigger)
+    first = stream.groupBy("request_id").agg(F.min(F.struct("received_at", "body")).alias("first"))
+    writer = (first.writeStream.outputMode("update").foreachBatch(handle)
+              .option("checkpointLocation", f"{out}/checkpoint").queryName("stream_submissions"))
     if not available_now:
-        return query
-    return read_batches(spark, f"{out}/results", SUBMISSION_COLUMNS)
+        return writer.start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    write_parquet(stream_rejects(spark, out), f"{out}/rejects")
+    return newest_answers(spark, out, "results").select(*SUBMISSION_COLUMNS)
+
+
+def newest_answers(spark: SparkSession, out: str, sink: str) -> DataFrame:
+    """Rows of a sink that come from the last batch in which their request was answered."""
+    answered = read_batches(spark, f"{out}/parsed", ["request_id", "batch_id"])
+    newest = answered.groupBy("request_id").agg(F.max("batch_id").alias("batch_id"))
+    rows = spark.read.option("basePath", f"{out}/{sink}").parquet(f"{out}/{sink}/batch_id=*")
+    return rows.join(newest, ["request_id", "batch_id"], "left_semi")
+
+
+def stream_rejects(spark: SparkSession, out: str) -> DataFrame:
+    """Requests that cannot be scored, once each, with the reason."""
+    return newest_answers(spark, out, "parsed").where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason")
 
 
 REPORT_COLUMNS = ["upload_id", "uploaded_at", "status", "rule", "detail"]
@@ -137,14 +150,19 @@ def stream_upload_validation(spark: SparkSession, tables_dir: str, out: str | No
         report = V.validation_report(parse_uploads(batch))
         write_parquet(report.select(*REPORT_COLUMNS), batch_path(f"{out}/report", batch_id))
 
-    path, glob = _source(tables_dir, "upload_files", source)
-    stream = table_stream(spark, path, "upload_files", files_per_trigger, glob).dropDuplicates(["upload_id"])
+    path = _source(tables_dir, "upload_files", source)
+    stream = table_stream(spark, path, "upload_files", files_per_trigger).dropDuplicates(["upload_id"])
     query = run_batches(stream, handle, f"{out}/checkpoint", "stream_upload_validation", available_now)
     if not available_now:
         return query
     return read_batches(spark, f"{out}/report", REPORT_COLUMNS)
 
 
+def utc_hour(moment: Column) -> Column:
+    """The start of the hour in UTC, whatever the session's time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(moment) / 3_600_000_000) * 3_600_000_000)
+
+
 def submission_volume_by_hour(spark: SparkSession, tables_dir: str, out: str | None = None,
                               source: str | None = None, files_per_trigger: int | None = None,
                               available_now: bool = True) -> DataFrame:
@@ -156,8 +174,8 @@ def submission_volume_by_hour(spark: SparkSession, tables_dir: str, out: str | N
     add to any count.  The hourly report is the final aggregation over the emitted rows.
     """
     out = output_dir(spark, "submission_volume_by_hour", out)
-    path, glob = _source(tables_dir, "submission_log", source)
-    lines = S.parse_bodies(table_stream(spark, path, "submission_log", files_per_trigger, glob))
+    path = _source(tables_dir, "submission_log", source)
+    lines = S.parse_bodies(table_stream(spark, path, "submission_log", files_per_trigger))
     valid = F.col("reason").isNull()
     facts = F.struct(F.col("received_at"), valid.alias("valid"),
                      F.when(valid, F.size("entries")).otherwise(0).alias("n_entries"))
@@ -173,7 +191,7 @@ def submission_volume_by_hour(spark: SparkSession, tables_dir: str, out: str | N
     query.trigger(availableNow=True).start().awaitTermination()
     emitted = read_batches(spark, f"{out}/requests", ["request_id", "first"])
     earliest = emitted.groupBy("request_id").agg(F.min("first").alias("first"))
-    return (earliest.groupBy(F.date_trunc("hour", "first.received_at").alias("hour"))
+    return (earliest.groupBy(utc_hour(F.col("first.received_at")).alias("hour"))
             .agg(F.count("*").alias("n_requests"),
                  F.count_if(F.col("first.valid")).alias("n_valid"),
                  F.sum("first.n_entries").cast("bigint").alias("n_entries")))
