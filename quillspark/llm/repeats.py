@@ -20,7 +20,7 @@ PHRASE_BYTES = 64
 LEAD_SHARE = 0.75
 SLICE_BYTES = 2 << 20
 BLOCK_BYTES = 4 << 20
-BUCKET_BYTES = 64 << 20
+BUCKET_BYTES = 16 << 20
 
 REPEATED, COMPARED = 1, 2
 
