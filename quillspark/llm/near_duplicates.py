@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,9 @@ from quillspark.llm.wordbytes import SPACES, TextBytes, byte_set, mix, slices
 
 WORDS = 5
 PERCENT = 80
-SPARE_PARTS = 2
 BUCKET_BYTES = 32 << 20
 GROUP_BYTES = 32 << 20
-SKETCH_BITS = 1024
+LEAST_SKETCH_BITS = 1024
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -61,25 +61,40 @@ class Bands:
     def most_apart(self, joint: np.ndarray | int) -> np.ndarray | int:
         return joint * (100 - self.percent) // (100 + self.percent)
 
+    @lru_cache(None)
+    def parts(self, band: int) -> tuple[int, int]:
+        """How many parts a band's sketches have, and how many of them are spare.
+
+        There is one more part than n-grams may differ, and so many spare ones that a set is very likely to have
+        n-grams in as many parts as that.
+        """
+        apart = int(self.most_apart(int(2 * math.exp(self._step * (band + 1)))))
+        least, parts = max(1.0, math.exp(self._step * (band - 1))), apart + 3
+        while True:
+            empty = math.exp(-least / parts)
+            spread = math.sqrt(parts * empty * max(0.0, 1 - (1 + least / parts) * empty))
+            if parts * (1 - empty) - 4 * spread >= apart + 1 or parts > 20 * least:
+                return parts, parts - apart - 1
+            parts += 1 + parts // 50
+
     def signatures(self, grams: np.ndarray) -> np.ndarray:
         """The parts of a set's parity sketch, each hashed with its place.
 
         Each n-gram flips one bit of a long sketch, so sketches differ in no more bits than their sets in
         n-grams. Only the odd bits of a part enter its hash, by exclusive or. With more parts than n-grams may
-        differ, linked sets agree in at least one part, and in ``SPARE_PARTS`` more. So that many parts without
+        differ, linked sets agree in at least one part, and in all spare ones more. So that many parts without
         n-grams, which say nothing, can be left out. A set is cut for its own band and for the next one.
         """
         flips = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(mix(grams ^ np.uint64(0xA5A5A5A5A5A5A5A5)))])
         found, own = [], self.of(len(grams))
         for band in (own, own + 1):
-            largest = math.exp(self._step * (band + 1))
-            parts = int(self.most_apart(int(2 * largest))) + 1 + SPARE_PARTS
+            parts, spare = self.parts(band)
             cuts = np.arange(parts, dtype=np.uint64) * np.uint64(2**64 // parts)
             places = np.append(np.searchsorted(grams, cuts), len(grams))
             parity = flips[places[1:]] ^ flips[places[:-1]]
             keys = mix(parity ^ mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)))
             empty = places[1:] == places[:-1]
-            found.append(keys[~(empty & (np.cumsum(empty) <= SPARE_PARTS))])
+            found.append(keys[~(empty & (np.cumsum(empty) <= spare))])
         return np.concatenate(found)
 
 
@@ -151,7 +166,8 @@ def linked_groups(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.n
     """
     bands, order = Bands(percent), np.argsort(ids, kind="stable")
     sizes = np.array([len(s) for s in sets], np.int64)
-    sketches = np.stack([np.packbits((np.bincount((s & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1).astype(bool))
+    bits = max(LEAST_SKETCH_BITS, 1 << int(sizes.max()).bit_length())
+    sketches = np.stack([np.packbits((np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(bool))
                          for s in sets]).view(np.uint64)
     label, waiting = np.array(ids), order
     while len(waiting):
@@ -174,14 +190,17 @@ def linked_groups(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.n
     return label
 
 
+GROUP = ("component", "band", "i", "j")
+
+
 def _verify(words: int, percent: int) -> Callable:
     """Find the true links within candidate groups; returns one link to its group's first for each document."""
 
     def verify(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("component", "ascending"), ("i", "ascending"), ("j", "ascending")]).combine_chunks()
+        table = table.sort_by([(c, "ascending") for c in GROUP]).combine_chunks()
         ids = table["doc_id"].to_numpy()
         sets = [grams for _, run in slices(table["text"]) for grams in shingle_sets(run, words)]
-        group = np.stack([table[c].to_numpy() for c in ("component", "i", "j")])
+        group = np.stack([table[c].to_numpy() for c in GROUP])
         cuts = np.flatnonzero(np.append(True, (group[:, 1:] != group[:, :-1]).any(axis=0)))
         labels = [linked_groups(ids[a:b], sets[a:b], percent) for a, b in zip(cuts, [*cuts[1:], len(ids)])]
         labels = np.concatenate(labels)
@@ -199,8 +218,8 @@ def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 
     1. Documents with equal sets are one from here on, so large groups of copies cost no more than one document.
     2. Documents that share a signature of their parity sketch are candidates, and candidates connect to groups.
-    3. Each group is compared exactly. Groups of more than ``group_bytes`` of text are cut into chunks, and each pair of
-       chunks is compared by a task of its own.
+    3. Each group is compared exactly, one size band at a time. Bands of more than ``group_bytes`` are cut into chunks,
+       and each pair of chunks is compared on its own.
     """
     docs = docs.select("doc_id", "text")
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -218,14 +237,17 @@ def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     candidates = connected_components(links)
 
     members = facts.select("doc_id", "n_shingles").distinct().join(candidates, F.col("doc_id") == F.col("node"))
-    chunks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") * 8 / group_bytes).cast("int").alias("chunks"))
+    band = F.floor(F.ln("n_shingles") / math.log(100 / percent) + 1e-9).cast("int")
+    members = members.withColumn("band", F.explode(F.array(band, band + 1)))
+    chunks = members.groupBy("component", "band").agg(F.ceil(F.sum("n_shingles") * 8 / group_bytes).cast("int").alias("chunks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")
     every = F.sequence(F.lit(0), F.col("chunks") - 1)
     pairs = F.when(F.col("chunks") == 1, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(
         F.transform(F.filter(every, lambda k: k != own), lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j"))))
-    placed = members.join(chunks, "component").select("doc_id", "component", F.explode(pairs).alias("p")).select("doc_id", "component", "p.*")
-    tasks = max(1, math.ceil(size / group_bytes))
-    texts = known.join(placed, "doc_id").withColumn("task", F.pmod(F.xxhash64("component", "i", "j"), F.lit(tasks)))
+    placed = members.join(chunks, ["component", "band"]).select("doc_id", "component", "band", F.explode(pairs).alias("p")).select(
+        "doc_id", "component", "band", "p.*")
+    tasks = max(1, math.ceil(4 * size / group_bytes))
+    texts = known.join(placed, "doc_id").withColumn("task", F.pmod(F.xxhash64("component", "band", "i", "j"), F.lit(tasks)))
     true_links = texts.groupBy("task").applyInArrow(_verify(words, percent), "a long, b long")
     groups = connected_components(true_links)
 
