@@ -20,6 +20,7 @@ PERCENT = 80
 BUCKET_BYTES = 32 << 20
 GROUP_BYTES = 32 << 20
 LEAST_SKETCH_BITS = 1024
+SENT_ROWS = 2048
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -113,11 +114,11 @@ def _describe(words: int) -> Callable:
 
 
 def _send_signatures(words: int, percent: int, buckets: int) -> Callable:
-    """Deal signatures into buckets; of equal ones in a batch, only the first is sent, with a link from each other."""
+    """Deal signatures into buckets; of equal ones in ``SENT_ROWS`` rows, only the first is sent, with a link from each other."""
     bands = Bands(percent)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, SENT_ROWS) for whole in batches for at in range(0, len(whole), SENT_ROWS)):
             found = [bands.signatures(grams) if len(grams) else grams
                      for _, run in slices(batch["text"]) for grams in shingle_sets(run, words)]
             keys = np.concatenate([np.zeros(0, np.uint64), *found])

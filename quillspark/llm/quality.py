@@ -120,7 +120,7 @@ def quality_facts(weights: np.ndarray) -> Callable:
     """A column function: the facts in ``FACTS`` about a text, and its mean n-gram weight as ``score``."""
 
     def rate(texts: pa.Array) -> pa.Array:
-        parts = [_facts(run, weights) for _, run in slices(texts, 2 << 20)]
+        parts = [_facts(run, weights) for _, run in slices(texts)]
         columns = [np.concatenate(x) for x in zip(*parts)] if parts else [np.zeros(0)] * (len(FACTS) + 1)
         return pa.StructArray.from_arrays(
             [pa.array(c.astype(np.int64)) for c in columns[:-1]] + [pa.array(columns[-1].astype(np.float64))],
