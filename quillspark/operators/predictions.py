@@ -86,22 +86,42 @@ def model_agreement(stored: DataFrame, model_a: str, model_b: str, fold: int = 0
                          F.greatest(*[F.abs(F.col(n)) for n in names]).alias("max_abs_diff"))
 
 
-def log_loss_by_model(stored: DataFrame, passages: DataFrame, fold: int = 0) -> DataFrame:
-    """Mean multi-class log loss of each model's latest usable fold results on training labels."""
+def labelled_predictions(stored: DataFrame, passages: DataFrame, fold: int = 0) -> DataFrame:
+    """Each model's latest usable results of one fold that have a training label, with that ``label``."""
     labels = (passages.distinct()
               .where((F.col("split") == "train") & F.col("discourse_effectiveness").isin(list(LABELS)))
               .select(*PRED_KEY, F.col("discourse_effectiveness").alias("label")))
     preds = latest_usable(stored.where(F.col("fold") == fold), ["model_id", *PRED_KEY])
+    return preds.join(labels, PRED_KEY, "inner")
+
+
+def log_loss_by_model(stored: DataFrame, passages: DataFrame, fold: int = 0) -> DataFrame:
+    """Mean multi-class log loss of each model's latest usable fold results on training labels."""
     total = F.col("Ineffective") + F.col("Adequate") + F.col("Effective")
     p_true = (F.when(F.col("label") == "Ineffective", F.col("Ineffective"))
               .when(F.col("label") == "Adequate", F.col("Adequate"))
               .otherwise(F.col("Effective")))
     loss = -F.log(F.greatest(p_true / total, F.lit(1e-15)))
-    return (preds.join(labels, PRED_KEY, "inner")
+    return (labelled_predictions(stored, passages, fold)
             .groupBy("model_id")
             .agg(F.count("*").alias("n"), F.avg(loss).alias("log_loss")))
 
 
+def calibration_by_model(stored: DataFrame, passages: DataFrame, fold: int = 0) -> DataFrame:
+    """Mean predicted probability against the observed share of each class, in ten bands of probability.
+
+    Bands are set by comparing with their lower bounds, as multiplying by ten can round a probability up into
+    the next band. Values below 0 count in the first band, 1 and more in the last.
+    """
+    per_class = F.explode(F.array(*[F.struct(F.lit(c).alias("class"), F.col(c).alias("p")) for c in RESULT_CLASSES]))
+    rated = labelled_predictions(stored, passages, fold).select("model_id", "label", per_class.alias("rated")).select(
+        "model_id", "label", "rated.*")
+    band = sum((F.col("p") >= b / 10).cast("int") for b in range(1, 10))
+    return (rated.groupBy("model_id", "class", band.alias("band"))
+            .agg(F.count("*").alias("n"), F.avg("p").alias("mean_probability"),
+                 F.avg((F.col("label") == F.col("class")).cast("int")).alias("observed_share")))
+
+
 def run_summary(stored: DataFrame) -> DataFrame:
     """Per run and model: rows written, distinct rows, unscored (NaN or null) rows, essays, folds, time span.
 

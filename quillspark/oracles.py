@@ -42,6 +42,7 @@ ORACLES: dict[str, str] = {
     "fold_disagreement": predictions.FOLD_DISAGREEMENT_SQL,
     "model_agreement": predictions.MODEL_AGREEMENT_SQL,
     "log_loss_by_model": predictions.LOG_LOSS_BY_MODEL_SQL,
+    "calibration_by_model": predictions.CALIBRATION_BY_MODEL_SQL,
     "run_summary": predictions.RUN_SUMMARY_SQL,
     "essay_effectiveness_summary": predictions.ESSAY_EFFECTIVENESS_SUMMARY_SQL,
     "type_effectiveness_summary": predictions.TYPE_EFFECTIVENESS_SUMMARY_SQL,

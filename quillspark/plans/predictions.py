@@ -46,6 +46,11 @@ def log_loss_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.log_loss_by_model(_stored(spark, tables_dir), tables.passages(spark, tables_dir))
 
 
+def calibration_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each model's stored probabilities can be trusted, by class and band of probability."""
+    return P.calibration_by_model(_stored(spark, tables_dir), tables.passages(spark, tables_dir))
+
+
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.run_summary(_stored(spark, tables_dir))
 
@@ -235,3 +240,27 @@ SELECT t.discourse_type, count(*) AS n_scored, avg(p.Ineffective) AS Ineffective
        avg(p.Effective) AS Effective
 FROM p JOIN t USING (discourse_id, essay_id, seq) GROUP BY t.discourse_type
 """
+
+CALIBRATION_BY_MODEL_SQL = """
+WITH labels AS (
+    SELECT essay_id, seq, discourse_id, discourse_effectiveness AS label
+    FROM (SELECT DISTINCT * FROM passages)
+    WHERE split = 'train' AND discourse_effectiveness IN ('Ineffective', 'Adequate', 'Effective')),
+preds AS (
+    SELECT * FROM fold_predictions
+    WHERE fold = 0 AND NOT isnan(Ineffective) AND NOT isnan(Adequate) AND NOT isnan(Effective)
+    QUALIFY row_number() OVER (PARTITION BY model_id, essay_id, seq, discourse_id
+                               ORDER BY scored_at DESC, run_id DESC) = 1),
+pairs AS (SELECT * FROM preds JOIN labels USING (essay_id, seq, discourse_id)),
+rated AS (
+    SELECT model_id, label, 'Ineffective' AS class, Ineffective AS p FROM pairs
+    UNION ALL SELECT model_id, label, 'Adequate', Adequate FROM pairs
+    UNION ALL SELECT model_id, label, 'Effective', Effective FROM pairs),
+banded AS (
+    SELECT *, CASE WHEN p < 0.1 THEN 0 WHEN p < 0.2 THEN 1 WHEN p < 0.3 THEN 2 WHEN p < 0.4 THEN 3 WHEN p < 0.5 THEN 4
+                   WHEN p < 0.6 THEN 5 WHEN p < 0.7 THEN 6 WHEN p < 0.8 THEN 7 WHEN p < 0.9 THEN 8 ELSE 9 END AS band
+    FROM rated)
+SELECT model_id, class, band, count(*) AS n, avg(p) AS mean_probability,
+       avg(CASE WHEN label = class THEN 1.0 ELSE 0.0 END) AS observed_share
+FROM banded GROUP BY model_id, class, band
+"""

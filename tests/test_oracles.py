@@ -27,7 +27,7 @@ JOBS = {
         "capacity_scoring_set")},
     **{name: getattr(predictions, name) for name in (
         "latest_fold_predictions", "ensemble_mean", "fold_disagreement", "model_agreement", "log_loss_by_model",
-        "run_summary", "essay_effectiveness_summary", "type_effectiveness_summary", "pending_discourses", "stale_predictions",
+        "calibration_by_model", "run_summary", "essay_effectiveness_summary", "type_effectiveness_summary", "pending_discourses", "stale_predictions",
         "prediction_coverage", "fill_template", "merge_run_results", "write_predictions_csv")},
 }
 
