@@ -17,11 +17,10 @@ from quillspark.llm import bpe, corpus, mixing, near_duplicates, quality, secret
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the rules or read unlike the documents labelled as good."""
-    columns = docs.columns
-    verdict = corpus.free_name(docs, "verdict")
-    rated = quality.rate_documents(docs.select("doc_id", "text", F.struct(*columns).alias(verdict)),
-                                   quality.trusted_documents(spark, folder))
-    return rated.where("quality.kept").select(*(F.col(verdict)[c].alias(c) for c in columns))
+    rest = corpus.free_name(docs, "rest")
+    others = F.struct(*(c for c in docs.columns if c != "text"))
+    rated = quality.rate_documents(docs.select("doc_id", "text", others.alias(rest)), quality.trusted_documents(spark, folder))
+    return rated.where("quality.kept").select(*("text" if c == "text" else F.col(rest)[c].alias(c) for c in docs.columns))
 
 
 def near_duplicate_join(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -177,27 +177,27 @@ def find_secrets(text: str) -> list[dict]:
             for start, kind, end in sorted(found)]
 
 
-@F.arrow_udf(from_arrow_type(_SPANS))
-def secret_spans(texts: pa.Array) -> pa.Array:
-    """A text's secrets as an array of structs; empty for null.
+def _all_secrets(texts: pa.Array) -> Iterator[tuple[str, list[dict]]]:
+    """Each text, null as empty, with its secrets.
 
     Only texts that hold a keyword, an escape or a word long enough for a key or encoded data are read closely.
     """
-    out: list[list[dict]] = []
-    for at, run in slices(texts):
+    for _, run in slices(texts):
         starts, ends, first = run.words(byte_set(SPACES))
         long_ones = np.concatenate([[0], np.cumsum(ends - starts >= 16)])
         has_long = long_ones[first[1:]] > long_ones[first[:-1]]
         whole = run.data.tobytes()
         for i, (a, b) in enumerate(zip(run.offsets[:-1].tolist(), run.offsets[1:].tolist())):
             data = whole[a:b]
-            if not has_long[i] and b"%" not in data and b"\\u" not in data:
-                low = data.lower()
-                if not any(word.encode() in low for word in KEYWORDS):
-                    out.append([])
-                    continue
-            out.append(find_secrets(data.decode()))
-    return pa.array(out, _SPANS)
+            close = has_long[i] or b"%" in data or b"\\u" in data or any(word.encode() in data.lower() for word in KEYWORDS)
+            text = data.decode()
+            yield text, find_secrets(text) if close else []
+
+
+@F.arrow_udf(from_arrow_type(_SPANS))
+def secret_spans(texts: pa.Array) -> pa.Array:
+    """A text's secrets as an array of structs; empty for null."""
+    return pa.array([found for _, found in _all_secrets(texts)], _SPANS)
 
 
 def _joined(spans: Column) -> Column:
@@ -214,24 +214,23 @@ def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
                         F.size(F.filter("found", lambda s: s["layers"] != "")).alias("n_hidden"))
 
 
+def masked(text: str, found: list[dict]) -> str:
+    """A text with each of its secrets replaced by a marker; overlapping spans share one."""
+    kept, at = [], 0
+    for span in found:
+        if span["start"] >= at:
+            kept += [text[at : span["start"]], MASK]
+        at = max(at, span["end"])
+    return "".join([*kept, text[at:]])
+
+
 @F.arrow_udf(T.StringType())
-def mask_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Texts with each secret replaced by a marker; overlapping spans share one."""
-    out = []
-    for text, found in zip(texts, spans):
-        text = text.as_py()
-        if text is not None and len(found):
-            kept, at = [], 0
-            for span in found.as_py():
-                if span["start"] >= at:
-                    kept += [text[at : span["start"]], MASK]
-                at = max(at, span["end"])
-            text = "".join([*kept, text[at:]])
-        out.append(text)
-    return pa.array(out, pa.string())
+def masked_text(texts: pa.Array) -> pa.Array:
+    """Texts without their secrets; null stays null."""
+    clean = (masked(text, found) for text, found in _all_secrets(texts))
+    return pa.array([text if there else None for text, there in zip(clean, texts.is_valid().to_pylist())], pa.string())
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """The same documents without their secrets; a null text stays null."""
-    found = corpus.free_name(docs, "secret_spans")
-    return (docs.withColumn(found, secret_spans("text")).withColumn("text", mask_spans("text", found)).drop(found))
+    return docs.withColumn("text", masked_text("text"))
