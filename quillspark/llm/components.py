@@ -12,11 +12,13 @@ def _stars(links: DataFrame, both_ways: bool) -> DataFrame:
     """Hang the neighbours of every node on the smallest of them (links run from larger to smaller ids).
 
     With ``both_ways``, only larger neighbours move, and all neighbours count; otherwise the node and its smaller ones do.
+    The smallest neighbours are written first: a join that reads them from files is broadcast while they are few, and
+    otherwise the links of a node that has very many can be split over several tasks.
     """
     sides = links.select(F.col("a").alias("node"), F.col("b").alias("other"))
     if both_ways:
         sides = sides.unionByName(links.select(F.col("b").alias("node"), F.col("a").alias("other")))
-    least = sides.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
+    least = corpus.stored(sides.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least")), "least")
     moved = sides.where("other > node") if both_ways else sides
     hung = moved.join(least, "node").select(F.col("other").alias("a"), F.col("least").alias("b"))
     if not both_ways:

@@ -77,7 +77,7 @@ def mix_sources(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: f
     ``sizes`` has ``doc_id``, ``source`` and ``size``, the document's words. Sources in code-point
     order, null last, weigh ``weights`` in turn and share ``share`` times all words; a target ends at
     ``most_copies`` times the source's own size. Large sources are cut into shards of about
-    ``shard_words`` words. Within a shard, documents stand in an order set by ``seed`` and their words
+    ``shard_words`` words and documents, so many empty ones fill no single task. Within a shard, documents stand in an order set by ``seed`` and their words
     are cut into blocks of equal length. Each source gets whole blocks by highest quotients, split over its
     shards the same way. A shard with more quota than blocks repeats all of them; the first blocks of
     the seeded order make up the rest. So nearly all documents are taken whole, and one per shard in part.
@@ -85,12 +85,12 @@ def mix_sources(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: f
     Returns ``sizes`` with ``source_size``, ``target`` (the source's) and ``taken``. Empty documents take 0
     words. The driver handles one number per shard of a source, never rows of documents.
     """
-    per_source = sizes.groupBy("source").agg(F.sum("size").alias("words")).collect()
+    per_source = sizes.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("docs")).collect()
     per_source.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode("utf-32-be")))
     words = [r["words"] or 0 for r in per_source]
     targets = level_targets(words, [weights[i % len(weights)] for i in range(len(words))],
                             share * sum(words), most_copies)
-    plan = [(r["source"], w, t, max(1, w // shard_words)) for r, w, t in zip(per_source, words, targets)]
+    plan = [(r["source"], w, t, max(1, (w + r["docs"]) // shard_words)) for r, w, t in zip(per_source, words, targets)]
     facts = sizes.sparkSession.createDataFrame(
         plan, "source string, source_size long, target double, shards long")
     draw = F.xxhash64(F.col("doc_id"), F.lit(seed))

@@ -221,6 +221,8 @@ def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     2. Documents that share a signature of their parity sketch are candidates, and candidates connect to groups.
     3. Each group is compared exactly, one size band at a time. Bands of more than ``group_bytes`` are cut into chunks,
        and each pair of chunks is compared on its own.
+
+    What is known of each group of copies or candidates is written before it is joined, so the join can split a large group.
     """
     docs = docs.select("doc_id", "text")
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -231,7 +233,7 @@ def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     buckets = max(1, math.ceil(2 * size / BUCKET_BYTES))
     sent = known.mapInArrow(_send_signatures(words, percent, buckets), "bucket int, keys binary, docs binary, a binary, b binary")
     links = sent.groupBy("bucket").applyInArrow(_meet, "a long, b long").distinct()
-    first = facts.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"))
+    first = corpus.stored(facts.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("first")), "first")
     copies = corpus.stored(facts.join(first, "set_key").select("doc_id", "first").distinct(), "copies")
     for side in ("a", "b"):
         links = links.join(copies.withColumnRenamed("doc_id", side), side).drop(side).withColumnRenamed("first", side)
@@ -240,7 +242,7 @@ def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     members = facts.select("doc_id", "n_shingles").distinct().join(candidates, F.col("doc_id") == F.col("node"))
     band = F.floor(F.ln("n_shingles") / math.log(100 / percent) + 1e-9).cast("int")
     members = members.withColumn("band", F.explode(F.array(band, band + 1)))
-    chunks = members.groupBy("component", "band").agg(F.ceil(F.sum("n_shingles") * 8 / group_bytes).cast("int").alias("chunks"))
+    chunks = corpus.stored(members.groupBy("component", "band").agg(F.ceil(F.sum("n_shingles") * 8 / group_bytes).cast("int").alias("chunks")), "chunks")
     own = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")
     every = F.sequence(F.lit(0), F.col("chunks") - 1)
     pairs = F.when(F.col("chunks") == 1, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(
