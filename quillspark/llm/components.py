@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillspark.llm import corpus
 
 
+def spanning_links(links: np.ndarray) -> np.ndarray:
+    """The fewest links that connect the same nodes: one from each node to the smallest that it reaches.
+
+    ``links`` has two rows, the ends of each link. Labels of linked nodes meet at their minimum and paths of labels are
+    shortened, until nothing changes.
+    """
+    nodes, ends = np.unique(links, return_inverse=True)
+    a, b = ends.reshape(links.shape)
+    label = np.arange(len(nodes))
+    while (label[a] != label[b]).any():
+        low = np.minimum(label[a], label[b])
+        np.minimum.at(label, np.concatenate([label[a], label[b]]), np.concatenate([low, low]))
+        while (label[label] != label).any():
+            label = label[label]
+    moved = label != np.arange(len(nodes))
+    return np.stack([nodes[moved], nodes[label[moved]]])
+
+
 def _stars(links: DataFrame, both_ways: bool) -> DataFrame:
     """Hang the neighbours of every node on the smallest of them (links run from larger to smaller ids).
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.llm import corpus
-from quillspark.llm.components import connected_components
+from quillspark.llm.components import connected_components, spanning_links
 from quillspark.llm.wordbytes import SPACES, TextBytes, byte_set, mix, slices
 
 WORDS = 5
@@ -99,35 +99,46 @@ class Bands:
         return np.concatenate(found)
 
 
+def _set_key(grams: np.ndarray) -> np.ndarray:
+    """Two numbers that only equal sets share. The first alone serves as the node of a set while candidates are sought."""
+    return mix(np.array([grams.sum(), np.bitwise_xor.reduce(mix(grams))], np.uint64))
+
+
 def _describe(words: int) -> Callable:
-    """Number of n-grams and a key that only equal sets share."""
+    """Number of n-grams, the key of their set and its node."""
 
     def describe(texts: pa.Array) -> pa.Array:
-        sizes, keys = [], []
+        sizes, keys, nodes = [], [], []
         for _, run in slices(texts):
             for grams in shingle_sets(run, words):
                 sizes.append(len(grams))
-                keys.append(mix(np.array([grams.sum(), np.bitwise_xor.reduce(mix(grams))], np.uint64)).tobytes() if len(grams) else None)
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(keys, pa.binary())], ["n_shingles", "set_key"])
+                key = _set_key(grams) if len(grams) else None
+                keys.append(None if key is None else key.tobytes())
+                nodes.append(None if key is None else int(key.view(np.int64)[0]))
+        return pa.StructArray.from_arrays(
+            [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(nodes, pa.int64())], ["n_shingles", "set_key", "node"])
 
     return describe
 
 
 def _send_signatures(words: int, percent: int, buckets: int) -> Callable:
-    """Deal signatures into buckets; of equal ones in ``SENT_ROWS`` rows, only the first is sent, with a link from each other."""
+    """Deal the signatures of sets into buckets, so copies count as one; of equal ones in ``SENT_ROWS`` rows, only the first is sent, with links that connect the others to it."""
     bands = Bands(percent)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(at, SENT_ROWS) for whole in batches for at in range(0, len(whole), SENT_ROWS)):
-            found = [bands.signatures(grams) if len(grams) else grams
-                     for _, run in slices(batch["text"]) for grams in shingle_sets(run, words)]
-            keys = np.concatenate([np.zeros(0, np.uint64), *found])
-            docs = np.repeat(batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64), [len(f) for f in found])
+            found = {}
+            for _, run in slices(batch["text"]):
+                for grams in shingle_sets(run, words):
+                    if len(grams) and (node := int(_set_key(grams).view(np.int64)[0])) not in found:
+                        found[node] = bands.signatures(grams)
+            keys = np.concatenate([np.zeros(0, np.uint64), *found.values()])
+            docs = np.repeat(np.array(list(found), np.int64), [len(f) for f in found.values()])
             order = np.lexsort((docs, keys))
             keys, docs = keys[order], docs[order]
             new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
             hubs = docs[new][np.cumsum(new) - 1]
-            local = np.unique(np.stack([docs, hubs])[:, docs != hubs], axis=1)
+            local = spanning_links(np.stack([docs, hubs])[:, docs != hubs])
             keys, docs = keys[new], docs[new]
             bucket = (keys % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
@@ -146,7 +157,7 @@ def _numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 
 
 def _meet(table: pa.Table) -> pa.Table:
-    """Link each document of a bucket with the first one that has the same signature."""
+    """Connect the documents of a bucket that share signatures, with one link for each document at most."""
     keys, docs = _numbers(table["keys"], np.uint64), _numbers(table["docs"], np.int64)
     order = np.lexsort((docs, keys))
     keys, docs = keys[order], docs[order]
@@ -154,7 +165,7 @@ def _meet(table: pa.Table) -> pa.Table:
     hubs = docs[new][np.cumsum(new) - 1]
     links = np.concatenate([np.stack([docs, hubs])[:, docs != hubs],
                             np.stack([_numbers(table["a"], np.int64), _numbers(table["b"], np.int64)])], axis=1)
-    links = np.unique(links, axis=1)
+    links = spanning_links(links)
     return pa.table({"a": links[0], "b": links[1]})
 
 
@@ -226,20 +237,17 @@ def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     """
     docs = docs.select("doc_id", "text")
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    facts_of = F.arrow_udf(_describe(words), "struct<n_shingles:bigint,set_key:binary>")
+    facts_of = F.arrow_udf(_describe(words), "struct<n_shingles:bigint,set_key:binary,node:bigint>")
     facts = corpus.stored(docs.select("doc_id", facts_of("text").alias("f")).select("doc_id", "f.*"), "shingle_facts")
     known = docs.where("doc_id is not null")
 
     buckets = max(1, math.ceil(2 * size / BUCKET_BYTES))
     sent = known.mapInArrow(_send_signatures(words, percent, buckets), "bucket int, keys binary, docs binary, a binary, b binary")
-    links = sent.groupBy("bucket").applyInArrow(_meet, "a long, b long").distinct()
-    first = corpus.stored(facts.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("first")), "first")
-    copies = corpus.stored(facts.join(first, "set_key").select("doc_id", "first").distinct(), "copies")
-    for side in ("a", "b"):
-        links = links.join(copies.withColumnRenamed("doc_id", side), side).drop(side).withColumnRenamed("first", side)
-    candidates = connected_components(links)
-
-    members = facts.select("doc_id", "n_shingles").distinct().join(candidates, F.col("doc_id") == F.col("node"))
+    candidates = connected_components(sent.groupBy("bucket").applyInArrow(_meet, "a long, b long"))
+    sets = corpus.stored(facts.where("set_key is not null and doc_id is not null").groupBy("set_key", "node", "n_shingles").agg(
+        F.min("doc_id").alias("first")), "sets")
+
+    members = sets.join(candidates, "node").select(F.col("first").alias("doc_id"), "n_shingles", "component").distinct()
     band = F.floor(F.ln("n_shingles") / math.log(100 / percent) + 1e-9).cast("int")
     members = members.withColumn("band", F.explode(F.array(band, band + 1)))
     chunks = corpus.stored(members.groupBy("component", "band").agg(F.ceil(F.sum("n_shingles") * 8 / group_bytes).cast("int").alias("chunks")), "chunks")
@@ -254,10 +262,10 @@ def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     true_links = texts.groupBy("task").applyInArrow(_verify(words, percent), "a long, b long")
     groups = connected_components(true_links)
 
-    merged = copies.join(groups, F.col("first") == F.col("node"), "left").select(
-        F.col("doc_id").alias("id"), F.coalesce("component", "first").alias("component_id"))
-    return facts.join(merged, F.col("doc_id") == F.col("id"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    merged = sets.drop("node", "n_shingles").join(groups, F.col("first") == F.col("node"), "left").select(
+        "set_key", F.coalesce("component", "first").alias("group"))
+    return facts.join(merged, "set_key", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id")).alias("component_id"))
 
 
 def link_documents(spark: SparkSession, folder: str) -> DataFrame:
