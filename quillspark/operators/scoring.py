@@ -14,11 +14,11 @@ from quillspark.operators.inference import fold_probabilities, with_essay_token_
 from quillspark.operators.prepare import ROW_ID, join_essays, scorable
 
 
-def essay_context(essays: DataFrame, model: Backend) -> DataFrame:
+def essay_context(essays: DataFrame, model: Backend, key: Sequence[str] = ("essay_id",)) -> DataFrame:
     """What each passage needs of its essay: its first token ids, or its whole text."""
     if model.separable:
-        return with_essay_token_ids(essays.select("essay_id", "essay_text"), model).select("essay_id", "essay_ids")
-    return essays.select("essay_id", "essay_text")
+        return with_essay_token_ids(essays.select(*key, "essay_text"), model).select(*key, "essay_ids")
+    return essays.select(*key, "essay_text")
 
 
 def score_pairs(pairs: DataFrame, model: Backend, folds: Sequence[int], keep: Sequence[str]) -> DataFrame:

@@ -73,6 +73,8 @@ def tokenize(spark: SparkSession, tables_dir: str, model: Backend | None = None)
     """Fixed-length token ids and attention mask of every model input, cut on the right."""
     model = default_model(model)
     pairs = _pairs(spark, tables_dir, model)
+    if not model.separable:
+        pairs = pairs.withColumn("model_input", text.model_input(F.col("discourse_text"), F.col("essay_text")))
     enc = pairs.select(*prepare.ROW_ID, encoded(pairs, model).alias("_enc"))
     return enc.select(*prepare.ROW_ID, "_enc.ids", "_enc.mask", "_enc.n_tokens")
 

@@ -9,7 +9,7 @@ from quillspark.backends.base import Backend
 from quillspark.functions.ids import passage_id
 from quillspark.functions.text import is_safe_id
 from quillspark.functions.vectors import label_columns
-from quillspark.operators.inference import fold_probabilities, token_ids_udf
+from quillspark.operators.scoring import essay_context, score_pairs
 from quillspark.plans.common import default_model, output_dir, write_parquet
 from quillspark.session import ship_package
 from quillspark.sources import submissions as S
@@ -62,16 +62,15 @@ def score_requests(parsed: DataFrame, model: Backend) -> DataFrame:
     """
     ship_package(parsed.sparkSession)
     valid = parsed.where(F.col("reason").isNull())
-    limit = model.max_length - 2
-    with_essay = valid.select("request_id", "essay_id", "entries",
-                              token_ids_udf(model, limit)(S.joined_essay(F.col("entries"))).alias("essay_ids"))
-    rows = with_essay.select("request_id", "essay_id", "essay_ids", F.posexplode("entries").alias("seq", "e")).select(
-        "request_id", "essay_id", "essay_ids", F.col("seq").cast("int").alias("seq"),
+    request = ["request_id", "essay_id", "entries"]
+    with_essay = essay_context(valid.select(*request, S.joined_essay(F.col("entries")).alias("essay_text")), model, request)
+    context = with_essay.columns[-1]
+    rows = with_essay.select("request_id", "essay_id", context, F.posexplode("entries").alias("seq", "e")).select(
+        "request_id", "essay_id", context, F.col("seq").cast("int").alias("seq"),
         F.col("e.discourse_id").alias("client_discourse_id"), F.col("e.discourse").alias("discourse_text"),
         F.col("e.type").alias("discourse_type"))
-    probs = fold_probabilities(rows, model, (0,))
-    scored = rows.select("request_id", "essay_id", "seq", "client_discourse_id", "discourse_text",
-                         "discourse_type", probs.alias("probs"))
+    scored = score_pairs(rows, model, (0,), ["request_id", "essay_id", "seq", "client_discourse_id", "discourse_text",
+                                             "discourse_type"])
     return scored.select(
         "request_id", "essay_id", "seq",
         passage_id(F.col("request_id"), F.col("seq"), F.col("client_discourse_id")).alias("discourse_id"),

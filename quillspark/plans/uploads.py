@@ -9,8 +9,7 @@ from quillspark.backends.base import Backend
 from quillspark.functions.text import is_safe_id
 from quillspark.operators import validate as V
 from quillspark.operators.prepare import rebuild_essays
-from quillspark.operators.scoring import score_pairs
-from quillspark.operators.inference import with_essay_token_ids
+from quillspark.operators.scoring import essay_context, score_pairs
 from quillspark.functions.vectors import label_columns
 from quillspark.plans.common import default_model, output_dir, write_parquet, write_sorted
 from quillspark.sources import tables
@@ -107,7 +106,7 @@ def score_uploads(spark: SparkSession, tables_dir: str, out: str | None = None,
     key = ("upload_id", "essay_id")
     rebuilt = rebuild_essays(rows, terminate=True, key=key, distinct_rows=False)
     essays = write_parquet(rebuilt.withColumn("safe_id", is_safe_id(F.col("essay_id"))), f"{out}/essays")
-    context = with_essay_token_ids(essays.select(*key, "essay_text"), model).select(*key, "essay_ids")
+    context = essay_context(essays, model, key)
     pairs = rows.where(F.col("discourse_text").isNotNull()).join(context.hint("merge"), list(key), "inner")
     keep = ["upload_id", "discourse_id", "essay_id", "seq"]
     scored = score_pairs(pairs, model, (0,), keep).select(*keep, *label_columns(F.col("probs")[0]))

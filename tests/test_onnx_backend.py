@@ -78,3 +78,27 @@ def test_checkpoint_named_in_score_models_drives_a_job(spark, tmp_path):
     for d, r in stand_in.items():
         assert (real[d].Ineffective, real[d].Adequate, real[d].Effective) == \
             pytest.approx((r.Ineffective, r.Adequate, r.Effective), abs=1e-6)
+
+
+def test_typed_essays_uploads_and_tokens_take_a_checkpoint(spark, tmp_path):
+    from quillspark.backends import StandinModel
+    from quillspark.plans import corpus, submissions, uploads
+    from quillspark.streaming import jobs
+    from tests.helpers import T0, passage, write_tables
+
+    texts = ["Cars pollute.", "We should walk."]
+    # A made-up request and upload with the same two passages.
+    body = '{"essay_id": "E1", "entries": [{"discourse": "Cars pollute."}, {"discourse": "We should walk."}]}'
+    upload = "discourse_id,essay_id,discourse_text,discourse_type\nd1,E1,Cars pollute.,Claim\nd2,E1,We should walk.,Claim\n"
+    tables_dir = write_tables(spark, str(tmp_path / "tables"), passages=[passage(f"d{i}", "E1", i, t) for i, t in enumerate(texts)],
+                              essay_files=[("E1.txt", "\n".join(texts), T0)], submission_log=[("r1", T0, body)],
+                              upload_files=[("u1", "u.csv", T0, upload)])
+    os.makedirs(tmp_path / "checkpoint")
+    model = onnx_backend.OnnxBackend(build_checkpoint(str(tmp_path / "checkpoint"), texts))
+    for job in (submissions.score_submissions, uploads.score_uploads, jobs.stream_submissions):
+        got, want = ({r.seq: (r.Ineffective, r.Adequate, r.Effective) for r in job(spark, tables_dir, model=m).collect()}
+                     for m in (model, StandinModel()))
+        assert len(got) == 2 and all(got[k] == pytest.approx(want[k], abs=1e-6) for k in want)
+    got, want = ({r.seq: (r.ids, r.mask, r.n_tokens) for r in corpus.tokenize(spark, tables_dir, model=m).collect()}
+                 for m in (model, StandinModel()))
+    assert len(got) == 2 and got == want
