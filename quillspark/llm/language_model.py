@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.llm import corpus
-from quillspark.llm.exchange import DEALT, deal, pack_like, packed, restore
+from quillspark.llm.exchange import DEALT, deal, restore
 from quillspark.llm.mixing import count_words
 from quillspark.llm.wordbytes import SPACES, TextBytes, byte_set, mix, slices
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 SLICE_BYTES = 2 << 20
 BLOCK_BYTES = 12 << 20
@@ -34,44 +34,70 @@ def _grams(run: TextBytes, order: int) -> tuple[list[np.ndarray], np.ndarray, np
     return grams, text, np.arange(len(starts)) - first[text]
 
 
-def _keys(runs: list[tuple], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of a block and how often it has them."""
-    found = [g[place >= n] for grams, _, place in runs for n, g in enumerate(grams)]
-    return np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+def _keys(runs: list[tuple], n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of a block with ``n`` words of context, and how often it has them."""
+    found = [grams[n][place >= n] for grams, _, place in runs]
+    keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+    return keys, counts.astype(np.uint64)
+
+
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Compress 64-bit numbers, all lowest bytes first, then all second ones, and so on; small numbers take little room."""
+    return len(numbers).to_bytes(8, "little") + pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _numbers(data: bytes) -> np.ndarray:
+    planes = pa.decompress(data[8:], 8 * int.from_bytes(data[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
 def _send(order: int, buckets: int) -> Callable:
+    """Each order has buckets of its own. Keys of a bucket leave the same remainder and are in order, so differences of quotients travel."""
     def send(table: pa.Table) -> pa.Table:
         runs = [_grams(run, order) for _, run in slices(table["text"], SLICE_BYTES)]
-        keys, counts = _keys(runs, order)
-        return deal(table["block"][0].as_py(), keys, counts.astype(np.uint64), buckets)
+        rows = []
+        for n in range(order):
+            for r in deal(table["block"][0].as_py(), *_keys(runs, n), buckets).to_pylist():
+                keys, counts = (np.frombuffer(r[c], np.uint64) for c in ("keys", "more"))
+                rows.append({"bucket": n * buckets + r["bucket"], "block": r["block"],
+                             "keys": _squeeze(np.diff(keys // np.uint64(buckets), prepend=np.uint64(0))), "more": _squeeze(counts)})
+        return pa.Table.from_pylist(rows, pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), ("more", pa.binary())]))
 
     return send
 
 
 def _total(table: pa.Table) -> pa.Table:
     """Add up the counts of each n-gram over all blocks."""
-    keys, counts = packed(table["keys"]), packed(table["more"])
+    parts = [np.cumsum(_numbers(x.as_py()), dtype=np.uint64) for x in table["keys"]]
+    cuts = np.cumsum([len(x) for x in parts])[:-1]
+    keys, counts = np.concatenate(parts), np.concatenate([_numbers(x.as_py()) for x in table["more"]])
+    del parts
     order = np.argsort(keys)
-    new = np.append(True, keys[order][1:] != keys[order][:-1])
+    keys = keys[order]
+    new = np.append(True, keys[1:] != keys[:-1])
     totals = np.empty(len(keys), np.uint64)
     totals[order] = np.add.reduceat(counts[order], np.flatnonzero(new))[np.cumsum(new) - 1]
-    return pa.table({"block": table["block"], "bucket": table["bucket"], "totals": pack_like(table["keys"], totals)})
+    return pa.table({"block": table["block"], "bucket": table["bucket"],
+                     "totals": pa.array([_squeeze(x) for x in np.split(totals, cuts)], pa.binary())})
 
 
 def _score(order: int, buckets: int, words: int) -> Callable:
     def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
         texts = texts.combine_chunks()
         runs = [_grams(run, order) for _, run in slices(texts["text"], SLICE_BYTES)]
-        keys, counts = _keys(runs, order)
-        total = restore([(r["bucket"], r["totals"]) for r in totals.to_pylist()], keys, counts.astype(np.uint64), buckets, np.uint64)
+        answers = [(b.as_py(), t) for b, t in zip(totals["bucket"], totals["totals"])]
+        known = []
+        for n in range(order):
+            keys, counts = _keys(runs, n)
+            rows = [(b, _numbers(t.as_py()).tobytes()) for b, t in answers if b // buckets == n]
+            known.append((keys, restore(rows, keys, counts, buckets, np.uint64)))
         at, out = 0, []
         for _, run in slices(texts["text"], SLICE_BYTES):
             grams, text, place = runs[at]
             at += 1
             size = np.bincount(text, minlength=len(run))
             elsewhere = []
-            for n, gram in enumerate(grams):
+            for n, (gram, (keys, total)) in enumerate(zip(grams, known)):
                 inside = place >= n
                 of_text = mix(gram[inside]) ^ mix(text[inside].astype(np.uint64) + np.uint64(1))
                 _, same, own = np.unique(of_text, return_inverse=True, return_counts=True)
@@ -82,10 +108,10 @@ def _score(order: int, buckets: int, words: int) -> Callable:
             seen = np.zeros(len(text), np.int64)
             for n in range(1, order):
                 context = np.append(1.0, elsewhere[n - 1][:-1])[: len(text)]
-                known = (place >= n) & (elsewhere[n] > 0) & (context > 0)
-                logs = np.where(known, np.log(np.maximum(elsewhere[n], 1) / np.maximum(context, 1)),
+                met = (place >= n) & (elsewhere[n] > 0) & (context > 0)
+                logs = np.where(met, np.log(np.maximum(elsewhere[n], 1) / np.maximum(context, 1)),
                                 logs + np.where(place >= n, math.log(BACKOFF), 0))
-                seen += known
+                seen += met
             out.append((size, np.bincount(text, logs, len(run)), np.bincount(text, seen > 0, len(run))))
         size, logs, seen = (np.concatenate(x) for x in zip(*out))
         return pa.table({"doc_id": texts["doc_id"], "n_words": pa.array(size.astype(np.int64)), "log_score": pa.array(logs.astype(np.float64)),

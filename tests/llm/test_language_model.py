@@ -4,8 +4,8 @@ from collections import Counter
 
 import pytest
 
-from quillspark.llm.language_model import score_texts
-from tests.llm.helpers import documents
+from quillspark.llm.language_model import score_documents, score_texts
+from tests.llm.helpers import documents, stored
 
 
 def brute(texts, order):
@@ -42,3 +42,10 @@ def test_scores_match_a_plain_model(spark, order, block):
 
 def test_no_documents(spark):
     assert score_texts(documents(spark, [])).count() == 0
+
+
+def test_stored_documents_are_judged_by_two_words_of_context(spark, workdir):
+    texts = ["a b c", "a b c", "x b d", "x b d", "x b d"]
+    got = {r["doc_id"]: r for r in score_documents(spark, stored(documents(spark, texts), workdir)).collect()}
+    for i, (_, score) in enumerate(brute(texts, 3)):
+        assert got[i]["log_score"] == pytest.approx(score, abs=1e-6)
