@@ -5,7 +5,8 @@ from __future__ import annotations
 import base64
 import re
 import zlib
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +20,19 @@ from quillspark.llm.wordbytes import SPACES, byte_set, slices
 
 KINDS = ("assign", "access", "hex", "unread")
 #: Keyword and value of an assignment, in ASCII letters of either case.
-ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
-ACCESS = re.compile(r"AKIA[A-Z0-9]+")
-HEX = re.compile(r"[0-9a-f]{24,}+")
+ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I)
+ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
+HEX = re.compile(rb"[0-9a-f]{24,}+")
 LEAST_VALUE, LEAST_ACCESS = 6, 20
-KEYWORDS = ("password", "passwd", "secret", "token", "api_key", "apikey")
+KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"api_key", b"apikey")
 
-URL_RUN = re.compile(r"[^\s\"'<>%]*+(?:%[0-9A-Fa-f]{2}[^\s\"'<>%]*+)+")
-UNICODE_RUN = re.compile(r"(?:[^\s\"'<>\\]*+\\u[0-9A-Fa-f]{4})+[^\s\"'<>\\]*+")
-BASE64_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}")
-ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})")
+URL = re.compile(rb"%([0-9A-Fa-f]{2})")
+#: A surrogate pair or a single escape.
+UNICODE = re.compile(rb"\\u([Dd][89ABab][0-9A-Fa-f]{2})\\u([Dd][C-Fc-f][0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})")
+BASE64_RUN = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+")
+ESCAPED_RUN = re.compile(rb"[^\s\"'<>]++")
+#: How gzip and zlib data begin.
+PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]")
 
 PIECE_BYTES = 1 << 20
 PIECE_OVERLAP = 1 << 14
@@ -38,140 +42,147 @@ MASK = "[secret]"
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("layers", pa.string())]))
 
 
-def plain_spans(text: str) -> Iterator[tuple[str, int, int]]:
-    """Secrets that stand in the text itself, leftmost first and without overlap within a kind."""
-    low = text.lower()
+def plain_spans(data: bytes) -> Iterator[tuple[str, int, int]]:
+    """Secrets that stand in the data itself, leftmost first and without overlap within a kind."""
+    low = data.lower()
     if any(word in low for word in KEYWORDS):
-        yield from (("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_VALUE)
-    yield from (("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= LEAST_ACCESS)
-    yield from (("hex", *m.span()) for m in HEX.finditer(text))
+        yield from (("assign", *m.span()) for m in ASSIGN.finditer(data) if len(m[2]) >= LEAST_VALUE)
+    yield from (("access", *m.span()) for m in ACCESS.finditer(data) if len(m[0]) >= LEAST_ACCESS)
+    yield from (("hex", *m.span()) for m in HEX.finditer(data))
 
 
 class Layer:
-    """A text and, for each of its characters, where it comes from in the document."""
-
-    def __init__(self, text: str, begins: np.ndarray, ends: np.ndarray, path: str = ""):
-        self.text, self.begins, self.ends, self.path = text, begins, ends, path
-
-
-def _decoded(data: bytes, begins: np.ndarray, ends: np.ndarray, path: str) -> Layer | None:
-    """The layer that some bytes hold, if they are readable UTF-8 text."""
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    if not text or sum(c.isprintable() or c in "\t\r\n" for c in text) < len(text):
-        return None
-    first = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
-    return Layer(text, begins[first], ends[np.append(first[1:], len(data)) - 1], path)
-
-
-def _unescape(layer: Layer, start: int, end: int, path: str) -> Layer | None:
-    """Replace the URL or Unicode escapes of a run; other characters stay."""
-    data, begins, ends, at = bytearray(), [], [], start
-
-    def add(piece: bytes, first: int, last: int) -> None:
-        data.extend(piece)
-        begins.extend([layer.begins[first]] * len(piece))
-        ends.extend([layer.ends[last - 1]] * len(piece))
-
-    found = list(ESCAPE.finditer(layer.text, start, end))
-    skip = False
-    for i, m in enumerate(found):
-        for k in range(at, m.start()):
-            add(layer.text[k].encode("utf-8", "replace"), k, k + 1)
+    """Data and, for each of its bytes, where it comes from in the document.
+
+    Secrets are ASCII, so they are found among any other bytes, readable or not. ``cut`` says that the data goes on in another layer.
+    """
+
+    def __init__(self, data: bytes, begins: np.ndarray, ends: np.ndarray, path: str = "", cut: bool = False):
+        self.data, self.begins, self.ends, self.path, self.cut = data, begins, ends, path, cut
+
+
+def _url_byte(m: re.Match) -> bytes:
+    return bytes([int(m[1], 16)])
+
+
+def _unicode_character(m: re.Match) -> bytes:
+    if m[1]:
+        return chr(0x10000 + ((int(m[1], 16) - 0xD800) << 10) + int(m[2], 16) - 0xDC00).encode()
+    return chr(int(m[3], 16)).encode("utf-8", "replace")
+
+
+def _unescaped(layer: Layer, escape: re.Pattern, value: Callable[[re.Match], bytes], path: str) -> Iterator[Layer]:
+    """A run with its escapes replaced."""
+    pieces, kept, at = [], [], 0
+    begins, ends = layer.begins.copy(), layer.ends.copy()
+    for m in escape.finditer(layer.data):
+        start, piece = m.start(), value(m)
+        pieces += [layer.data[at:start], piece]
+        kept += [np.arange(at, start + len(piece))]
+        begins[start : start + len(piece)] = layer.begins[start]
+        ends[start : start + len(piece)] = layer.ends[m.end() - 1]
         at = m.end()
-        if skip:
-            skip = False
+    if pieces:
+        place = np.concatenate([*kept, np.arange(at, len(layer.data))])
+        yield Layer(b"".join([*pieces, layer.data[at:]]), begins[place], ends[place], layer.path + path, layer.cut)
+
+
+def _from_base64(layer: Layer, lines: list[tuple[int, int]]) -> Layer:
+    body = b"".join(layer.data[a:b] for a, b in lines).replace(b"-", b"+").replace(b"_", b"/")
+    where = np.concatenate([np.arange(a, b) for a, b in lines])
+    if len(body) % 4 == 1:
+        body = body[:-1]
+    data = base64.b64decode(body + b"=" * (-len(body) % 4))
+    place = np.arange(len(data)) * 4
+    first, last = where[place // 3], where[np.minimum((place + 4 + 2) // 3, len(body)) - 1]
+    return Layer(data, layer.begins[first], layer.ends[last], layer.path + "/base64")
+
+
+def _base64_layers(layer: Layer) -> Iterator[Layer]:
+    for m in BASE64_RUN.finditer(layer.data):
+        yield _from_base64(layer, [m.span()])
+
+
+def _unpacked(data: memoryview) -> Iterator[tuple[bytes, int, bool]]:
+    """What compressed data holds, in pieces of bounded size, with the bytes read so far and whether they end it."""
+    rest = data
+    if PACKED.match(rest):
+        reader = zlib.decompressobj(47)
+        while not reader.eof:
+            try:
+                piece = reader.decompress(rest, PIECE_BYTES)
+            except zlib.error:
+                return
+            rest = reader.unused_data if reader.eof else reader.unconsumed_tail
+            yield piece, len(data) - len(rest), reader.eof
+            if not piece and not rest:
+                return
+
+
+def _compressed_layers(layer: Layer) -> Iterator[Layer | tuple[int, int]]:
+    """Unpack compressed data wherever it begins; a bare span stands for data that is too large or goes on elsewhere."""
+    at = 0
+    while m := PACKED.search(layer.data, at):
+        start, at = m.start(), m.start() + 1
+        data, size, used, ended = memoryview(layer.data)[start:], 0, 0, True
+        for piece, used, ended in _unpacked(data):
+            size += len(piece)
+            if size > MOST_UNPACKED:
+                yield layer.begins[start], layer.ends[-1]
+                return
+        if not size:
             continue
-        if m[1]:
-            add(bytes([int(m[1], 16)]), *m.span())
-            continue
-        code, last = int(m[2], 16), m.end()
-        if 0xD800 <= code < 0xDC00 and i + 1 < len(found) and found[i + 1].start() == last and found[i + 1][2]:
-            low = int(found[i + 1][2], 16)
-            if 0xDC00 <= low < 0xE000:
-                code, last, skip = 0x10000 + ((code - 0xD800) << 10) + low - 0xDC00, found[i + 1].end(), True
-        add(chr(code).encode("utf-8", "replace"), m.start(), last)
-    for k in range(at, end):
-        add(layer.text[k].encode("utf-8", "replace"), k, k + 1)
-    return _decoded(bytes(data), np.array(begins), np.array(ends), path)
-
-
-def _unpacked(data: bytes) -> Iterator[bytes | None]:
-    """Compressed data in overlapping pieces of bounded size; None where it is larger than can be read."""
-    reader, tail, total = zlib.decompressobj(47), b"", 0
-    while data and not reader.eof:
-        try:
-            piece = reader.decompress(data, PIECE_BYTES)
-        except zlib.error:
-            return
-        data, total = reader.unconsumed_tail, total + len(piece)
-        if total > MOST_UNPACKED:
-            yield None
-            return
-        if piece:
-            yield tail + piece
-            tail = piece[-PIECE_OVERLAP:]
-        elif not data:
-            return
+        at = start + used
+        begin, end = layer.begins[start], layer.ends[at - 1]
+        if layer.cut and not ended:
+            yield begin, end
+        tail = b""
+        for piece, _, _ in _unpacked(data):
+            text = tail + piece
+            yield Layer(text, np.broadcast_to(begin, len(text)), np.broadcast_to(end, len(text)), layer.path + "/compressed",
+                        len(piece) == PIECE_BYTES)
+            tail = text[-PIECE_OVERLAP:]
 
 
 def _inner_layers(layer: Layer) -> Iterator[Layer | tuple[int, int]]:
-    """The layers one step below; a bare span stands for data that is too large to unpack."""
-    if "%" in layer.text:
-        for m in URL_RUN.finditer(layer.text):
-            yield _unescape(layer, *m.span(), layer.path + "/url")
-    if "\\u" in layer.text:
-        for m in UNICODE_RUN.finditer(layer.text):
-            yield _unescape(layer, *m.span(), layer.path + "/unicode")
-    for m in BASE64_RUN.finditer(layer.text):
-        body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(body) % 4 == 1:
-            body = body[:-1]
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-        if data[:2] == b"\x1f\x8b" or (len(data) > 2 and data[0] == 0x78 and (data[0] * 256 + data[1]) % 31 == 0):
-            begin, end = layer.begins[m.start()], layer.ends[m.end() - 1]
-            for piece in _unpacked(data):
-                if piece is None:
-                    yield begin, end
-                else:
-                    while piece and (piece[0] & 0xC0) == 0x80:
-                        piece = piece[1:]
-                    text = piece.decode("utf-8", "ignore").encode()
-                    yield _decoded(text, np.full(len(text), begin), np.full(len(text), end), layer.path + "/base64/compressed")
-            continue
-        place = np.arange(len(data)) * 4
-        first, last = m.start() + place // 3, m.start() + np.minimum((place + 4 + 2) // 3, len(m[0])) - 1
-        yield _decoded(data, layer.begins[first], layer.ends[last], layer.path + "/base64")
+    """The layers one step below; a bare span stands for data that cannot be read whole."""
+    if layer.path.endswith("/base64"):
+        yield from _compressed_layers(layer)
+    yield from _base64_layers(layer)
+    if b"%" in layer.data or b"\\u" in layer.data:
+        for m in ESCAPED_RUN.finditer(layer.data):
+            a, b = m.span()
+            run = Layer(layer.data[a:b], layer.begins[a:b], layer.ends[a:b], layer.path)
+            yield from _unescaped(run, URL, _url_byte, "/url")
+            yield from _unescaped(run, UNICODE, _unicode_character, "/unicode")
 
 
 def find_secrets(text: str) -> list[dict]:
     """All secrets of a text, by start and kind, with spans in characters of the text itself.
 
-    A worklist holds the layers still to be read, the text first. Each is searched, then its encoded runs
-    are decoded and join the list, until nothing new turns up. A layer that was read before for the same place
+    A worklist holds the layers still to be read, the text first. Each is searched, then what it encodes
+    is decoded and joins the list, until nothing new turns up. A layer that was read before for the same place
     is skipped, so data that decodes to itself ends. ``layers`` names the encodings around a secret.
     """
     found: dict[tuple[int, int, int], str] = {}
-    place = np.arange(len(text) + 1)
-    work, seen = [Layer(text, place[:-1], place[1:])], set()
+    data = text.encode()
+    place = np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+    work, seen = deque([Layer(data, place - 1, place)]), set()
     while work:
-        layer = work.pop()
-        if not layer.text:
+        layer = work.popleft()
+        if not layer.data:
             continue
-        key = (hash(layer.text), layer.begins[0], layer.ends[-1])
+        key = (hash(layer.data), layer.begins[0], layer.ends[-1])
         if key in seen:
             continue
         seen.add(key)
-        for kind, start, end in plain_spans(layer.text):
+        for kind, start, end in plain_spans(layer.data):
             span = (int(layer.begins[start]), KINDS.index(kind), int(layer.ends[end - 1]))
-            found[span] = min(found.get(span, layer.path), layer.path)
+            found.setdefault(span, layer.path)
         for inner in _inner_layers(layer):
             if isinstance(inner, Layer):
-                if inner.text != layer.text:
-                    work.append(inner)
-            elif inner:
+                work.append(inner)
+            else:
                 found.setdefault((int(inner[0]), KINDS.index("unread"), int(inner[1])), layer.path)
     return [{"kind": KINDS[kind], "start": start, "end": end, "layers": found[start, kind, end]}
             for start, kind, end in sorted(found)]
@@ -189,7 +200,7 @@ def _all_secrets(texts: pa.Array) -> Iterator[tuple[str, list[dict]]]:
         whole = run.data.tobytes()
         for i, (a, b) in enumerate(zip(run.offsets[:-1].tolist(), run.offsets[1:].tolist())):
             data = whole[a:b]
-            close = has_long[i] or b"%" in data or b"\\u" in data or any(word.encode() in data.lower() for word in KEYWORDS)
+            close = has_long[i] or b"%" in data or b"\\u" in data or any(word in data.lower() for word in KEYWORDS)
             text = data.decode()
             yield text, find_secrets(text) if close else []
 

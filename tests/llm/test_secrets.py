@@ -46,6 +46,17 @@ def test_layers_are_unwrapped_and_mapped_back():
         assert ("assign", "/url/base64/compressed") in [found[:2] for found in hidden(f"see {twice}.")]
 
 
+def kinds(text):
+    return {found[:2] for found in hidden(text)}
+
+
+def test_unreadable_bytes_hide_no_secret():
+    for noise in ("\xa0", "\ufeff", "\u200d", "\u3000", "\f"):
+        assert ("assign", "/base64") in kinds(base64.b64encode(f"a{noise}b {PLAIN} ok".encode()).decode())
+    assert ("assign", "/url") in kinds("q=%E9&password%3Dhunter2hunter2")
+    assert ("assign", "/base64/compressed") in kinds(base64.b64encode(gzip.compress(b"\xff\x00 " + PLAIN.encode())).decode())
+
+
 def test_large_data_is_reported_and_reading_ends(monkeypatch):
     monkeypatch.setattr(secrets, "MOST_UNPACKED", 1 << 21)
     bomb = base64.b64encode(zlib.compress(b"a " * (1 << 21))).decode()
