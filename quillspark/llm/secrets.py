@@ -29,8 +29,8 @@ KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"api_key", b"apikey")
 URL = re.compile(rb"%([0-9A-Fa-f]{2})")
 #: A surrogate pair or a single escape.
 UNICODE = re.compile(rb"\\u([Dd][89ABab][0-9A-Fa-f]{2})\\u([Dd][C-Fc-f][0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})")
-BASE64_RUN = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+")
-ESCAPED_RUN = re.compile(rb"[^\s\"'<>]++")
+BASE64_RUN = re.compile(rb"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{16,}+|[A-Za-z0-9+/_-]++(?=[\x20\t]*+\r?\n[\x20\t]*+[A-Za-z0-9+/_-]{16}))")
+NEXT_LINE = re.compile(rb"[\x20\t]*+\r?\n[\x20\t]*+([A-Za-z0-9+/_-]++)")
 #: How gzip and zlib data begin.
 PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]")
 
@@ -72,7 +72,7 @@ def _unicode_character(m: re.Match) -> bytes:
 
 
 def _unescaped(layer: Layer, escape: re.Pattern, value: Callable[[re.Match], bytes], path: str) -> Iterator[Layer]:
-    """A run with its escapes replaced."""
+    """The whole layer with its escapes replaced, so that a secret keeps the text around it."""
     pieces, kept, at = [], [], 0
     begins, ends = layer.begins.copy(), layer.ends.copy()
     for m in escape.finditer(layer.data):
@@ -99,8 +99,35 @@ def _from_base64(layer: Layer, lines: list[tuple[int, int]]) -> Layer:
 
 
 def _base64_layers(layer: Layer) -> Iterator[Layer]:
+    """Decode each run, and runs on consecutive lines as one.
+
+    Wrapped data has lines of one width and a shorter last one. Its first line may have another width, as
+    other text can stand before it; so each change of width starts a new attempt.
+    """
+    inside, read = set(), set()
     for m in BASE64_RUN.finditer(layer.data):
-        yield _from_base64(layer, [m.span()])
+        lines = [m.span()]
+        if m.start() not in inside:
+            width = 0
+            while following := NEXT_LINE.match(layer.data, lines[-1][1]):
+                size = len(following[1])
+                width = width or size
+                if size > width:
+                    break
+                if size == lines[-1][1] - lines[-1][0]:
+                    inside.add(following.start(1))
+                lines.append(following.span(1))
+                if size < width:
+                    break
+        if len(lines) > 1:
+            yield _from_base64(layer, lines)
+            at = 0
+            for a, b in lines:
+                if at % 4 == 0 and ((b - a) % 4 == 0 or b == lines[-1][1]):
+                    read.add(a)
+                at += b - a
+        if m.start() not in read and len(m[0]) >= 16:
+            yield _from_base64(layer, [m.span()])
 
 
 def _unpacked(data: memoryview) -> Iterator[tuple[bytes, int, bool]]:
@@ -149,12 +176,10 @@ def _inner_layers(layer: Layer) -> Iterator[Layer | tuple[int, int]]:
     if layer.path.endswith("/base64"):
         yield from _compressed_layers(layer)
     yield from _base64_layers(layer)
-    if b"%" in layer.data or b"\\u" in layer.data:
-        for m in ESCAPED_RUN.finditer(layer.data):
-            a, b = m.span()
-            run = Layer(layer.data[a:b], layer.begins[a:b], layer.ends[a:b], layer.path)
-            yield from _unescaped(run, URL, _url_byte, "/url")
-            yield from _unescaped(run, UNICODE, _unicode_character, "/unicode")
+    if b"%" in layer.data:
+        yield from _unescaped(layer, URL, _url_byte, "/url")
+    if b"\\u" in layer.data:
+        yield from _unescaped(layer, UNICODE, _unicode_character, "/unicode")
 
 
 def find_secrets(text: str) -> list[dict]:

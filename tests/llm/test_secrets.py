@@ -57,6 +57,18 @@ def test_unreadable_bytes_hide_no_secret():
     assert ("assign", "/base64/compressed") in kinds(base64.b64encode(gzip.compress(b"\xff\x00 " + PLAIN.encode())).decode())
 
 
+def test_secrets_keep_the_text_around_their_encoded_part():
+    for text, layer in (('"password": "\\u0068unter2222"', "/unicode"), ("password = %68unter2222", "/url")):
+        assert hidden(text) == [("assign", layer, text.strip('"') if layer == "/url" else text[1:-1])]
+    for packed, layer in ((lambda b: b, "/base64"), (gzip.compress, "/base64/compressed")):
+        for before in range(30, 60):
+            data = packed(" ".join(str(i * i) for i in range(before)).encode() + b" " + PLAIN.encode() + b" end" * 30)
+            for head in ("", "file\n", "see this\n", "data: "):
+                text = head + base64.encodebytes(data).decode()
+                spans = [f for f in find_secrets(text) if f["layers"] == layer]
+                assert spans and max(f["end"] - f["start"] for f in spans) >= len(PLAIN) * 4 // 3
+
+
 def test_large_data_is_reported_and_reading_ends(monkeypatch):
     monkeypatch.setattr(secrets, "MOST_UNPACKED", 1 << 21)
     bomb = base64.b64encode(zlib.compress(b"a " * (1 << 21))).decode()
