@@ -131,9 +131,12 @@ def _base64_layers(layer: Layer) -> Iterator[Layer]:
 
 
 def _unpacked(data: memoryview) -> Iterator[tuple[bytes, int, bool]]:
-    """What compressed data holds, in pieces of bounded size, with the bytes read so far and whether they end it."""
+    """What compressed data holds, in pieces of bounded size, with the bytes read so far and whether they end a member.
+
+    Members that follow one another directly are one text.
+    """
     rest = data
-    if PACKED.match(rest):
+    while PACKED.match(rest):
         reader = zlib.decompressobj(47)
         while not reader.eof:
             try:
@@ -173,7 +176,7 @@ def _compressed_layers(layer: Layer) -> Iterator[Layer | tuple[int, int]]:
 
 def _inner_layers(layer: Layer) -> Iterator[Layer | tuple[int, int]]:
     """The layers one step below; a bare span stands for data that cannot be read whole."""
-    if layer.path.endswith("/base64"):
+    if layer.path:
         yield from _compressed_layers(layer)
     yield from _base64_layers(layer)
     if b"%" in layer.data:

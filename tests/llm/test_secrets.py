@@ -69,6 +69,15 @@ def test_secrets_keep_the_text_around_their_encoded_part():
                 assert spans and max(f["end"] - f["start"] for f in spans) >= len(PLAIN) * 4 // 3
 
 
+def test_compressed_data_is_unpacked_at_every_depth():
+    inner = gzip.compress(PLAIN.encode())
+    assert ("assign", "/base64/compressed/compressed") in kinds(base64.b64encode(gzip.compress(inner)).decode())
+    assert ("assign", "/url/compressed") in kinds("see " + "".join(f"%{b:02x}" for b in inner) + " end")
+    members = gzip.compress(b"first ") + gzip.compress(PLAIN[:12].encode()) + gzip.compress(PLAIN[12:].encode())
+    text = base64.b64encode(members).decode()
+    assert ("assign", "/base64/compressed") in kinds(text)
+
+
 def test_large_data_is_reported_and_reading_ends(monkeypatch):
     monkeypatch.setattr(secrets, "MOST_UNPACKED", 1 << 21)
     bomb = base64.b64encode(zlib.compress(b"a " * (1 << 21))).decode()
