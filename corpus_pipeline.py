@@ -26,12 +26,20 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def near_duplicate_join(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id.
 
-    Two documents are near copies when they share four fifths of their 5-word sequences. Documents without an id
-    belong to no group and stay.
+    Two documents are near copies when they share four fifths of their 5-word sequences. Different texts under one id
+    are documents of their own; of rows with equal id and text, one stays. Documents without an id belong to no group and stay.
     """
-    groups = near_duplicates.group_documents(docs)
-    others = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    key, fate = corpus.free_name(docs, "row_key"), corpus.free_name(docs, "row_fate")
+    keyed = docs.withColumn(key, F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    groups = near_duplicates.group_documents(keyed.select(F.col(key).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias(key), "component_id").where(F.col(key).isNotNull())
+    rows = keyed.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
+    members = corpus.stored(groups.distinct().join(rows, key), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct("id", key))[key].alias(key)).select(key, F.lit(True).alias("first"))
+    fates = members.join(first, key, "left").select(key, F.when(F.col("first").isNull(), "goes").when(F.col("n") > 1, "repeats").alias(fate))
+    left = keyed.join(fates.where(F.col(fate).isNotNull()), key, "left")
+    once = left.where(F.col(fate).isNull()).select(*docs.columns)
+    return once.unionAll(left.where(F.col(fate) == "repeats").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -29,6 +29,14 @@ def test_odd_tables(spark, workdir):
     assert corpus_pipeline.run(spark, folder).count() == 0
 
 
+def test_repeated_ids_lose_copies_only(spark):
+    prose = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(3)]
+    rows = [(1, prose[0]), (2, prose[0]), (2, prose[1]), (3, prose[2]), (3, prose[2]), (None, prose[0]), (4, None), (4, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], SCHEMA)
+    left = [(r["doc_id"], r["text"]) for r in corpus_pipeline.near_duplicate_join(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(1, prose[0]), (2, prose[1]), (3, prose[2]), (None, prose[0]), (4, None)], key=str)
+
+
 def test_mixed_texts_hold_the_words_taken(spark):
     docs = documents(spark, [f" w{i} é\n" * (i % 40) for i in range(300)] + [None, ""], ["big" if i % 3 else "small" for i in range(302)])
     want = 1.5 * sum(i % 40 * 2 for i in range(300))
