@@ -51,7 +51,7 @@ def secret_scan(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take each source's share: documents repeat, stay, are cut where a share ends, or go."""
+    """Take each source's share: documents repeat, stay or go, always whole."""
     return mixing.take_mix(docs)
 
 

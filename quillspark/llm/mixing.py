@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import heapq
 import math
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -130,32 +129,17 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(sizes).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
-@F.arrow_udf(T.ArrayType(T.StringType()))
-def _copies(texts: pa.Array, sizes: pa.Array, taken: pa.Array) -> pa.Array:
-    """A text as often as it is taken, the last time perhaps only its first words."""
-    out = []
-    for text, size, take in zip(texts.to_pylist(), sizes.to_pylist(), taken.to_pylist()):
-        whole, part = divmod(take, size) if size else (0, 0)
-        copies = [text] * whole
-        if part:
-            words = re.compile(rf"(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){{{part}}}")
-            copies.append(words.match(text)[0])
-        out.append(copies)
-    return pa.array(out, pa.list_(pa.string()))
-
-
 def take_mix(docs: DataFrame, **options: float) -> DataFrame:
     """The mixed documents themselves, with the columns of ``docs``; ``options`` are those of ``mix_sources``.
 
-    A document taken twice gives two rows; one that a share cuts keeps its first words, and its ``n_chars`` follows. Documents
-    without words go. Needs ``doc_id``, ``source`` and ``text``; rows with equal ids are told apart by their text.
+    A document taken twice gives two rows. One in which a share ends is taken whole if at least half of it belongs to the share, or
+    else not, so no text is cut. Documents without words go. Needs ``doc_id``, ``source`` and ``text``; rows with equal ids are told apart by their text.
     """
-    key, size, taken, copy = (corpus.free_name(docs, n) for n in ("mix_key", "mix_size", "mix_taken", "mix_copy"))
+    key, copies, copy = (corpus.free_name(docs, n) for n in ("mix_key", "mix_copies", "mix_copy"))
     row_key = F.xxhash64("doc_id", "source", "text")
     sizes = corpus.stored(docs.select(row_key.alias("doc_id"), "source", count_words("text").alias("size")), "sizes")
-    plan = mix_sources(sizes, **options).groupBy("doc_id").agg(F.max("size").alias(size), F.max("taken").alias(taken)).where(
-        F.col(taken) > 0).withColumnRenamed("doc_id", key)
-    mixed = docs.join(plan, row_key == F.col(key)).withColumn(copy, F.explode(_copies("text", size, taken))).withColumn("text", F.col(copy))
-    if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    whole = F.round(F.max("taken") / F.max("size")).cast("int")
+    plan = mix_sources(sizes, **options).where("size > 0").groupBy("doc_id").agg(whole.alias(copies)).where(
+        F.col(copies) > 0).withColumnRenamed("doc_id", key)
+    mixed = docs.join(plan, row_key == F.col(key)).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
     return mixed.select(*docs.columns)

@@ -38,7 +38,9 @@ def test_repeated_ids_lose_copies_only(spark):
 
 
 def test_mixed_texts_hold_the_words_taken(spark):
-    docs = documents(spark, [f" w{i} é\n" * (i % 40) for i in range(300)] + [None, ""], ["big" if i % 3 else "small" for i in range(302)])
+    texts = [f" w{i} é\n" * (i % 40) for i in range(300)] + [None, ""]
+    docs = documents(spark, texts, ["big" if i % 3 else "small" for i in range(302)])
     want = 1.5 * sum(i % 40 * 2 for i in range(300))
     rows = take_mix(docs).select(count_words("text").alias("n"), "n_chars", "text").collect()
     assert abs(sum(r["n"] for r in rows) - want) < 0.01 * want and all(r["n_chars"] == len(r["text"]) for r in rows)
+    assert {r["text"] for r in rows} <= set(texts)
