@@ -33,7 +33,9 @@ class Backend:
     Subclasses provide ``token_ids`` and either ``hidden`` (padded batches) or a faster
     ``pooled`` of their own, plus ``head``.  ``separable`` is True when the tokens of
     ``a + ' [SEP] ' + b`` are exactly the tokens of ``a``, the separator, then those of
-    ``b``; jobs then tokenize each essay once instead of once per passage.
+    ``b``; jobs then tokenize each essay once instead of once per passage.  ``by_words`` is
+    True when no token spans white space and every word gives one at least; jobs then pass on
+    only as many words of a text as can be kept.
     """
 
     name = "backend"
@@ -41,6 +43,7 @@ class Backend:
     batch_size = 16
     folds = (0, 1, 2)
     separable = False
+    by_words = False
 
     def spec(self) -> tuple:
         return (type(self).__name__, self.name, self.max_length, self.batch_size)
@@ -57,27 +60,27 @@ class Backend:
     def pooled(self, values: np.ndarray, offsets: np.ndarray, fold: int) -> np.ndarray:
         """Pooled vectors of ragged rows ``values[offsets[i]:offsets[i+1]]``.
 
-        Rows are padded batch by batch to the longest row of the batch; padding is masked,
-        so the result equals padding every row to ``max_length``.
+        Rows are taken by length, so a batch holds rows about as long as its longest, to which
+        they are padded.  Padding is masked, so the result equals padding every row to ``max_length``.
         """
-        n = len(offsets) - 1
-        out = []
-        for start in range(0, n, self.batch_size):
-            stop = min(n, start + self.batch_size)
-            lengths = np.diff(offsets[start:stop + 1])
-            width = int(lengths.max()) if len(lengths) else 0
-            ids = np.full((stop - start, width), PAD_ID, dtype=np.int64)
-            mask = np.zeros((stop - start, width), dtype=np.int64)
-            for r, (a, b) in enumerate(zip(offsets[start:stop], offsets[start + 1:stop + 1])):
-                ids[r, : b - a] = values[a:b]
-                mask[r, : b - a] = 1
-            out.append(masked_mean_pool(self.hidden(ids, mask, fold), mask))
-        return np.concatenate(out) if out else np.zeros((0, 0))
+        lengths = np.diff(offsets)
+        by_length = np.argsort(lengths, kind="stable")
+        out = None
+        for start in range(0, len(lengths), self.batch_size):
+            rows = by_length[start : start + self.batch_size]
+            mask = (np.arange(lengths[rows].max()) < lengths[rows, None]).astype(np.int64)
+            ids = np.full(mask.shape, PAD_ID, dtype=np.int64)
+            ids[mask > 0] = np.concatenate([values[offsets[r] : offsets[r + 1]] for r in rows])
+            pooled = masked_mean_pool(self.hidden(ids, mask, fold), mask)
+            if out is None:
+                out = np.zeros((len(lengths), pooled.shape[1]))
+            out[rows] = pooled
+        return np.zeros((0, 0)) if out is None else out
 
     def probabilities(self, values: np.ndarray, offsets: np.ndarray, fold: int) -> np.ndarray:
         """Class probabilities in model order for ragged rows of full ids (specials included)."""
-        pooled = self.pooled(values, offsets, fold)
         weights, bias = self.head(fold)
+        pooled = self.pooled(values, offsets, fold).reshape(-1, weights.shape[1])
         return softmax(pooled @ weights.T + bias)
 
 

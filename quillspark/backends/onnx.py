@@ -6,7 +6,8 @@ A checkpoint folder holds, per fold ``k``:
                         batch x tokens), output ``last_hidden_state`` (batch x tokens x hidden)
     fold-<k>.head.npz   the fold's linear head: ``weight`` (3 x hidden), ``bias`` (3)
 
-and one ``tokenizer.json`` (a ``tokenizers`` file).  Special ids follow the encoder's
+and one ``tokenizer.json`` (a ``tokenizers`` file).  The files lie in a folder that all workers see, or
+travel with the session (``ship_checkpoint``).  Special ids follow the encoder's
 vocabulary: [CLS] 1, [SEP] 2, [PAD] 0.  Pooling (masked mean), head, softmax and fold
 averaging are the shared ones, so only the encoder differs from the stand-in model.
 
@@ -16,10 +17,16 @@ joined model input string.  Sessions are built once per worker process and cache
 
 from __future__ import annotations
 
+import hashlib
 import importlib.util
+import json
 import os
+import re
+import tempfile
 
 import numpy as np
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame
 
 from quillspark.backends.base import Backend
 
@@ -33,25 +40,63 @@ def available() -> bool:
     return all(importlib.util.find_spec(m) is not None for m in ("onnxruntime", "tokenizers"))
 
 
+def ship_checkpoint(files: DataFrame) -> dict[str, str]:
+    """Send a checkpoint's files, rows of (``path``, ``content``), to every executor; returns the shipped name of each path.
+
+    The driver takes one file at a time. Spark copies it once to each executor, also to those that join later.
+    """
+    spark, names = files.sparkSession, {}
+    folder = tempfile.mkdtemp(prefix="quillspark-model-")
+    for row in files.select("path", "content").toLocalIterator():
+        name = f"{hashlib.sha256(row['content']).hexdigest()[:16]}-{os.path.basename(row['path'])}"
+        if not os.path.exists(SparkFiles.get(name)):
+            with open(os.path.join(folder, name), "wb") as out:
+                out.write(row["content"])
+            spark.sparkContext.addFile(os.path.join(folder, name))
+        names[row["path"]] = name
+    return names
+
+
+def splits_words(tokenizer: dict) -> bool:
+    """Whether a ``tokenizers`` file cuts text at spaces, tabs and line ends before it looks for tokens, and never drops a word."""
+    steps = tokenizer.get("normalizer") or {"type": "Sequence", "normalizers": []}
+    steps, to_space = steps.get("normalizers", [steps]), set()
+    for step in steps:
+        if step["type"] == "Replace" and step["content"] == " ":
+            pattern = step["pattern"].get("Regex") or re.escape(step["pattern"]["String"])
+            to_space |= {x for x in "\t\n\r" if re.fullmatch(pattern, x)}
+        elif step["type"] not in ("NFC", "NFKC", "Lowercase", "Strip"):
+            return False
+    before = tokenizer.get("pre_tokenizer") or {}
+    return before.get("type") == "WhitespaceSplit" or (before.get("type") == "Metaspace" and before.get("split", False) and len(to_space) == 3)
+
+
 class OnnxBackend(Backend):
     """One ONNX encoder and one linear head per fold, with a ``tokenizers`` tokenizer."""
 
     separable = False
 
     def __init__(self, folder: str, name: str = "checkpoint", folds: tuple[int, ...] = (0, 1, 2),
-                 max_length: int = 512, batch_size: int = 16, threads: int = 1):
+                 max_length: int = 512, batch_size: int = 16, threads: int = 1, shipped: dict[str, str] | None = None):
         self.folder = folder
         self.name = name
         self.folds = tuple(folds)
         self.max_length = max_length
         self.batch_size = batch_size
         self.threads = threads
+        self.shipped = shipped
 
     def spec(self) -> tuple:
         return (type(self).__name__, self.folder, self.folds, self.max_length, self.batch_size)
 
     def _path(self, fname: str) -> str:
-        return os.path.join(self.folder, fname)
+        path = os.path.join(self.folder, fname)
+        return SparkFiles.get(self.shipped[path]) if self.shipped else path
+
+    @property
+    def by_words(self) -> bool:
+        with open(self._path("tokenizer.json"), encoding="utf-8") as file:
+            return splits_words(json.load(file))
 
     def _tokenizer(self):
         path = self._path("tokenizer.json")
@@ -98,7 +143,7 @@ class OnnxBackend(Backend):
         return _HEADS[path]
 
     def __getstate__(self):
-        return {k: getattr(self, k) for k in ("folder", "name", "folds", "max_length", "batch_size", "threads")}
+        return {k: getattr(self, k) for k in ("folder", "name", "folds", "max_length", "batch_size", "threads", "shipped")}
 
     def __setstate__(self, state):
         self.__init__(**state)

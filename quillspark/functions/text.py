@@ -9,6 +9,8 @@ from quillspark.schemas import SEP_TOKEN
 
 # Characters that separate tokens: space, tab, LF and CR (a vertical tab is a token character).
 TOKEN_PATTERN = "[^ \\t\\n\\r]+"
+# White space of any kind, as normalisation may turn it into spaces.
+ANY_SPACE = "[\\s\\p{Z}\\x0B\\x85\\x1C-\\x1F]"
 EDGE_SPACE_PATTERN = "\\A[ \\t\\n\\r]+|[ \\t\\n\\r]+\\z"
 # Essay ids that are safe as file names.
 SAFE_ID_PATTERN = "\\A[A-Za-z0-9_-]+\\z"
@@ -19,6 +21,15 @@ def normalize_newlines(text: Column) -> Column:
     return F.regexp_replace(text, "\\r\\n?", "\n")
 
 
+def first_words(text: Column, n: int) -> Column:
+    """The text up to the end of its ``n``-th word.
+
+    A word ends at a token separator and holds more than white space of any kind, so that a
+    tokenizer which cuts text at separators makes at least one token of it.
+    """
+    return F.regexp_extract(text, f"\\A(?:{ANY_SPACE}*+[^{ANY_SPACE[1:]}++{TOKEN_PATTERN[:-1]}*+){{0,{n}}}+{ANY_SPACE}*+", 0)
+
+
 def model_input(passage: Column, essay: Column) -> Column:
     """The single model input: passage, a space, the separator token, a space, the essay.
 

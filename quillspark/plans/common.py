@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quillspark.backends.base import Backend
+from quillspark.backends.onnx import OnnxBackend, ship_checkpoint
 from quillspark.backends.standin import StandinModel
 from quillspark.session import new_work_dir
+from quillspark.sources import tables
 
 
 def default_model(model: Backend | None) -> Backend:
@@ -46,20 +51,14 @@ def write_sorted(df: DataFrame, path: str, order: list[str]) -> DataFrame:
     return result
 
 
-def checkpoint_backend(spark: SparkSession, tables_dir: str, model_root: str, model_id: str):
-    """The ONNX backend of a model listed in ``score_models``, its files found below ``model_root``.
+def checkpoint_backend(spark: SparkSession, tables_dir: str, model_root: str | None, model_id: str) -> OnnxBackend:
+    """The ONNX backend of a model listed in ``score_models``.
 
-    ``score_models`` has one row per (model, fold); its checkpoint paths are relative to the
-    model root and all folds of a model share one folder.  The table is small and fixed, so
-    its rows for one model are read on the driver.
+    Its files lie below ``model_root``, a folder that all executors see; without one they come from
+    the table ``model_files`` and are shipped to the executors.  ``score_models`` has one row per (model, fold); its
+    checkpoint paths are relative to the model root and all folds of a model share one
+    folder.  The table is small and fixed, so its rows for one model are read on the driver.
     """
-    import posixpath
-
-    from quillspark.backends.onnx import OnnxBackend
-    from quillspark.sources import tables
-
-    from pyspark.sql import functions as F
-
     rows = (tables.score_models(spark, tables_dir).where(F.col("model_id") == model_id)
             .select("fold", "checkpoint", "max_length", "batch_size").distinct().collect())
     if not rows:
@@ -67,6 +66,12 @@ def checkpoint_backend(spark: SparkSession, tables_dir: str, model_root: str, mo
     folders = {posixpath.dirname(r["checkpoint"]) for r in rows}
     if len(folders) != 1:
         raise ValueError(f"folds of {model_id} are spread over {sorted(folders)}")
-    return OnnxBackend(f"{model_root.rstrip('/')}/{folders.pop()}", name=model_id,
-                       folds=tuple(sorted(r["fold"] for r in rows)),
-                       max_length=rows[0]["max_length"], batch_size=rows[0]["batch_size"])
+    folder, shipped = folders.pop(), None
+    if model_root is None:
+        shipped = ship_checkpoint(tables.model_files(spark, tables_dir).where(F.col("path").startswith(f"{folder}/")))
+        if not shipped:
+            raise ValueError(f"model_files has no files of {model_id}")
+    else:
+        folder = f"{model_root.rstrip('/')}/{folder}"
+    return OnnxBackend(folder, name=model_id, folds=tuple(sorted(r["fold"] for r in rows)),
+                       max_length=rows[0]["max_length"], batch_size=rows[0]["batch_size"], shipped=shipped)

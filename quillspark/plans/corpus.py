@@ -11,7 +11,7 @@ from quillspark.functions.text import is_safe_id
 from quillspark.operators import prepare
 from quillspark.operators.inference import encoded, pooled
 from quillspark.operators.scoring import (
-    essay_context, ensemble_columns, fold_zero_columns, long_fold_columns, score_passages,
+    essay_context, ensemble_columns, fold_zero_columns, joined_input, long_fold_columns, score_passages,
 )
 from quillspark.plans.common import default_model, output_dir, write_parquet, write_sorted
 from quillspark.plans.passages import ESSAYS_SQL, REBUILT_ESSAYS_SQL
@@ -74,7 +74,7 @@ def tokenize(spark: SparkSession, tables_dir: str, model: Backend | None = None)
     model = default_model(model)
     pairs = _pairs(spark, tables_dir, model)
     if not model.separable:
-        pairs = pairs.withColumn("model_input", text.model_input(F.col("discourse_text"), F.col("essay_text")))
+        pairs = joined_input(pairs, model)
     enc = pairs.select(*prepare.ROW_ID, encoded(pairs, model).alias("_enc"))
     return enc.select(*prepare.ROW_ID, "_enc.ids", "_enc.mask", "_enc.n_tokens")
 

@@ -32,6 +32,7 @@ SCORE_MODELS = _struct(
     ("model_id", S), ("fold", I), ("base_encoder", S), ("max_length", I), ("batch_size", I),
     ("checkpoint", S), ("created_at", TS),
 )
+MODEL_FILES = _struct(("path", S), ("content", T.BinaryType()))
 
 TABLES = {
     "passages": PASSAGES,
@@ -40,6 +41,7 @@ TABLES = {
     "submission_log": SUBMISSION_LOG,
     "fold_predictions": FOLD_PREDICTIONS,
     "score_models": SCORE_MODELS,
+    "model_files": MODEL_FILES,
 }
 
 # The seven valid discourse types, compared exactly (case and white space matter).

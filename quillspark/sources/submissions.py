@@ -9,6 +9,8 @@ its JSON in Arrow batches. Each request id is answered once, from its earliest l
 from __future__ import annotations
 
 import json
+import re
+from json.decoder import scanstring
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,6 +31,73 @@ def _no_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
+_SPACE = re.compile(r"[ \t\n\r]*")
+_SCALAR = re.compile(r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null")
+
+
+def _key(text: str, at: int) -> tuple[str, int]:
+    """The key of an object's next member, and where its value starts."""
+    if text[at : at + 1] != '"':
+        raise ValueError("expected a key")
+    key, at = scanstring(text, at + 1, True)
+    at = _SPACE.match(text, at).end()
+    if text[at : at + 1] != ":":
+        raise ValueError("expected a colon")
+    return key, _SPACE.match(text, at + 1).end()
+
+
+def read_nested(text: str) -> object:
+    """Read JSON nested to any depth, which ``json.loads`` does not. Numbers, true, false and null all become None."""
+    at, outside, key = _SPACE.match(text).end(), [], None
+    while True:
+        mark = text[at : at + 1]
+        if mark and mark in "{[":
+            value, closing = ({}, "}") if mark == "{" else ([], "]")
+            at = _SPACE.match(text, at + 1).end()
+            if text[at : at + 1] != closing:
+                outside.append((value, closing, key))
+                if mark == "{":
+                    key, at = _key(text, at)
+                continue
+            at += 1
+        elif mark == '"':
+            value, at = scanstring(text, at + 1, True)
+        else:
+            scalar = _SCALAR.match(text, at)
+            if scalar is None:
+                raise ValueError("expected a value")
+            value, at = None, scalar.end()
+        while True:  # a value has ended: put it into what it stands in, and close that if it ends too
+            at = _SPACE.match(text, at).end()
+            if not outside:
+                if at < len(text):
+                    raise ValueError("text after the value")
+                return value
+            holder, closing, outer_key = outside[-1]
+            if closing == "}":
+                holder[key] = value
+            else:
+                holder.append(value)
+            mark, at = text[at : at + 1], at + 1
+            if mark == ",":
+                at = _SPACE.match(text, at).end()
+                if closing == "}":
+                    key, at = _key(text, at)
+                break
+            if mark != closing:
+                raise ValueError("expected a comma or an end")
+            value, key = holder, outer_key
+            outside.pop()
+
+
+def _read_json(body: str) -> object:
+    try:
+        # Numbers are never used, and Python refuses to convert very long ones.
+        return json.loads(body, parse_constant=_no_constant, parse_int=len)
+    except RecursionError:
+        return read_nested(body)
+
+
 def _text(value: object) -> str | None:
     """A JSON string as valid Unicode (a lone surrogate becomes '?'); None for any other value."""
     return value.encode("utf-8", "replace").decode() if isinstance(value, str) else None
@@ -37,8 +106,8 @@ def _text(value: object) -> str | None:
 def judge_body(body: str | None) -> dict:
     """The reason to reject a request body, or else its essay id and entries."""
     try:
-        request = json.loads(body or "", parse_constant=_no_constant)
-    except (ValueError, RecursionError):
+        request = _read_json(body or "")
+    except ValueError:
         return {"reason": "invalid_json"}
     if not isinstance(request, dict):
         return {"reason": "invalid_json"}

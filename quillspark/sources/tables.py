@@ -38,3 +38,7 @@ def fold_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "score_models")
+
+
+def model_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "model_files")

@@ -2,7 +2,7 @@
 
 Upload rules: comma separator; records end at LF or CRLF; a field may be enclosed in double
 quotes, inside which quotes are doubled and line breaks are kept as written; the first
-record is the header; an empty field is null.  Blank lines between records are skipped.
+record is the header; an empty field is null.  Blank lines between records, nothing but spaces and tabs, are skipped.
 
 Each upload is one file of bounded size, so splitting its text into records is a small
 per-row helper run in Arrow batches; everything after that (field counts, header lookup,
@@ -24,6 +24,7 @@ from quillspark.session import ship_package
 
 _QUOTED = re.compile(r'"([^"]*+(?:""[^"]*+)*+)"')
 _UNQUOTED = re.compile(r'(?:[^,\r\n]|\r(?!\n))*')
+_BLANK_LINES = re.compile(r'(?:[ \t]*+\r?\n)*+(?:[ \t]++\Z)?')
 
 
 def split_records(content: str) -> tuple[list[list[str | None]], bool]:
@@ -36,12 +37,9 @@ def split_records(content: str) -> tuple[list[list[str | None]], bool]:
     n = len(content)
     i = 0
     while i < n:
-        if content.startswith("\r\n", i):
-            i += 2
-            continue
-        if content[i] == "\n":
-            i += 1
-            continue
+        i = _BLANK_LINES.match(content, i).end()
+        if i == n:
+            break
         fields: list[str | None] = []
         while True:
             if i < n and content[i] == '"':

@@ -4,11 +4,15 @@ import datetime as dt
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from quillspark.functions.text import is_safe_id, strip_edges
 from quillspark.plans import passages, submissions, uploads
+from quillspark.sources.submissions import read_nested
 from quillspark.streaming import jobs as streams
 from tests.helpers import T0, passage, write_tables
+from tests.reference_model import probs
 
 HEAD = "discourse_id,essay_id,discourse_text,discourse_type\n"
 
@@ -77,3 +81,43 @@ def test_final_line_ends_and_time_zones(spark, workdir):
         assert hour == int(night.replace(minute=0).timestamp()) * 1_000_000
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_lines_of_spaces_and_tabs_are_no_records(spark, workdir):
+    row = "d,E,a b,Claim\n"
+    contents = [" \t\n" + HEAD + row, HEAD + "\t \r\n" + row + "  \n" + row, HEAD + row + " \t", HEAD + row + "\t\n \n", " \t", HEAD + ' ,E,"  \n \n",Claim\n']
+    write_tables(spark, workdir, upload_files=[(str(i), "f.csv", T0, c) for i, c in enumerate(contents)])
+    rules = {r["upload_id"]: r["rule"] for r in uploads.validate_uploads(spark, workdir).collect()}
+    assert rules == {"0": None, "1": None, "2": None, "3": None, "4": "empty", "5": None}
+    rows = sorted((r["upload_id"], r["row_no"], r["discourse_id"], r["discourse_text"]) for r in uploads.read_upload_rows(spark, workdir).collect())
+    assert rows == [("0", 0, "d", "a b"), ("1", 0, "d", "a b"), ("1", 1, "d", "a b"), ("2", 0, "d", "a b"), ("3", 0, "d", "a b"), ("5", 0, " ", "  \n \n")]
+    scores = {(r["upload_id"], r["seq"]): (r["Ineffective"], r["Adequate"], r["Effective"]) for r in uploads.score_uploads(spark, workdir).collect()}
+    assert len(scores) == 6 and scores[("1", 1)] == pytest.approx(probs("a b [SEP] a b\na b\n")) and scores[("2", 0)] == pytest.approx(probs("a b [SEP] a b\n"))
+
+
+def test_extra_keys_of_any_kind_do_no_harm(spark, workdir):
+    deep = "[" * 50_000 + '{"a": [1, "x"]}' + "]" * 50_000
+    extra = lambda value: GOOD[:-1] + f', "x": {value}}}'
+    bodies = {"digits": extra("9" * 5000), "deep": extra(deep), "open": extra(deep[:-1]), "exponent": extra("-1.5e999"), "after": extra(deep) + "]",
+              "hidden": GOOD.replace('"Claim"', deep)}
+    write_tables(spark, workdir, submission_log=[(k, T0, v) for k, v in bodies.items()])
+    assert {r["request_id"] for r in submissions.submission_rejects(spark, workdir).collect()} == {"open", "after"}
+    got = {r["request_id"]: (r["discourse_text"], r["discourse_type"]) for r in submissions.score_submissions(spark, workdir).collect()}
+    assert got == {"digits": ("a b", "Claim"), "deep": ("a b", "Claim"), "exponent": ("a b", "Claim"), "hidden": ("a b", None)}
+
+
+@given(st.text('[]{}:,"\\ \n01-.eEtrue null', max_size=12) | st.recursive(st.none() | st.text(), lambda x: st.lists(x) | st.dictionaries(st.text(), x)).map(json.dumps))
+@settings(max_examples=500, deadline=None)
+def test_nested_reader_agrees_with_the_json_module(text):
+    def plain(value):
+        if isinstance(value, dict):
+            return {k: plain(v) for k, v in value.items()}
+        return [plain(v) for v in value] if isinstance(value, list) else value if isinstance(value, str) else None
+
+    try:
+        want = plain(json.loads(text))
+    except ValueError:
+        with pytest.raises(ValueError):
+            read_nested(text)
+    else:
+        assert read_nested(text) == want
