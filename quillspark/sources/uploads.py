@@ -27,47 +27,48 @@ _UNQUOTED = re.compile(r'(?:[^,\r\n]|\r(?!\n))*')
 _BLANK_LINES = re.compile(r'(?:[ \t]*+\r?\n)*+(?:[ \t]++\Z)?')
 
 
-def split_records(content: str) -> tuple[list[list[str | None]], bool]:
-    """Split CSV text into records of fields.
+def next_record(content: str, i: int, keep_empty: bool = False) -> tuple[list[str | None], int, bool]:
+    """The fields of the record that starts at ``i``, where it ends, and whether it ends inside an unclosed quote.
 
-    Returns the records and whether the last one ends inside an unclosed quote (its fields
-    are then what was read up to the end of the text).
+    The fields of an unclosed record are what was read up to the end of the text. An empty field is null; with
+    ``keep_empty`` only without quotes.
     """
-    records: list[list[str | None]] = []
+    fields: list[str | None] = []
     n = len(content)
-    i = 0
-    while i < n:
-        i = _BLANK_LINES.match(content, i).end()
-        if i == n:
-            break
-        fields: list[str | None] = []
-        while True:
-            if i < n and content[i] == '"':
-                m = _QUOTED.match(content, i)
-                if m is None:
-                    fields.append(content[i + 1:].replace('""', '"') or None)
-                    records.append(fields)
-                    return records, True
-                value = m.group(1).replace('""', '"')
-                i = m.end()
-                tail = _UNQUOTED.match(content, i)
-                value += tail.group()
-                i = tail.end()
-            else:
-                m = _UNQUOTED.match(content, i)
-                value = m.group()
-                i = m.end()
-            fields.append(value if value != "" else None)
-            if i < n and content[i] == ",":
-                i += 1
-                continue
-            if content.startswith("\r\n", i):
-                i += 2
-            elif i < n:
-                i += 1
-            break
+    while True:
+        quoted = i < n and content[i] == '"'
+        value = ""
+        if quoted:
+            m = _QUOTED.match(content, i)
+            if m is None:
+                fields.append(content[i + 1:].replace('""', '"') or None)
+                return fields, n, True
+            value = m.group(1).replace('""', '"')
+            i = m.end()
+        tail = _UNQUOTED.match(content, i)
+        value += tail.group()
+        i = tail.end()
+        fields.append(value if value != "" or (quoted and keep_empty) else None)
+        if i < n and content[i] == ",":
+            i += 1
+            continue
+        return fields, i + (2 if content.startswith("\r\n", i) else i < n), False
+
+
+def next_line(content: str, i: int) -> int:
+    """The start of the first line from ``i`` on that is not blank."""
+    return _BLANK_LINES.match(content, i).end()
+
+
+def split_records(content: str) -> tuple[list[list[str | None]], bool]:
+    """Split CSV text into records of fields; also tells whether the last one ends inside an unclosed quote."""
+    records: list[list[str | None]] = []
+    i, unclosed = next_line(content, 0), False
+    while i < len(content):
+        fields, i, unclosed = next_record(content, i)
         records.append(fields)
-    return records, False
+        i = next_line(content, i)
+    return records, unclosed
 
 
 PARSED = T.StructType([
