@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.functions.text import normalize_newlines
+from quillspark.session import ship_package
 
 ESSAY_SUFFIX = ".txt"
+TASK_BYTES = 64 << 20
 
 
 def essays_from_files(files: DataFrame) -> DataFrame:
@@ -31,15 +37,42 @@ def skipped_files(files: DataFrame) -> DataFrame:
     return files.select("file_name", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def read_essay_folder(spark: SparkSession, path: str) -> DataFrame:
+def _file_system(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds a folder, and the folder's path there; as for Spark, a bare path is on the default one."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    uri = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toUri()
+    if uri.getScheme() == "file":
+        return fs.LocalFileSystem(), uri.getPath()
+    return fs.FileSystem.from_uri(uri.toString())
+
+
+_FILES = pa.schema([("file_name", pa.string()), ("essay_text", pa.string()), ("modified_at", pa.timestamp("us", "UTC"))])
+
+
+def _read_files(files: fs.FileSystem, folder: str) -> Callable:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                with files.open_input_stream(f"{folder}/{row['file_name']}", compression=None) as file:
+                    text = file.readall().decode("utf-8", "replace")
+                yield pa.RecordBatch.from_pylist([{**row, "essay_text": text}], _FILES)
+
+    return read
+
+
+def read_essay_folder(spark: SparkSession, path: str, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Scan a folder of essay files into the ``(file_name, essay_text, modified_at)`` listing.
 
-    Binary whole-file reads keep every byte, so CRLF survives until ``essays_from_files``
-    normalises it.  The file name comes from the scan's metadata column.
+    Spark's own readers leave out empty files and those whose name starts with '_' or '.', and hand
+    over names in URL form.  Here the folder is listed as it is, and tasks read its files whole, about ``task_bytes``
+    bytes each.  CRLF survives until ``essays_from_files`` normalises it.  Folders inside are ignored.
     """
-    raw = (spark.read.format("binaryFile").load(path)
-           .select(F.col("path"), F.col("content"), F.col("modificationTime")))
-    file_name = F.url_decode(F.replace(F.regexp_extract("path", "([^/]*)$", 1), F.lit("+"), F.lit("%2B")))
-    return raw.select(file_name.alias("file_name"),
-                      F.decode(F.col("content"), "UTF-8").alias("essay_text"),
-                      F.col("modificationTime").alias("modified_at"))
+    ship_package(spark)
+    files, folder = _file_system(spark, path)
+    found = [f for f in files.get_file_info(fs.FileSelector(folder)) if f.type == fs.FileType.File]
+    listing = pa.table({"file_name": pa.array([f.base_name for f in found], pa.string()),
+                        "modified_at": pa.array([f.mtime for f in found], pa.timestamp("us", "UTC"))})
+    tasks = max(spark.sparkContext.defaultParallelism, sum(f.size for f in found) // task_bytes)
+    return spark.createDataFrame(listing).repartition(max(1, min(tasks, len(found)))).mapInArrow(
+        _read_files(files, folder), "file_name string, essay_text string, modified_at timestamp")

@@ -6,9 +6,10 @@ options double quotes instead, keep every space, and read multi-line fields back
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +41,47 @@ def write_results_csv(df: DataFrame, path: str, single_file: bool = False, parti
     writer.csv(path)
 
 
+def _csv_line(df: DataFrame, columns: Sequence[str]) -> Column:
+    """A row as CSV text: strings always quoted, so that line breaks and outer spaces are safe, null as nothing."""
+    types = dict(df.dtypes)
+
+    def field(name: str) -> Column:
+        text = F.col(name).cast("string")
+        if types[name] == "string":
+            text = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(text, F.lit(""))
+
+    return F.concat_ws(",", *map(field, columns))
+
+
+def write_ordered_csv(df: DataFrame, path: str, columns: Sequence[str], order: Sequence[str]) -> None:
+    """Write ``columns`` as one header CSV file, its rows ordered by ``order``; an existing file is replaced.
+
+    Tasks sort and write ranges of rows in parallel, and the parts are then joined byte for byte, so no task
+    holds all rows.  ``df`` is computed once: a sort samples its input, so it reads a stored copy.
+    """
+    spark = df.sparkSession
+    parts = f"{path}-parts-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{parts}/rows")
+    rows = spark.read.schema(df.schema).parquet(f"{parts}/rows")
+    rows.orderBy(*order).select(_csv_line(df, columns)).write.option("lineSep", "\n").text(f"{parts}/lines")
+
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(f"{parts}/lines")
+    files = folder.getFileSystem(conf)
+    found = [f.getPath() for f in files.listStatus(folder) if f.getPath().getName().startswith("part-")]
+    out = files.create(jvm.org.apache.hadoop.fs.Path(path), True)
+    try:
+        out.write((",".join(columns) + "\n").encode())
+        for part in sorted(found, key=lambda p: int(p.getName().split("-")[1])):
+            source = files.open(part)
+            jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, 1 << 20, False)
+            source.close()
+    finally:
+        out.close()
+    files.delete(jvm.org.apache.hadoop.fs.Path(parts), True)
+
+
 def read_results_csv(spark: SparkSession, path: str, string_cols: Sequence[str],
                      double_cols: Sequence[str]) -> DataFrame:
     """Read result CSV back: every field as a string first, then the scores as doubles.
