@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillspark import schemas
-from quillspark.functions.text import normalize_newlines
+from quillspark.functions.text import TOKEN_PATTERN, first_words, normalize_newlines
 
 ROW_ID = ["discourse_id", "essay_id", "seq"]
 
@@ -129,6 +129,20 @@ def rebuild_essays(passages: DataFrame, terminate: bool, key: tuple[str, ...] =
     return whole.select(*key, "n_passages", "has_gaps", essay.alias("essay_text"))
 
 
+def essay_heads(passages: DataFrame, words: int) -> DataFrame:
+    """The beginnings of all essays, rebuilt as by ``rebuild_essays`` with ``terminate``: the same first ``words`` words.
+
+    Every passage that isn't blank holds a word, so an essay's first ``words`` of those are enough. Tasks drop
+    the others before any shuffle, and no essay is gathered, however many passages it has. Blank passages, which add no words, come last.
+    """
+    rows = scorable(passages).select(*ROW_ID, "discourse_text").distinct()
+    blank = ~F.col("discourse_text").rlike(TOKEN_PATTERN)
+    place = F.row_number().over(Window.partitionBy("essay_id").orderBy(blank, "seq", "discourse_id", "discourse_text"))
+    first = rows.withColumn("_place", place).where(F.col("_place") <= words)
+    parts = first.groupBy("essay_id").agg(F.array_sort(F.collect_list(F.struct("_place", first_words(F.col("discourse_text"), words).alias("text")))).alias("_parts"))
+    return parts.select("essay_id", normalize_newlines(_ordered_text("_parts", "\n", True)).alias("essay_text"))
+
+
 def essay_manifest(passages: DataFrame) -> DataFrame:
     """Per non-null essay id: its row count (repeats included) and discourse ids in seq order.
 

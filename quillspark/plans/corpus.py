@@ -115,11 +115,17 @@ def predict_folds(spark: SparkSession, tables_dir: str, model: Backend | None =
 
 def score_corpus_terminated_essays(spark: SparkSession, tables_dir: str, out: str | None = None,
                                    model: Backend | None = None) -> DataFrame:
-    """Score passages against essays rebuilt from the passage table (each passage + newline)."""
+    """Score passages against essays rebuilt from the passage table (each passage + newline).
+
+    Only what the model can read of an essay is rebuilt, unless its tokens depend on the passage before them.
+    """
     model = default_model(model)
     out = output_dir(spark, "score_corpus_terminated_essays", out)
     passages = tables.passages(spark, tables_dir)
-    rebuilt = write_parquet(prepare.rebuild_essays(passages, terminate=True), f"{out}/essays")
+    if model.separable:
+        rebuilt = prepare.essay_heads(passages, model.max_length - 2)
+    else:
+        rebuilt = write_parquet(prepare.rebuild_essays(passages, terminate=True), f"{out}/essays")
     scored = fold_zero_columns(score_passages(passages, rebuilt, model, (0,)))
     return write_sorted(scored, f"{out}/results", RESULT_ORDER)
 

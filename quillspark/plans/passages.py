@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from quillspark.functions.text import is_safe_id
 from quillspark.operators import prepare, profile
+from quillspark.operators.annotate import place_passages
+from quillspark.operators.predictions import model_fold_latest
 from quillspark.plans.common import output_dir, write_parquet
+from quillspark.schemas import RESULT_CLASSES
 from quillspark.sources import tables
 from quillspark.sources.essays import essays_from_files, skipped_files
 
@@ -79,6 +82,14 @@ def passage_not_in_essay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.passage_not_in_essay(tables.passages(spark, tables_dir), _essays(spark, tables_dir))
 
 
+def annotate_essays(spark: SparkSession, tables_dir: str, model_id: str = "efx-v1", fold: int = 0) -> DataFrame:
+    """Every distinct scorable passage with its place in its essay and its latest stored scores, if any."""
+    placed = place_passages(tables.passages(spark, tables_dir), _essays(spark, tables_dir))
+    stored = model_fold_latest(tables.fold_predictions(spark, tables_dir), model_id, fold)
+    return placed.join(stored.select(*prepare.ROW_ID, *RESULT_CLASSES), prepare.ROW_ID, "left").select(
+        *prepare.ROW_ID, "discourse_text", "start_char", "end_char", *RESULT_CLASSES)
+
+
 def assemble_essays_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each essay rebuilt from its distinct passages with a newline between them."""
     rebuilt = prepare.rebuild_essays(tables.passages(spark, tables_dir), terminate=False)
