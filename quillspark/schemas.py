@@ -34,6 +34,12 @@ SCORE_MODELS = _struct(
 )
 MODEL_FILES = _struct(("path", S), ("content", T.BinaryType()))
 
+# Answers to typed-essay requests as a stream stores them.
+ANSWERS = _struct(
+    ("batch_id", T.LongType()), ("request_id", S), ("received_at", TS), ("reason", S), ("essay_id", S), ("seq", I), ("discourse_id", S),
+    ("discourse_text", S), ("discourse_type", S), ("Ineffective", D), ("Adequate", D), ("Effective", D),
+)
+
 TABLES = {
     "passages": PASSAGES,
     "essay_files": ESSAY_FILES,

@@ -12,11 +12,13 @@ from quillspark.backends.base import Backend
 from quillspark.operators import prepare
 from quillspark.operators import validate as V
 from quillspark.operators.scoring import essay_context, fold_zero_columns, score_pairs
-from quillspark.plans.common import default_model, output_dir, write_parquet
+from quillspark.plans.common import default_model, output_dir, remove_own_folder, write_parquet
 from quillspark.plans.submissions import score_requests
+from quillspark.session import new_work_dir
 from quillspark.sources import submissions as S
 from quillspark.sources import tables
 from quillspark.sources.essays import essays_from_files
+from quillspark.sources.parts import PartStore
 from quillspark.sources.uploads import parse_uploads
 
 
@@ -104,14 +106,21 @@ def stream_submissions(spark: SparkSession, tables_dir: str, out: str | None = N
 
     The earliest line of every request is kept in the stream's checkpointed state. A repeated line, even in a later
     batch or after a restart, changes nothing; one that is earlier than those before replaces the
-    answer. Batches hold answers with their line's time, and the newest answer of a request counts.
+    answer. Answers and rejects go to a store by batch, in which the newest answer of a request counts. It merges its
+    batches from time to time, so reading it costs no more after many small ones.
     """
     model = default_model(model)
     out = output_dir(spark, "stream_submissions", out)
+    store = answer_store(spark, out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = write_parquet(S.parse_bodies(batch.select("request_id", "first.*")), batch_path(f"{out}/parsed", batch_id))
-        write_parquet(score_requests(parsed, model), batch_path(f"{out}/results", batch_id))
+        parsed_path = new_work_dir(spark, "parsed-requests")
+        parsed = write_parquet(S.parse_bodies(batch.select("request_id", "first.*")), parsed_path)
+        rejects = parsed.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason")
+        answers = score_requests(parsed, model).unionByName(rejects, allowMissingColumns=True)
+        store.write(answers.withColumn("batch_id", F.lit(batch_id).cast("long")), f"batch_id={batch_id}")
+        remove_own_folder(spark, parsed_path)
+        store.merge(newest_answers)
 
     stream = table_stream(spark, _source(tables_dir, "submission_log", source), "submission_log", files_per_trigger)
     first = stream.groupBy("request_id").agg(F.min(F.struct("received_at", "body")).alias("first"))
@@ -120,21 +129,20 @@ def stream_submissions(spark: SparkSession, tables_dir: str, out: str | None = N
     if not available_now:
         return writer.start()
     writer.trigger(availableNow=True).start().awaitTermination()
-    write_parquet(stream_rejects(spark, out), f"{out}/rejects")
-    return newest_answers(spark, out, "results").select(*SUBMISSION_COLUMNS)
+    answers = newest_answers(store.rows())
+    write_parquet(answers.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason"), f"{out}/rejects")
+    return answers.where(F.col("reason").isNull()).select(*SUBMISSION_COLUMNS)
 
 
-def newest_answers(spark: SparkSession, out: str, sink: str) -> DataFrame:
-    """Rows of a sink that come from the last batch in which their request was answered."""
-    answered = read_batches(spark, f"{out}/parsed", ["request_id", "batch_id"])
-    newest = answered.groupBy("request_id").agg(F.max("batch_id").alias("batch_id"))
-    rows = spark.read.option("basePath", f"{out}/{sink}").parquet(f"{out}/{sink}/batch_id=*")
-    return rows.join(newest, ["request_id", "batch_id"], "left_semi")
+def answer_store(spark: SparkSession, out: str) -> PartStore:
+    """The answers that ``stream_submissions`` has given: a row for each entry, or one with the reason of a reject."""
+    return PartStore(spark, f"{out}/answers", schemas.ANSWERS)
 
 
-def stream_rejects(spark: SparkSession, out: str) -> DataFrame:
-    """Requests that cannot be scored, once each, with the reason."""
-    return newest_answers(spark, out, "parsed").where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason")
+def newest_answers(answers: DataFrame) -> DataFrame:
+    """The answers that come from the last batch in which their request was answered."""
+    newest = answers.groupBy("request_id").agg(F.max("batch_id").alias("batch_id"))
+    return answers.join(newest, ["request_id", "batch_id"], "left_semi")
 
 
 REPORT_COLUMNS = ["upload_id", "uploaded_at", "status", "rule", "detail"]
