@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import re
 import zlib
-from collections import deque
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,9 +25,10 @@ HEX = re.compile(rb"[0-9a-f]{24,}+")
 LEAST_VALUE, LEAST_ACCESS = 6, 20
 KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"api_key", b"apikey")
 
-URL = re.compile(rb"%([0-9A-Fa-f]{2})")
-#: A surrogate pair or a single escape.
-UNICODE = re.compile(rb"\\u([Dd][89ABab][0-9A-Fa-f]{2})\\u([Dd][C-Fc-f][0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})")
+#: An escape whose own mark may be escaped again, any number of times (%252541); all levels are read at once.
+URL = re.compile(rb"%(?:25)*([0-9A-Fa-f]{2})")
+#: A surrogate pair or a single escape; here too the backslash may be escaped again.
+UNICODE = re.compile(rb"\\(?:u005[Cc])*u([Dd][89ABab][0-9A-Fa-f]{2})\\(?:u005[Cc])*u([Dd][C-Fc-f][0-9A-Fa-f]{2})|\\(?:u005[Cc])*u([0-9A-Fa-f]{4})")
 BASE64_RUN = re.compile(rb"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{16,}+|[A-Za-z0-9+/_-]++(?=[\x20\t]*+\r?\n[\x20\t]*+[A-Za-z0-9+/_-]{16}))")
 NEXT_LINE = re.compile(rb"[\x20\t]*+\r?\n[\x20\t]*+([A-Za-z0-9+/_-]++)")
 #: How gzip and zlib data begin.
@@ -36,7 +36,7 @@ PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]")
 
 PIECE_BYTES = 1 << 20
 PIECE_OVERLAP = 1 << 14
-MOST_UNPACKED = 1 << 28
+BASE64_END = re.compile(rb"[A-Za-z0-9+/_-]*\Z")
 
 MASK = "[secret]"
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("layers", pa.string())]))
@@ -149,17 +149,23 @@ def _unpacked(data: memoryview) -> Iterator[tuple[bytes, int, bool]]:
                 return
 
 
+def _carried(text: bytes) -> bytes:
+    """The end of a piece, which the next piece repeats. A base64 run is cut at a multiple of four, so that it is decoded in step."""
+    cut = max(0, len(text) - PIECE_OVERLAP)
+    run = cut
+    while run and (match := BASE64_END.search(text, max(0, run - PIECE_BYTES // 256), run)).group():
+        run = match.start()
+    return text[cut - (cut - run) % 4 :]
+
+
 def _compressed_layers(layer: Layer) -> Iterator[Layer | tuple[int, int]]:
-    """Unpack compressed data wherever it begins; a bare span stands for data that is too large or goes on elsewhere."""
+    """Unpack compressed data wherever it begins; a bare span stands for data that goes on elsewhere."""
     at = 0
     while m := PACKED.search(layer.data, at):
         start, at = m.start(), m.start() + 1
         data, size, used, ended = memoryview(layer.data)[start:], 0, 0, True
         for piece, used, ended in _unpacked(data):
             size += len(piece)
-            if size > MOST_UNPACKED:
-                yield layer.begins[start], layer.ends[-1]
-                return
         if not size:
             continue
         at = start + used
@@ -171,7 +177,7 @@ def _compressed_layers(layer: Layer) -> Iterator[Layer | tuple[int, int]]:
             text = tail + piece
             yield Layer(text, np.broadcast_to(begin, len(text)), np.broadcast_to(end, len(text)), layer.path + "/compressed",
                         len(piece) == PIECE_BYTES)
-            tail = text[-PIECE_OVERLAP:]
+            tail = _carried(text)
 
 
 def _inner_layers(layer: Layer) -> Iterator[Layer | tuple[int, int]]:
@@ -189,29 +195,33 @@ def find_secrets(text: str) -> list[dict]:
     """All secrets of a text, by start and kind, with spans in characters of the text itself.
 
     A worklist holds the layers still to be read, the text first. Each is searched, then what it encodes
-    is decoded and joins the list, until nothing new turns up. A layer that was read before for the same place
-    is skipped, so data that decodes to itself ends. ``layers`` names the encodings around a secret.
+    is decoded and goes first, until nothing new turns up. Layers are decoded one at a time, when their turn comes, so large data needs little memory.
+    A layer that was read before for the same place
+    is skipped, so data that decodes to itself ends. ``layers`` names the encodings around a secret, the fewest if there are several ways to it.
     """
     found: dict[tuple[int, int, int], str] = {}
     data = text.encode()
     place = np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
-    work, seen = deque([Layer(data, place - 1, place)]), set()
+    work, seen = [iter([Layer(data, place - 1, place)])], set()
+
+    def add(start: int, kind: str, end: int, path: str) -> None:
+        span = (int(start), KINDS.index(kind), int(end))
+        if span not in found or path.count("/") < found[span].count("/"):
+            found[span] = path
+
     while work:
-        layer = work.popleft()
-        if not layer.data:
-            continue
-        key = (hash(layer.data), layer.begins[0], layer.ends[-1])
-        if key in seen:
-            continue
-        seen.add(key)
-        for kind, start, end in plain_spans(layer.data):
-            span = (int(layer.begins[start]), KINDS.index(kind), int(layer.ends[end - 1]))
-            found.setdefault(span, layer.path)
-        for inner in _inner_layers(layer):
-            if isinstance(inner, Layer):
-                work.append(inner)
-            else:
-                found.setdefault((int(inner[0]), KINDS.index("unread"), int(inner[1])), layer.path)
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif not isinstance(layer, Layer):
+            add(layer[0], "unread", layer[1], "/compressed")
+        elif layer.data:
+            key = (hash(layer.data), layer.begins[0], layer.ends[-1])
+            if key not in seen:
+                seen.add(key)
+                for kind, start, end in plain_spans(layer.data):
+                    add(layer.begins[start], kind, layer.ends[end - 1], layer.path)
+                work.append(_inner_layers(layer))
     return [{"kind": KINDS[kind], "start": start, "end": end, "layers": found[start, kind, end]}
             for start, kind, end in sorted(found)]
 

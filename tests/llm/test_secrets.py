@@ -1,5 +1,6 @@
 import base64
 import gzip
+import random
 import re
 import urllib.parse
 import zlib
@@ -78,15 +79,40 @@ def test_compressed_data_is_unpacked_at_every_depth():
     assert ("assign", "/base64/compressed") in kinds(text)
 
 
-def test_large_data_is_reported_and_reading_ends(monkeypatch):
-    monkeypatch.setattr(secrets, "MOST_UNPACKED", 1 << 21)
-    bomb = base64.b64encode(zlib.compress(b"a " * (1 << 21))).decode()
-    assert [f["kind"] for f in find_secrets(bomb)] == ["unread"]
-    far = base64.b64encode(zlib.compress(b"a " * 700_000 + PLAIN.encode())).decode()
+def test_data_of_any_size_is_read_to_its_end():
+    far = base64.b64encode(zlib.compress(b"a " * (6 << 20) + PLAIN.encode())).decode()
     assert [f["kind"] for f in find_secrets(far)] == ["assign"]
     assert find_secrets("%25" * 50 + "%zz" * 20) == [] and find_secrets("plain words only " * 50) == []
 
 
+def test_encoded_runs_across_pieces_of_unpacked_data_are_read_in_step():
+    rng = random.Random(4)
+    # An encoded run longer than two pieces, in one line or wrapped, with made-up secrets all along, also at the borders.
+    data = b" ".join(b"%d password=hunter%06d ," % (rng.randrange(10**9), i) for i in range(60_000))
+    for wrap in (base64.b64encode, base64.encodebytes):
+        for before in (1, 2):
+            packed = zlib.compress(b"x" * before + b" " + wrap(data))
+            texts = {m for layer in layers_of(base64.b64encode(packed).decode()) for m in re.findall(rb"hunter\d{6} ", layer)}
+            assert {b"hunter%06d " % i for i in range(60_000)} <= texts
+
+
+def layers_of(text):
+    """The data of all layers that the scan reads."""
+    read, plain_spans = [], secrets.plain_spans
+    secrets.plain_spans = lambda data: read.append(data) or iter(())
+    try:
+        find_secrets(text)
+    finally:
+        secrets.plain_spans = plain_spans
+    return read
+
+
+def test_escapes_of_escapes_take_time_in_proportion():
+    for nested in ("%" + "25" * 200_000 + "68", "\\" + "u005c" * 100_000 + "u0068"):
+        text = f"password = {nested}unter2222"
+        assert [(f["kind"], f["start"], f["end"]) for f in find_secrets(text) if f["layers"]] == [("assign", 0, len(text))]
+
+
 def test_scan_and_mask_whole_tables(spark, workdir):
     texts = [None, "", f"a {PLAIN} b", "w " * 50_000 + PLAIN, "clean text", PLAIN]
     docs = documents(spark, texts).withColumn("secret_spans", F.lit("mine"))
