@@ -6,8 +6,11 @@ Answers come back in the same packed order, without the keys.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 DEALT = "bucket int, block int, keys binary, more binary"
 
@@ -41,3 +44,26 @@ def restore(rows: list[tuple[int, bytes]], keys: np.ndarray, more: np.ndarray, b
     out = np.zeros(len(keys), kind)
     out[_order(keys, more, buckets)] = np.frombuffer(b"".join(a for _, a in sorted(rows)), kind)
     return out
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for batch in batches:
+        batch = batch.sort_by("block")
+        blocks = batch["block"].to_numpy()
+        cuts = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1])[: len(blocks)]).tolist()
+        for a, b in zip(cuts, [*cuts[1:], len(blocks)]):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as out:
+                out.write_batch(batch.take(pa.array(range(a, b))))
+            yield pa.RecordBatch.from_arrays([pa.array(blocks[a : a + 1], pa.int32()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "packed"])
+
+
+def pack_rows(rows: DataFrame) -> DataFrame:
+    """Pack the rows of each ``block`` that stand in one Arrow batch into one compressed row, which halves what a shuffle moves."""
+    return rows.mapInArrow(_pack, "block int, packed binary")
+
+
+def unpack_rows(table: pa.Table) -> pa.Table:
+    """The rows that ``pack_rows`` packed."""
+    return pa.concat_tables([pa.ipc.open_stream(x.as_buffer()).read_all() for x in table["packed"]])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.llm import corpus
-from quillspark.llm.exchange import DEALT, deal, restore
+from quillspark.llm.exchange import DEALT, deal, pack_rows, restore, unpack_rows
 from quillspark.llm.mixing import count_words
 from quillspark.llm.wordbytes import SPACES, TextBytes, byte_set, mix, slices
 
@@ -54,7 +54,7 @@ def _numbers(data: bytes) -> np.ndarray:
 def _send(order: int, buckets: int) -> Callable:
     """Each order has buckets of its own. Keys of a bucket leave the same remainder and are in order, so differences of quotients travel."""
     def send(table: pa.Table) -> pa.Table:
-        runs = [_grams(run, order) for _, run in slices(table["text"], SLICE_BYTES)]
+        runs = [_grams(run, order) for _, run in slices(unpack_rows(table)["text"], SLICE_BYTES)]
         rows = []
         for n in range(order):
             for r in deal(table["block"][0].as_py(), *_keys(runs, n), buckets).to_pylist():
@@ -83,7 +83,7 @@ def _total(table: pa.Table) -> pa.Table:
 
 def _score(order: int, buckets: int, words: int) -> Callable:
     def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
-        texts = texts.combine_chunks()
+        texts = unpack_rows(texts).combine_chunks()
         runs = [_grams(run, order) for _, run in slices(texts["text"], SLICE_BYTES)]
         answers = [(b.as_py(), t) for b, t in zip(totals["bucket"], totals["totals"])]
         known = []
@@ -136,7 +136,7 @@ def score_texts(docs: DataFrame, order: int = ORDER, block_bytes: int = BLOCK_BY
     words = docs.select(F.sum(count_words("text"))).first()[0] or 0
     blocks, block = corpus.text_blocks(docs, block_bytes)
     buckets = max(1, math.ceil(blocks * block_bytes / BUCKET_BYTES))
-    texts = docs.select("doc_id", "text", block.alias("block"))
+    texts = pack_rows(docs.select("doc_id", "text", block.alias("block")))
     sent = texts.groupBy("block").applyInArrow(_send(order, buckets), DEALT)
     totals = sent.groupBy("bucket").applyInArrow(_total, "block int, bucket int, totals binary")
     return texts.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
