@@ -1,6 +1,7 @@
+import random
 import re
 
-from quillspark.llm.licenses import PHRASES, label_documents
+from quillspark.llm.licenses import ERROR_SHARE, NOTICES, PHRASES, label_documents, search
 from tests.llm.helpers import documents, stored
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -26,3 +27,39 @@ def test_phrases_match_a_plain_search_and_edited_notices_are_found(spark, workdi
         assert set(r["base_labels"].split(",")) <= {"", *r["labels"].split(",")} and 0 <= r["score"] <= 1
     assert [got[i]["labels"] for i in (8, 9, 10, 11, 12)] == ["mit", "mit", "", "cc-by-nc", ""]
     assert label_documents(spark, stored(documents(spark, []), workdir)).count() == 0
+
+
+def fewest_edits(text, notice):
+    """Edits between the notice and the closest stretch of the text."""
+    row = [0] * (len(text) + 1)
+    for i, c in enumerate(notice, 1):
+        last, row = row, [i]
+        for j, d in enumerate(text, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (c != d)))
+    return min(row)
+
+
+def test_a_notice_is_found_exactly_when_few_enough_edits_lead_to_it():
+    rng = random.Random(5)
+    for _ in range(150):
+        notice = rng.choice(list(NOTICES))
+        letters = list(notice)
+        for _ in range(rng.randint(0, int(len(notice) * ERROR_SHARE) + 2)):
+            at = rng.randrange(len(letters))
+            letters[at : at + 1] = rng.choice(["", "xé", "o", " "])
+        text = f" some words {' '.join(''.join(letters).split())} and more "
+        found = [p for p in search(text, {notice: "own"}) if not p["exact"]]
+        assert bool(found) == (fewest_edits(text, notice) <= int(len(notice) * ERROR_SHARE)), text
+
+
+def test_texts_that_repeat_one_notice_give_every_place():
+    text = " " + "all rights reserved " * 30_000 + "mit license " * 30_000
+    places = search(text)
+    assert [p["word"] for p in places if p["exact"]] == list(range(90_000, 150_000, 2))
+    assert [p["word"] for p in places if p["label"] == "all-rights-reserved"] == list(range(0, 90_000, 3))
+
+
+def test_notices_of_the_caller_are_normalised(spark, workdir):
+    docs = documents(spark, ["Use of this corpus requres a written agreement.", "none", None])
+    got = label_documents(spark, stored(docs, workdir), {"Use of this corpus requires a WRITTEN agreement!": "house", " . ": "blank"})
+    assert [r["labels"] for r in got.orderBy("doc_id").collect()] == ["house", "", ""]
