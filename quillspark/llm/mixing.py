@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from quillspark.llm.wordbytes import SPACES, byte_set, slices
 
 BLOCK_WORDS = 64
 SHARD_WORDS = 1 << 20
+GROUP_SHARDS = 4096
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_COPIES = 2
@@ -68,21 +71,36 @@ def apportion(claims: list[float], seats: int, most: list[int]) -> list[int]:
     return sure
 
 
+def _within(blocks: list[int], seats: int, most_copies: int) -> list[int]:
+    """Split the seats of a source, or of a group of its shards, by the blocks that each part holds."""
+    return apportion([float(b) for b in blocks], seats, [most_copies * b for b in blocks])
+
+
+def _split_seats(most_copies: int) -> Callable:
+    def split(shards: pd.DataFrame) -> pd.DataFrame:
+        shards = shards.sort_values("shard")
+        return shards.assign(quota=_within(shards["blocks"].tolist(), int(shards["seats"].iloc[0]), most_copies))[
+            ["source", "shard", "shard_words", "blocks", "quota"]]
+
+    return split
+
+
 def mix_sources(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
                 most_copies: int = MOST_COPIES, block_words: int = BLOCK_WORDS,
-                shard_words: int = SHARD_WORDS, seed: int = SEED) -> DataFrame:
+                shard_words: int = SHARD_WORDS, group_shards: int = GROUP_SHARDS, seed: int = SEED) -> DataFrame:
     """Say how many words of each document a mix takes.
 
     ``sizes`` has ``doc_id``, ``source`` and ``size``, the document's words. Sources in code-point
     order, null last, weigh ``weights`` in turn and share ``share`` times all words; a target ends at
     ``most_copies`` times the source's own size. Large sources are cut into shards of about
     ``shard_words`` words and documents, so many empty ones fill no single task. Within a shard, documents stand in an order set by ``seed`` and their words
-    are cut into blocks of equal length. Each source gets whole blocks by highest quotients, split over its
-    shards the same way. A shard with more quota than blocks repeats all of them; the first blocks of
+    are cut into blocks of equal length. Each source gets whole blocks by highest quotients, split the same way over groups of
+    ``group_shards`` shards, and then within each group. A shard with more quota than blocks repeats all of them; the first blocks of
     the seeded order make up the rest. So nearly all documents are taken whole, and one per shard in part.
 
     Returns ``sizes`` with ``source_size``, ``target`` (the source's) and ``taken``. Empty documents take 0
-    words. The driver handles one number per shard of a source, never rows of documents.
+    words. A null id is an id like any other; repeated rows are rows of their own, and an empty table gives none.
+    The driver handles a number for each source and group of shards, about one per four billion words; tasks split the seats of a group.
     """
     per_source = sizes.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("docs")).collect()
     per_source.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode("utf-32-be")))
@@ -92,25 +110,28 @@ def mix_sources(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: f
     plan = [(r["source"], w, t, max(1, (w + r["docs"]) // shard_words)) for r, w, t in zip(per_source, words, targets)]
     facts = sizes.sparkSession.createDataFrame(
         plan, "source string, source_size long, target double, shards long")
-    draw = F.xxhash64(F.col("doc_id"), F.lit(seed))
+    draw = F.xxhash64("doc_id", "size", F.lit(seed))
     dealt = (sizes.alias("d").join(facts.alias("f"), F.col("d.source").eqNullSafe(F.col("f.source")))
              .select("d.doc_id", "d.source", "d.size", "source_size", "target", draw.alias("draw"),
-                     F.pmod(F.xxhash64(F.lit(seed), "d.doc_id"), "shards").alias("shard")))
-
-    per_shard = dealt.groupBy("source", "shard").agg(F.sum("size").alias("words")).collect()
-    by_source: dict[str | None, list[tuple[int, int]]] = {}
-    for r in sorted(per_shard, key=lambda r: r["shard"]):
-        by_source.setdefault(r["source"], []).append((r["shard"], r["words"]))
-    blocks = [[max(1, round(w / block_words)) if w else 0 for _, w in by_source.get(s, [])] for s, *_ in plan]
-    seats = apportion(targets, round(sum(t / (w / sum(b)) for (_, w, t, _), b in zip(plan, blocks) if w)),
-                      [most_copies * sum(b) for b in blocks])
-    quotas = [(s, shard, w, b, q) for (s, *_), n, own in zip(plan, seats, blocks)
-              for (shard, w), b, q in zip(by_source.get(s, []), own,
-                                          apportion([float(b) for b in own], n, [most_copies * b for b in own]))]
-    quota = sizes.sparkSession.createDataFrame(
-        quotas, "source string, shard long, shard_words long, blocks long, quota long")
-
-    before = F.coalesce(F.sum("size").over(W.partitionBy("source", "shard").orderBy("draw", "doc_id")
+                     F.pmod(F.xxhash64(F.lit(seed), "d.doc_id", "d.size"), "shards").alias("shard")))
+
+    blocks = F.when(F.col("shard_words") > 0, F.greatest(F.lit(1), F.round(F.col("shard_words") / block_words))).otherwise(0)
+    shards = corpus.stored(dealt.groupBy("source", "shard").agg(F.sum("size").alias("shard_words")).select(
+        "source", "shard", "shard_words", blocks.cast("long").alias("blocks"), F.floor(F.col("shard") / group_shards).alias("group")), "shards")
+    groups: dict[str | None, list[tuple[int, int]]] = {}
+    for r in shards.groupBy("source", "group").agg(F.sum("blocks").alias("blocks")).orderBy("group").collect():
+        groups.setdefault(r["source"], []).append((r["group"], r["blocks"]))
+    owned = [sum(b for _, b in groups.get(source, [])) for source, *_ in plan]
+    seats = apportion(targets, round(sum(t * b / w for (_, w, t, _), b in zip(plan, owned) if w)), [most_copies * b for b in owned])
+    shares = [(source, group, share) for (source, *_), n in zip(plan, seats)
+              for (group, _), share in zip(groups.get(source, []), _within([b for _, b in groups.get(source, [])], n, most_copies))]
+    shares = sizes.sparkSession.createDataFrame(shares, "source string, group long, seats long")
+    quota = corpus.stored(
+        shards.alias("s").join(shares.alias("g"), F.col("s.source").eqNullSafe(F.col("g.source")) & (F.col("s.group") == F.col("g.group")))
+        .select("s.source", "s.group", "shard", "shard_words", "blocks", "seats").groupBy("source", "group").applyInPandas(
+            _split_seats(most_copies), "source string, shard long, shard_words long, blocks long, quota long"), "quotas")
+
+    before = F.coalesce(F.sum("size").over(W.partitionBy("source", "shard").orderBy("draw", "doc_id", "size")
                                            .rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
     placed = dealt.withColumn("before", before).alias("d").join(
         quota.alias("q"), F.col("d.source").eqNullSafe(F.col("q.source")) & (F.col("d.shard") == F.col("q.shard")))

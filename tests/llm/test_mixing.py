@@ -28,9 +28,10 @@ def test_excess_is_shared_again_by_weight():
     assert level_targets([], [], 0, 2) == [] and level_targets([0, 4], [5, 2], 6, 2) == [0, 6]
 
 
-def test_each_source_comes_near_its_target(spark):
+@pytest.mark.parametrize("group_shards", [1, 4, 4096])
+def test_each_source_comes_near_its_target(spark, group_shards):
     rows = [(i, ["b", "a", None, "ä"][i % 4 if i % 3 else 0], 40 + i * 7 % 900) for i in range(900)] + [(900, "a", 0)]
-    df = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"), shard_words=20_000)
+    df = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"), shard_words=20_000, group_shards=group_shards)
     got = df.collect()
     assert len(got) == 901 and all(0 <= r["taken"] <= 2 * r["size"] for r in got)
     taken, target = defaultdict(int), {}
@@ -42,6 +43,14 @@ def test_each_source_comes_near_its_target(spark):
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
+def test_null_and_repeated_ids_give_the_same_mix_in_any_order(spark):
+    rows = [(None if i % 3 else i % 7, "a" if i % 2 else None, i % 50) for i in range(600)]
+    mixes = [mix_sources(spark.createDataFrame(some, "doc_id long, source string, size long").repartition(n), shard_words=2000)
+             for some, n in ((rows, 1), (rows[::-1], 5))]
+    first, second = (sorted(map(tuple, m.collect()), key=str) for m in mixes)
+    assert first == second and len(first) == 600
+
+
 def test_documents_query_takes_nulls_and_empty_tables(spark, workdir):
     texts = ["one two\tthree", None, "", " \n"]
     got = mix_documents(spark, stored(documents(spark, texts, ["x", None, "x", None]), workdir)).orderBy("doc_id").collect()
