@@ -46,8 +46,8 @@ class Parse:
         low = np.maximum.reduce([before + 1, run.offsets[text], triggers - lead])
         high = np.minimum(triggers, ends[text] - length)
         some = low <= high
-        self.low, self.high, triggers = low[some], high[some], triggers[some]
-        self.core = run.spans_hash(triggers, triggers + length - lead)
+        self.low, self.high, self.triggers, self.core_bytes = low[some], high[some], triggers[some], length - lead
+        self.core = run.spans_hash(self.triggers, self.triggers + self.core_bytes)
         self.frame = run.spans_hash(self.low, self.high + length)
         free = np.zeros(len(run.data) + 1, np.int32)
         whole = np.diff(run.offsets) >= length
@@ -158,21 +158,26 @@ def _remove(length: int, buckets: int) -> Callable:
         again = (_answers(answers, False, keys, twice, buckets)[index] & REPEATED) > 0
         whole = np.split((flags[pair] & REPEATED) > 0, np.cumsum([len(p.low) for p in parses])[:-1])
         single = np.split(again, np.cumsum([len(s) for s in starts])[:-1])
-        kept, removed, spans = [], [], []
-        for p, w, at, one in zip(parses, whole, starts, single):
+        shared = np.split(flags[pair] > 0, np.cumsum([len(p.low) for p in parses])[:-1])
+        kept, removed, spans, repeated = [], [], [], []
+        for p, w, at, one, met in zip(parses, whole, starts, single, shared):
             edge = np.zeros(len(p.run.data) + 1, np.int32)
             np.add.at(edge, p.low[w], 1)
             np.add.at(edge, p.high[w] + length, -1)
             np.add.at(edge, at[one], 1)
             np.add.at(edge, at[one] + length, -1)
             covered = np.cumsum(edge[:-1]) > 0
+            np.add.at(edge, p.triggers[met], 1)
+            np.add.at(edge, p.triggers[met] + p.core_bytes, -1)
+            repeated.append(np.diff(np.append(0, np.cumsum(np.cumsum(edge[:-1]) > 0))[p.run.offsets]))
             total = np.append(0, np.cumsum(covered))
             removed.append(np.diff(total[p.run.offsets]))
             spans.append(np.diff(TextBytes(covered.view(np.uint8), p.run.offsets).words(np.arange(256) > 0)[2]))
             left, cuts = p.run.data[~covered].tobytes(), p.run.offsets - total[p.run.offsets]
             kept += [left[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
         return pa.table({"doc_id": texts["doc_id"], "kept": pa.array(kept, pa.binary()),
-                         "n_removed": pa.array(np.concatenate(removed).astype(np.int64)), "n_spans": pa.array(np.concatenate(spans).astype(np.int64))})
+                         "n_removed": pa.array(np.concatenate(removed).astype(np.int64)), "n_spans": pa.array(np.concatenate(spans).astype(np.int64)),
+                         "n_repeated": pa.array(np.concatenate(repeated).astype(np.int64))})
 
     return remove
 
@@ -181,8 +186,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, block_bytes: int = BLO
     """Remove each byte that lies in a string of ``length`` bytes which starts anywhere else as well.
 
     Needs ``doc_id`` and ``text``; a null text counts as empty. Returns one row per row of ``docs``: ``doc_id``, ``kept``
-    (the remaining bytes), ``n_removed`` and ``n_spans``, the number of maximal removed runs. Strings never cross
-    texts, and all are judged on the input. Repeated rows are copies of each other, so long ones vanish.
+    (the remaining bytes), ``n_removed``, ``n_spans``, the number of maximal removed runs, and ``n_repeated``. Strings never cross
+    texts, and all are judged on the input. Repeated rows are copies of each other, so long ones vanish. An empty table gives no rows.
+
+    ``n_repeated`` shows shorter repeats, which stay: it counts the removed bytes and those of what the windows of a phrase share, a quarter of
+    ``length``, where that occurs elsewhere too. Each such byte lies in a repeated string that long; not all of these are counted.
 
     Texts are dealt into blocks. Each block parses its texts into phrases and sends two hashes for each phrase, what its
     windows share and what they cover together, sorted into buckets. A bucket sees every occurrence in the corpus. If all that
@@ -198,11 +206,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, block_bytes: int = BLO
     windows = texts.groupBy("block").cogroup(first.groupBy("block")).applyInArrow(_send_windows(length, buckets), DEALT)
     second = windows.groupBy("bucket").applyInArrow(_judge(False), _ANSWERS)
     return texts.groupBy("block").cogroup(first.unionByName(second).groupBy("block")).applyInArrow(
-        _remove(length, buckets), "doc_id long, kept binary, n_removed long, n_spans long")
+        _remove(length, buckets), "doc_id long, kept binary, n_removed long, n_spans long, n_repeated long")
 
 
 def clean_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove all repeated strings of 400 bytes from all documents."""
+    """Remove all repeated strings of 400 bytes from all documents, and count bytes in repeats from 100 bytes on."""
     cleaned = remove_repeats(corpus.documents(spark, folder))
     return cleaned.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"),
-                          "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+                          "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "n_repeated")

@@ -31,5 +31,17 @@ def test_every_repeated_string_goes_and_nothing_else(spark, length, block):
     assert [got[i] for i in range(len(texts))] == list(brute(texts, length))
 
 
+def test_shorter_repeats_are_counted_but_stay(spark):
+    rng = random.Random(2)
+    prose = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = prose(390)
+    texts = [prose(500) + passage + prose(500) for _ in range(6)] + [prose(1500) for _ in range(6)] + [prose(900) * 2]
+    got = {r["doc_id"]: r for r in remove_repeats(documents(spark, texts)).collect()}
+    for i, (_, most, _) in enumerate(brute(texts, 100)):
+        assert got[i]["n_removed"] <= got[i]["n_repeated"] <= most
+    assert all(got[i]["n_removed"] == 0 and got[i]["n_repeated"] >= 100 for i in range(6))
+    assert all(got[i]["n_repeated"] == 0 for i in range(6, 12)) and got[12]["n_removed"] == 1800
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
