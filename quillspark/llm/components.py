@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillspark.llm import corpus
+from quillspark.plans.common import remove_own_folder
 
 
 def spanning_links(links: np.ndarray) -> np.ndarray:
@@ -27,7 +28,7 @@ def spanning_links(links: np.ndarray) -> np.ndarray:
     return np.stack([nodes[moved], nodes[label[moved]]])
 
 
-def _stars(links: DataFrame, both_ways: bool) -> DataFrame:
+def _stars(links: DataFrame, both_ways: bool, written: list[str]) -> DataFrame:
     """Hang the neighbours of every node on the smallest of them (links run from larger to smaller ids).
 
     With ``both_ways``, only larger neighbours move, and all neighbours count; otherwise the node and its smaller ones do.
@@ -37,7 +38,7 @@ def _stars(links: DataFrame, both_ways: bool) -> DataFrame:
     sides = links.select(F.col("a").alias("node"), F.col("b").alias("other"))
     if both_ways:
         sides = sides.unionByName(links.select(F.col("b").alias("node"), F.col("a").alias("other")))
-    least = corpus.stored(sides.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least")), "least")
+    least = corpus.stored(sides.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least")), "least", written)
     moved = sides.where("other > node") if both_ways else sides
     hung = moved.join(least, "node").select(F.col("other").alias("a"), F.col("least").alias("b"))
     if not both_ways:
@@ -50,13 +51,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``a`` and ``b`` (long) in any direction. Rounds of star contraction (large and small stars in
     turn) shorten all paths until each component is one star; the number of rounds grows with the logarithm of the
-    size of a component. Every round is written to the shared folder.
+    size of a component. Every round is written to the shared folder, and the tables of the round before are removed.
     """
-    links = corpus.stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    written: list[str] = []
+    links = corpus.stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links", written)
     state = F.struct(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")))
     before, now = None, links.select(state).first()[0]
     while before != now:
-        links = corpus.stored(_stars(_stars(links, True), False), "links")
+        links = corpus.stored(_stars(_stars(links, True, written), False, written), "links", written)
+        while len(written) > 1:
+            remove_own_folder(links.sparkSession, written.pop(0))
         before, now = now, links.select(state).first()[0]
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -22,14 +22,17 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "documents")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, written: list[str] | None = None) -> DataFrame:
     """Write a table to a new folder in the shared work folder and read it back.
 
     Later steps then reread files that every executor sees, so a lost executor costs no
-    recomputation and no step runs twice.
+    recomputation and no step runs twice. The folder is added to ``written``, so that a loop can
+    remove what it no longer reads.
     """
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
+    if written is not None:
+        written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

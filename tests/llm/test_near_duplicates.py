@@ -1,9 +1,12 @@
+import os
 import random
 import re
 
 import pytest
 
+from quillspark.llm.components import connected_components
 from quillspark.llm.near_duplicates import group_documents
+from quillspark.session import shared_dir
 from tests.llm.helpers import documents
 
 
@@ -46,3 +49,11 @@ def test_rows_without_id_and_empty_tables(spark):
     docs = documents(spark, ["a b c d e f"] * 3).selectExpr("if(doc_id = 1, null, doc_id) doc_id", "text", "'x' component_id")
     assert sorted((str(r["doc_id"]), str(r["component_id"])) for r in group_documents(docs).collect()) == [("0", "0"), ("2", "0"), ("None", "None")]
     assert group_documents(documents(spark, [])).count() == 0
+
+
+def test_a_long_chain_becomes_one_component_and_leaves_one_table(spark):
+    folder = shared_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    found = connected_components(spark.range(200).selectExpr("id a", "id + 1 b"))
+    assert {(r["node"], r["component"]) for r in found.collect()} == {(i, 0) for i in range(201)}
+    assert len(set(os.listdir(folder)) - before) == 1
