@@ -254,7 +254,10 @@ def _joined(spans: Column) -> Column:
 
 
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """List the secrets of every document; ``base_sha256`` covers those that stand in plain text."""
+    """List the secrets of every document; ``base_sha256`` covers those that stand in plain text.
+
+    One row per row of the table, repeated rows included; an empty table gives none. A null text counts as empty.
+    """
     found = corpus.documents(spark, folder).select("doc_id", secret_spans("text").alias("found"))
     plain = F.filter("found", lambda s: s["layers"] == "")
     count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
