@@ -8,7 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.llm import corpus
@@ -20,6 +20,8 @@ PERCENT = 80
 BUCKET_BYTES = 32 << 20
 GROUP_BYTES = 32 << 20
 LEAST_SKETCH_BITS = 1024
+# Groups of sketches are so much smaller than those of texts, as every two of their sets are compared.
+SKETCH_SHARE = 16
 SENT_ROWS = 2048
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -104,19 +106,41 @@ def _set_key(grams: np.ndarray) -> np.ndarray:
     return mix(np.array([grams.sum(), np.bitwise_xor.reduce(mix(grams))], np.uint64))
 
 
+def parity_sketch(grams: np.ndarray) -> bytes:
+    """A bit string in which each n-gram flips one bit; sketches differ in no more bits than their sets in n-grams."""
+    bits = max(LEAST_SKETCH_BITS, 1 << len(grams).bit_length())
+    return np.packbits((np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(bool)).tobytes()
+
+
+def _aligned(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as columns of one matrix; longer ones are folded to the length of the shortest."""
+    words = min(map(len, sketches)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, words), axis=0) for s in sketches], axis=1)
+
+
+def _apart(columns: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """In how many bits each column differs from one."""
+    total = np.zeros(columns.shape[1], np.int32)
+    for word, other in zip(columns, one):
+        total += np.bitwise_count(word ^ other)
+    return total
+
+
 def _describe(words: int) -> Callable:
-    """Number of n-grams, the key of their set and its node."""
+    """Number of n-grams, the key of their set, its node and its sketch."""
 
     def describe(texts: pa.Array) -> pa.Array:
-        sizes, keys, nodes = [], [], []
+        sizes, keys, nodes, sketches = [], [], [], []
         for _, run in slices(texts):
             for grams in shingle_sets(run, words):
                 sizes.append(len(grams))
                 key = _set_key(grams) if len(grams) else None
                 keys.append(None if key is None else key.tobytes())
                 nodes.append(None if key is None else int(key.view(np.int64)[0]))
+                sketches.append(None if key is None else parity_sketch(grams))
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(nodes, pa.int64())], ["n_shingles", "set_key", "node"])
+            [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(nodes, pa.int64()), pa.array(sketches, pa.binary())],
+            ["n_shingles", "set_key", "node", "sketch"])
 
     return describe
 
@@ -169,56 +193,77 @@ def _meet(table: pa.Table) -> pa.Table:
     return pa.table({"a": links[0], "b": links[1]})
 
 
-def linked_groups(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """The smallest id that each set reaches over links between these sets; exact.
+def linked_groups(ids: np.ndarray, sizes: np.ndarray, sketches: list[bytes], percent: int, sets: list[np.ndarray] | None = None) -> np.ndarray:
+    """The smallest id that each set reaches over links between these sets.
 
     Sets that no search has reached yet are compared with each newly reached one: first by size and by the
-    Hamming distance of short parity sketches, which never exceeds the number of differing n-grams, then
-    n-gram by n-gram. Reached sets are not compared again.
+    Hamming distance of their sketches, then n-gram by n-gram, which is exact. Without ``sets``, all pairs count as
+    linked that sizes and sketches don't rule out. Reached sets are not compared again.
     """
-    bands, order = Bands(percent), np.argsort(ids, kind="stable")
-    sizes = np.array([len(s) for s in sets], np.int64)
-    bits = max(LEAST_SKETCH_BITS, 1 << int(sizes.max()).bit_length())
-    sketches = np.stack([np.packbits((np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(bool))
-                         for s in sets]).view(np.uint64)
-    label, waiting = np.array(ids), order
+    waiting, columns = np.argsort(ids, kind="stable"), _aligned(sketches)
+    # Most pairs already differ too much when their sketches are folded to about one bit for each n-gram.
+    short = columns
+    while len(short) % 2 == 0 and 32 * len(short) * 4 > 3 * sizes.max():
+        short = short[: len(short) // 2] ^ short[len(short) // 2 :]
+    label, left, room = np.array(ids), short[:, waiting], (sizes * (100 - percent))[waiting]
     while len(waiting):
-        root, waiting = waiting[0], waiting[1:]
+        root, waiting, left, room = waiting[0], waiting[1:], left[:, 1:], room[1:]
         reached = [root]
         while reached and len(waiting):
             x = reached.pop()
-            joint = sizes[waiting] + sizes[x]
-            apart = np.bitwise_count(sketches[waiting] ^ sketches[x]).sum(axis=1)
-            near = np.flatnonzero(apart <= bands.most_apart(joint))
-            if not len(near):
-                continue
-            both = np.concatenate([sets[i] for i in waiting[near]])
-            place = np.minimum(np.searchsorted(sets[x], both), sizes[x] - 1)
-            shared = np.add.reduceat((sets[x][place] == both).astype(np.int64), np.append(0, np.cumsum(sizes[waiting[near]])[:-1]))
-            near = near[100 * shared >= percent * (joint[near] - shared)]
-            label[waiting[near]] = ids[root]
-            reached.extend(waiting[near])
-            waiting = np.delete(waiting, near)
+            most = room + sizes[x] * (100 - percent)
+            near = np.flatnonzero(_apart(left, short[:, x]) * (100 + percent) <= most)
+            near = near[_apart(columns[:, waiting[near]], columns[:, x]) * (100 + percent) <= most[near]]
+            if len(near) and sets is not None:
+                both = np.concatenate([sets[i] for i in waiting[near]])
+                place = np.minimum(np.searchsorted(sets[x], both), sizes[x] - 1)
+                shared = np.add.reduceat((sets[x][place] == both).astype(np.int64), np.append(0, np.cumsum(sizes[waiting[near]])[:-1]))
+                near = near[100 * shared >= percent * (sizes[waiting[near]] + sizes[x] - shared)]
+            if len(near):
+                label[waiting[near]] = ids[root]
+                reached.extend(waiting[near])
+                waiting, left, room = np.delete(waiting, near), np.delete(left, near, axis=1), np.delete(room, near)
     return label
 
 
 GROUP = ("component", "band", "i", "j")
 
 
-def _verify(words: int, percent: int) -> Callable:
-    """Find the true links within candidate groups; returns one link to its group's first for each document."""
+def _link_groups(percent: int, words: int | None = None) -> Callable:
+    """Search each group for links; returns one link to its group's first for each document.
+
+    With ``words``, rows have texts and are compared exactly; otherwise they have ``n_shingles`` and ``sketch``.
+    """
 
-    def verify(table: pa.Table) -> pa.Table:
+    def link(table: pa.Table) -> pa.Table:
         table = table.sort_by([(c, "ascending") for c in GROUP]).combine_chunks()
-        ids = table["doc_id"].to_numpy()
-        sets = [grams for _, run in slices(table["text"]) for grams in shingle_sets(run, words)]
+        ids, sets = table["doc_id"].to_numpy(), None
+        if words is None:
+            sizes, sketches = table["n_shingles"].to_numpy(), table["sketch"].to_pylist()
+        else:
+            sets = [grams for _, run in slices(table["text"]) for grams in shingle_sets(run, words)]
+            sizes, sketches = np.array([len(s) for s in sets], np.int64), [parity_sketch(s) for s in sets]
         group = np.stack([table[c].to_numpy() for c in GROUP])
         cuts = np.flatnonzero(np.append(True, (group[:, 1:] != group[:, :-1]).any(axis=0)))
-        labels = [linked_groups(ids[a:b], sets[a:b], percent) for a, b in zip(cuts, [*cuts[1:], len(ids)])]
-        labels = np.concatenate(labels)
+        labels = np.concatenate([linked_groups(ids[a:b], sizes[a:b], sketches[a:b], percent, sets and sets[a:b]) for a, b in zip(cuts, [*cuts[1:], len(ids)])])
         return pa.table({"a": ids[ids != labels], "b": labels[ids != labels]})
 
-    return verify
+    return link
+
+
+def _placed(members: DataFrame, percent: int, size: Column, most: int) -> DataFrame:
+    """Place the sets of each component in groups, such that every two that may be linked meet in one.
+
+    A group holds a size band and the one below it. Where the sizes of those add up to more than ``most``, they are cut into chunks, and each pair of chunks is a group.
+    """
+    band = F.floor(F.ln("n_shingles") / math.log(100 / percent) + 1e-9).cast("int")
+    members = members.withColumn("band", F.explode(F.array(band, band + 1)))
+    chunks = corpus.stored(members.groupBy("component", "band").agg(F.ceil(F.sum(size) / most).cast("int").alias("chunks")), "chunks")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")
+    every = F.sequence(F.lit(0), F.col("chunks") - 1)
+    pairs = F.when(F.col("chunks") == 1, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(
+        F.transform(F.filter(every, lambda k: k != own), lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j"))))
+    return members.join(chunks, ["component", "band"]).withColumn("p", F.explode(pairs)).select(*members.columns, "p.*")
 
 
 def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, group_bytes: int = GROUP_BYTES) -> DataFrame:
@@ -229,42 +274,39 @@ def group_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     an id get no component. No link is lost:
 
     1. Documents with equal sets are one from here on, so large groups of copies cost no more than one document.
-    2. Documents that share a signature of their parity sketch are candidates, and candidates connect to groups.
-    3. Each group is compared exactly, one size band at a time. Bands of more than ``group_bytes`` are cut into chunks,
+    2. Documents that share a signature of their parity sketch are candidates, and candidates connect to groups. In a large corpus,
+       common passages connect a good part of all documents.
+    3. Within these groups, whole sketches are compared, which are far smaller than texts. Pairs that they don't rule out connect to smaller groups.
+    4. Each of those is compared exactly, one size band at a time. Bands of more than ``group_bytes`` are cut into chunks,
        and each pair of chunks is compared on its own.
 
     What is known of each group of copies or candidates is written before it is joined, so the join can split a large group.
     """
     docs = docs.select("doc_id", "text")
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    facts_of = F.arrow_udf(_describe(words), "struct<n_shingles:bigint,set_key:binary,node:bigint>")
+    facts_of = F.arrow_udf(_describe(words), "struct<n_shingles:bigint,set_key:binary,node:bigint,sketch:binary>")
     facts = corpus.stored(docs.select("doc_id", facts_of("text").alias("f")).select("doc_id", "f.*"), "shingle_facts")
     known = docs.where("doc_id is not null")
 
     buckets = max(1, math.ceil(2 * size / BUCKET_BYTES))
     sent = known.mapInArrow(_send_signatures(words, percent, buckets), "bucket int, keys binary, docs binary, a binary, b binary")
     candidates = connected_components(sent.groupBy("bucket").applyInArrow(_meet, "a long, b long"))
-    sets = corpus.stored(facts.where("set_key is not null and doc_id is not null").groupBy("set_key", "node", "n_shingles").agg(
+    sets = corpus.stored(facts.where("set_key is not null and doc_id is not null").groupBy("set_key", "node", "n_shingles", "sketch").agg(
         F.min("doc_id").alias("first")), "sets")
 
-    members = sets.join(candidates, "node").select(F.col("first").alias("doc_id"), "n_shingles", "component").distinct()
-    band = F.floor(F.ln("n_shingles") / math.log(100 / percent) + 1e-9).cast("int")
-    members = members.withColumn("band", F.explode(F.array(band, band + 1)))
-    chunks = corpus.stored(members.groupBy("component", "band").agg(F.ceil(F.sum("n_shingles") * 8 / group_bytes).cast("int").alias("chunks")), "chunks")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")
-    every = F.sequence(F.lit(0), F.col("chunks") - 1)
-    pairs = F.when(F.col("chunks") == 1, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(
-        F.transform(F.filter(every, lambda k: k != own), lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j"))))
-    placed = members.join(chunks, ["component", "band"]).select("doc_id", "component", "band", F.explode(pairs).alias("p")).select(
-        "doc_id", "component", "band", "p.*")
-    tasks = max(1, math.ceil(4 * size / group_bytes))
-    texts = known.join(placed, "doc_id").withColumn("task", F.pmod(F.xxhash64("component", "band", "i", "j"), F.lit(tasks)))
-    true_links = texts.groupBy("task").applyInArrow(_verify(words, percent), "a long, b long")
-    groups = connected_components(true_links)
-
-    merged = sets.drop("node", "n_shingles").join(groups, F.col("first") == F.col("node"), "left").select(
+    task = F.pmod(F.xxhash64(*GROUP), F.lit(max(1, math.ceil(4 * size / group_bytes)))).alias("task")
+    members = sets.join(candidates, "node").select(F.col("first").alias("doc_id"), "n_shingles", "sketch", "component")
+    sketched = _placed(members, percent, F.octet_length("sketch"), max(1, group_bytes // SKETCH_SHARE))
+    near = connected_components(sketched.select("*", task).groupBy("task").applyInArrow(_link_groups(percent), "a long, b long"))
+
+    members = sets.drop("node").join(near, F.col("first") == F.col("node"))
+    placed = _placed(members.select(F.col("first").alias("doc_id"), "n_shingles", "component").distinct(), percent, F.col("n_shingles") * 8, group_bytes)
+    texts = known.join(placed.drop("n_shingles"), "doc_id").select("*", task)
+    groups = connected_components(texts.groupBy("task").applyInArrow(_link_groups(percent, words), "a long, b long"))
+
+    merged = sets.select("set_key", "first").join(groups, F.col("first") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "first").alias("group"))
-    return facts.join(merged, "set_key", "left").select(
+    return facts.drop("node", "sketch").join(merged, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id")).alias("component_id"))
 
 

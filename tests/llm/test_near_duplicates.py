@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from quillspark.llm import near_duplicates
 from quillspark.llm.components import connected_components
 from quillspark.llm.near_duplicates import group_documents
 from quillspark.session import shared_dir
@@ -57,3 +58,15 @@ def test_a_long_chain_becomes_one_component_and_leaves_one_table(spark):
     found = connected_components(spark.range(200).selectExpr("id a", "id + 1 b"))
     assert {(r["node"], r["component"]) for r in found.collect()} == {(i, 0) for i in range(201)}
     assert len(set(os.listdir(folder)) - before) == 1
+
+
+def test_documents_that_share_a_passage_are_not_compared_as_texts(spark, monkeypatch):
+    rng = random.Random(1)
+    common = " ".join(f"c{i}" for i in range(150))
+    texts = [f"{common} " + " ".join(f"w{rng.random()}" for _ in range(150)) for _ in range(300)]
+    placed, place = [], near_duplicates._placed
+    monkeypatch.setattr(near_duplicates, "_placed", lambda *args: placed.append(place(*args)) or placed[-1])
+    got = group_documents(documents(spark, [*texts, texts[7] + " end"])).where("component_id <> doc_id").collect()
+    assert [(r["doc_id"], r["component_id"]) for r in got] == [(300, 7)]
+    sketches, whole = ({r["doc_id"] for r in p.collect()} for p in placed)
+    assert len(sketches) > 100 and whole == {7, 300}
