@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from quillspark.backends.base import Backend, frame_ids, frame_text_ids
-from quillspark.session import ship_package
+from quillspark.session import by_slices, ship_package
 
 IDS = T.ArrayType(T.IntegerType())
 PROBS = T.ArrayType(T.DoubleType())
@@ -76,7 +76,7 @@ def encode_udf(model: Backend, separable_input: bool):
     """Arrow UDF giving struct<ids, mask, n_tokens>, padded to ``max_length``."""
     width = model.max_length
 
-    def encode(passages: pa.Array, essay_ids: pa.Array | None) -> pa.Array:
+    def encode(passages: pa.Array, essay_ids: pa.Array | None = None) -> pa.Array:
         rows = _full_ids(model, passages, essay_ids)
         ids = [r + [0] * (width - len(r)) for r in rows]
         mask = [[1] * len(r) + [0] * (width - len(r)) for r in rows]
@@ -88,12 +88,12 @@ def encode_udf(model: Backend, separable_input: bool):
     if separable_input:
         @arrow_udf(ENCODED)
         def encode_pair(passages: pa.Array, essay_ids: pa.Array) -> pa.Array:
-            return encode(passages, essay_ids)
+            return by_slices(encode, passages, essay_ids)
         return encode_pair
 
     @arrow_udf(ENCODED)
     def encode_text(texts: pa.Array) -> pa.Array:
-        return encode(texts, None)
+        return by_slices(encode, texts)
     return encode_text
 
 

@@ -6,7 +6,9 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for.  AQE re-plans joins at run time, splits skewed join
@@ -68,6 +70,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+SLICE_ROWS = 256
+
+
+def by_slices(work: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """Apply ``work`` to a few rows at a time, so that Python objects never exist for a whole Arrow batch."""
+    return pa.concat_arrays([work(*(c.slice(at, SLICE_ROWS) for c in columns)) for at in range(0, max(1, len(columns[0])), SLICE_ROWS)])
+
+
 _SHIPPED: set[str] = set()
 
 
