@@ -100,13 +100,16 @@ def encode_udf(model: Backend, separable_input: bool):
 def embed_udf(model: Backend, fold: int):
     """Arrow UDF: (ids, mask) -> pooled encoder output for one fold, ignoring padding."""
 
-    @arrow_udf(PROBS)
-    def embed(ids: pa.Array, mask: pa.Array) -> pa.Array:
+    def pool(ids: pa.Array, mask: pa.Array) -> pa.Array:
         id_rows, mask_rows = _list_rows(ids), _list_rows(mask)
         kept = [i[m.astype(bool)] for i, m in zip(id_rows, mask_rows)]
         values, offsets = _ragged([k.tolist() for k in kept])
         return pa.array(model.pooled(values, offsets, fold).tolist(), type=pa.list_(pa.float64()))
 
+    @arrow_udf(PROBS)
+    def embed(ids: pa.Array, mask: pa.Array) -> pa.Array:
+        return by_slices(pool, ids, mask)
+
     return embed
 
 

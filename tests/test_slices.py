@@ -31,3 +31,11 @@ def test_inputs_are_encoded_in_slices():
     texts = [t or "" for t in TEXTS]
     got = inference.encode_udf(Watched(), False).func(pa.array(texts)).to_pylist()
     assert [r["ids"][1 : 1 + r["n_tokens"]] for r in got] == StandinModel().token_ids(texts, None)
+
+
+def test_vectors_are_pooled_in_slices():
+    ids = pa.array([[1, 3 + i, 2, 0] for i in range(ROWS)], pa.list_(pa.int32()))
+    mask = pa.array([[1, 1, 1, 0]] * ROWS, pa.list_(pa.int32()))
+    got = inference.embed_udf(Watched(), 0).func(ids, mask).to_pylist()
+    flat = np.array([x for i in range(ROWS) for x in (1, 3 + i, 2)])
+    assert got == StandinModel().pooled(flat, np.arange(ROWS + 1) * 3, 0).tolist()
