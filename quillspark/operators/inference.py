@@ -120,7 +120,7 @@ def score_udf(model: Backend, folds: Sequence[int], separable_input: bool):
     """
     folds = tuple(folds)
 
-    def score(passages: pa.Array, essay_ids: pa.Array | None) -> pa.Array:
+    def score(passages: pa.Array, essay_ids: pa.Array | None = None) -> pa.Array:
         values, offsets = _ragged(_full_ids(model, passages, essay_ids))
         per_fold = np.stack([model.probabilities(values, offsets, f) for f in folds], axis=1)
         return pa.array(per_fold.tolist(), type=pa.list_(pa.list_(pa.float64())))
@@ -128,12 +128,12 @@ def score_udf(model: Backend, folds: Sequence[int], separable_input: bool):
     if separable_input:
         @arrow_udf(FOLD_PROBS)
         def score_pair(passages: pa.Array, essay_ids: pa.Array) -> pa.Array:
-            return score(passages, essay_ids)
+            return by_slices(score, passages, essay_ids)
         return score_pair
 
     @arrow_udf(FOLD_PROBS)
     def score_text(texts: pa.Array) -> pa.Array:
-        return score(texts, None)
+        return by_slices(score, texts)
     return score_text
 
 

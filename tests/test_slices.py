@@ -39,3 +39,13 @@ def test_vectors_are_pooled_in_slices():
     got = inference.embed_udf(Watched(), 0).func(ids, mask).to_pylist()
     flat = np.array([x for i in range(ROWS) for x in (1, 3 + i, 2)])
     assert got == StandinModel().pooled(flat, np.arange(ROWS + 1) * 3, 0).tolist()
+
+
+@pytest.mark.parametrize("folds", [(0,), (0, 1, 2)])
+def test_inputs_are_scored_in_slices(folds):
+    texts = [t or "" for t in TEXTS]
+    got = inference.score_udf(Watched(), folds, False).func(pa.array(texts)).to_pylist()
+    assert np.shape(got) == (ROWS, len(folds), 3)
+    for i in (0, SLICE_ROWS, ROWS - 1):
+        alone = inference.score_udf(StandinModel(), folds, False).func(pa.array(texts[i : i + 1])).to_pylist()
+        assert np.allclose(got[i], alone[0], rtol=1e-12, atol=0)
