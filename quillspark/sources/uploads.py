@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from quillspark.schemas import REQUIRED_COLUMNS
-from quillspark.session import ship_package
+from quillspark.session import by_slices, ship_package
 
 _QUOTED = re.compile(r'"([^"]*+(?:""[^"]*+)*+)"')
 _UNQUOTED = re.compile(r'(?:[^,\r\n]|\r(?!\n))*')
@@ -84,12 +84,7 @@ _PARSED_ARROW = pa.struct([
 ])
 
 
-@arrow_udf(PARSED)
-def parse_csv(contents: pa.Array) -> pa.Array:
-    """Arrow UDF: CSV text -> struct<header, records> (header null when there is no record).
-
-    A quote left open in the header swallows the whole file, which then counts as one unclosed record without fields.
-    """
+def _parsed(contents: pa.Array) -> pa.Array:
     out = []
     for text in contents.to_pylist():
         records, unclosed = split_records(text or "")
@@ -105,6 +100,15 @@ def parse_csv(contents: pa.Array) -> pa.Array:
     return pa.array(out, type=_PARSED_ARROW)
 
 
+@arrow_udf(PARSED)
+def parse_csv(contents: pa.Array) -> pa.Array:
+    """Arrow UDF: CSV text -> struct<header, records> (header null when there is no record).
+
+    A quote left open in the header swallows the whole file, which then counts as one unclosed record without fields.
+    """
+    return by_slices(_parsed, contents)
+
+
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """One row per upload: upload_id, uploaded_at, header, records (one Arrow call per upload)."""
     ship_package(uploads.sparkSession)

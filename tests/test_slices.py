@@ -49,3 +49,10 @@ def test_inputs_are_scored_in_slices(folds):
     for i in (0, SLICE_ROWS, ROWS - 1):
         alone = inference.score_udf(StandinModel(), folds, False).func(pa.array(texts[i : i + 1])).to_pylist()
         assert np.allclose(got[i], alone[0], rtol=1e-12, atol=0)
+
+
+def test_uploads_are_parsed_in_slices(monkeypatch):
+    sizes, parse = [], uploads._parsed
+    monkeypatch.setattr(uploads, "_parsed", lambda some: sizes.append(len(some)) or parse(some))
+    got = uploads.parse_csv.func(pa.array([f"a,b\n{i},\n" for i in range(ROWS)])).to_pylist()
+    assert max(sizes) <= SLICE_ROWS and [r["records"][0]["fields"] for r in got] == [[str(i), None] for i in range(ROWS)]
