@@ -21,6 +21,7 @@ from quillspark.sources.essays import essays_from_files
 from quillspark.sources.results import write_results_csv
 
 RESULT_ORDER = ["essay_id", "seq", "discourse_id"]
+TASK_ESSAYS = 2000
 
 
 def load_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -143,7 +144,10 @@ def export_essay_chunks(spark: SparkSession, tables_dir: str, out: str | None =
               .when(~is_safe_id(F.col("essay_id")), F.lit("unsafe_essay_id")))
     write_parquet(passages.where(reason.isNotNull()).select(*prepare.ROW_ID, reason.alias("reason")), f"{out}/rejects")
     safe = passages.where(is_safe_id(F.col("essay_id"))).withColumn("chunk", F.col("essay_id"))
-    ordered = safe.repartitionByRange("chunk", "seq").sortWithinPartitions("chunk", "seq")
+    # The work lies in creating files, not in bytes, so the number of tasks follows the number of essays.
+    essays = safe.select(F.approx_count_distinct("chunk")).first()[0]
+    tasks = max(spark.sparkContext.defaultParallelism, essays // TASK_ESSAYS)
+    ordered = safe.repartitionByRange(tasks, "chunk", "seq").sortWithinPartitions("chunk", "seq")
     write_results_csv(ordered, f"{out}/chunks", partition_by="chunk")
     template = ordered.select("chunk", "discourse_id",
                               *[F.lit(None).cast("double").alias(c) for c in RESULT_CLASSES])

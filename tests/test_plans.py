@@ -61,3 +61,11 @@ def test_hot_essay_partition_is_split(spark, tmp_path):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_templates_of_many_essays_are_written_by_several_tasks(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path), passages=[passage(f"d{i}", f"E{i}", 0, "x") for i in range(200)])
+    corpus.export_essay_chunks(spark, folder, str(tmp_path / "out"))
+    for kind in ("chunks", "templates"):
+        files = list((tmp_path / "out" / kind).glob("chunk=*/part-*.csv"))
+        assert len(files) == 200 and len({f.name.split("-")[1] for f in files}) > 1
