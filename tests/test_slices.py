@@ -56,3 +56,12 @@ def test_uploads_are_parsed_in_slices(monkeypatch):
     monkeypatch.setattr(uploads, "_parsed", lambda some: sizes.append(len(some)) or parse(some))
     got = uploads.parse_csv.func(pa.array([f"a,b\n{i},\n" for i in range(ROWS)])).to_pylist()
     assert max(sizes) <= SLICE_ROWS and [r["records"][0]["fields"] for r in got] == [[str(i), None] for i in range(ROWS)]
+
+
+def test_request_bodies_are_judged_in_slices(monkeypatch):
+    # Made-up requests.
+    bodies = [json.dumps({"essay_id": str(i), "entries": [{"discourse": "x"}]}) for i in range(ROWS)]
+    sizes, cut = [], submissions.by_slices
+    monkeypatch.setattr(submissions, "by_slices", lambda work, *columns: cut(lambda some: sizes.append(len(some)) or work(some), *columns))
+    assert [r["essay_id"] for r in submissions.judge_bodies.func(pa.array(bodies)).to_pylist()] == [str(i) for i in range(ROWS)]
+    assert max(sizes) <= SLICE_ROWS
