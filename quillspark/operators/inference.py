@@ -48,7 +48,7 @@ def token_ids_udf(model: Backend, limit: int | None):
 
     @arrow_udf(IDS)
     def token_ids(texts: pa.Array) -> pa.Array:
-        return pa.array(model.token_ids(texts.to_pylist(), limit), type=pa.list_(pa.int32()))
+        return by_slices(lambda some: pa.array(model.token_ids(some.to_pylist(), limit), type=pa.list_(pa.int32())), texts)
 
     return token_ids
 

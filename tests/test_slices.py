@@ -65,3 +65,8 @@ def test_request_bodies_are_judged_in_slices(monkeypatch):
     monkeypatch.setattr(submissions, "by_slices", lambda work, *columns: cut(lambda some: sizes.append(len(some)) or work(some), *columns))
     assert [r["essay_id"] for r in submissions.judge_bodies.func(pa.array(bodies)).to_pylist()] == [str(i) for i in range(ROWS)]
     assert max(sizes) <= SLICE_ROWS
+
+
+def test_essays_are_tokenized_in_slices():
+    got = inference.token_ids_udf(Watched(), 9).func(pa.array(TEXTS)).to_pylist()
+    assert got == StandinModel().token_ids(TEXTS, 9)
