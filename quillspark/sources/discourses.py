@@ -110,7 +110,7 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ``nth`` counts the records of a chunk with the same essay id. A piece that ``opens`` a record starts there.
     """
     for batch in batches:
-        for chunk in batch.to_pylist():
+        for chunk in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
             file, text, at, rows, seen = chunk["file"], chunk["text"], 0, [], Counter()
             columns = _header(file, chunk["header"].removeprefix("\ufeff"))
             place = {"file": file, "place": 2 * chunk["place"]}

@@ -70,3 +70,23 @@ def test_request_bodies_are_judged_in_slices(monkeypatch):
 def test_essays_are_tokenized_in_slices():
     got = inference.token_ids_udf(Watched(), 9).func(pa.array(TEXTS)).to_pylist()
     assert got == StandinModel().token_ids(TEXTS, 9)
+
+
+def test_chunks_of_a_file_become_text_one_at_a_time():
+    class Batch:
+        """A batch that can only be turned into Python objects by single rows."""
+
+        def __init__(self, batch):
+            self.batch = batch
+
+        def __len__(self):
+            return len(self.batch)
+
+        def slice(self, at, n):
+            assert n == 1
+            return self.batch.slice(at, n)
+
+    head = "discourse_id,essay_id,discourse_text,discourse_type"
+    chunk = {"file": "f", "text": "a,E,t,Claim\n", "inside": False, "header": head, "first": False, "whole": False}
+    rows = pa.RecordBatch.from_pylist([chunk | {"place": i} for i in range(3)])
+    assert [b["place"].to_pylist() for b in discourses._records(iter([Batch(rows)]))] == [[0], [2], [4]]
