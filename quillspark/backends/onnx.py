@@ -118,16 +118,8 @@ class OnnxBackend(Backend):
 
     def token_ids(self, texts: list, limit: int | None) -> list[list[int]]:
         tok = self._tokenizer()
-        present = [t for t in texts if t is not None]
-        encoded = iter(tok.encode_batch(present, add_special_tokens=False)) if present else iter(())
-        out = []
-        for t in texts:
-            if t is None:
-                out.append(None)
-                continue
-            ids = next(encoded).ids
-            out.append(list(ids if limit is None else ids[:limit]))
-        return out
+        # One text at a time, since a batch keeps the details of all its tokens and runs on threads of its own.
+        return [None if t is None else tok.encode(t, add_special_tokens=False).ids[:limit] for t in texts]
 
     def hidden(self, ids: np.ndarray, mask: np.ndarray, fold: int) -> np.ndarray:
         session = self._session(fold)

@@ -102,3 +102,17 @@ def test_typed_essays_uploads_and_tokens_take_a_checkpoint(spark, tmp_path):
     got, want = ({r.seq: (r.ids, r.mask, r.n_tokens) for r in corpus.tokenize(spark, tables_dir, model=m).collect()}
                  for m in (model, StandinModel()))
     assert len(got) == 2 and got == want
+
+
+def test_texts_are_tokenized_one_at_a_time(monkeypatch):
+    class Alone:
+        """A tokenizer that takes no batches."""
+
+        def encode(self, text, add_special_tokens):
+            assert not add_special_tokens
+            return type("Encoding", (), {"ids": [len(w) for w in text.split()]})
+
+    monkeypatch.setattr(onnx_backend.OnnxBackend, "_tokenizer", lambda self: Alone())
+    model = onnx_backend.OnnxBackend("made-up")
+    assert model.token_ids(["a bb ccc", None, ""], 2) == [[1, 2], None, []]
+    assert model.token_ids(["a bb ccc"], None) == [[1, 2, 3]]
