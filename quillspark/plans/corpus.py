@@ -18,7 +18,7 @@ from quillspark.plans.passages import ESSAYS_SQL, REBUILT_ESSAYS_SQL
 from quillspark.schemas import RESULT_CLASSES
 from quillspark.sources import tables
 from quillspark.sources.essays import essays_from_files
-from quillspark.sources.results import write_results_csv
+from quillspark.sources.results import write_csv_by_key
 
 RESULT_ORDER = ["essay_id", "seq", "discourse_id"]
 TASK_ESSAYS = 2000
@@ -148,10 +148,8 @@ def export_essay_chunks(spark: SparkSession, tables_dir: str, out: str | None =
     essays = safe.select(F.approx_count_distinct("chunk")).first()[0]
     tasks = max(spark.sparkContext.defaultParallelism, essays // TASK_ESSAYS)
     ordered = safe.repartitionByRange(tasks, "chunk", "seq").sortWithinPartitions("chunk", "seq")
-    write_results_csv(ordered, f"{out}/chunks", partition_by="chunk")
-    template = ordered.select("chunk", "discourse_id",
-                              *[F.lit(None).cast("double").alias(c) for c in RESULT_CLASSES])
-    write_results_csv(template, f"{out}/templates", partition_by="chunk")
+    templates = ordered.withColumns({c: F.lit(None).cast("double") for c in RESULT_CLASSES})
+    write_csv_by_key(templates, "chunk", {f"{out}/chunks": passages.columns, f"{out}/templates": ["discourse_id", *RESULT_CLASSES]})
     manifest = prepare.essay_manifest(passages)
     return write_parquet(manifest, f"{out}/manifest")
 

@@ -37,7 +37,7 @@ def skipped_files(files: DataFrame) -> DataFrame:
     return files.select("file_name", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def _file_system(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+def file_system(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds a folder, and the folder's path there; as for Spark, a bare path is on the default one."""
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
@@ -69,7 +69,7 @@ def read_essay_folder(spark: SparkSession, path: str, task_bytes: int = TASK_BYT
     bytes each.  CRLF survives until ``essays_from_files`` normalises it.  Folders inside are ignored.
     """
     ship_package(spark)
-    files, folder = _file_system(spark, path)
+    files, folder = file_system(spark, path)
     found = [f for f in files.get_file_info(fs.FileSelector(folder)) if f.type == fs.FileType.File]
     listing = pa.table({"file_name": pa.array([f.base_name for f in found], pa.string()),
                         "modified_at": pa.array([f.mtime for f in found], pa.timestamp("us", "UTC"))})
