@@ -44,7 +44,13 @@ def ends_inside(text: str, inside: bool) -> bool:
     return last is not None and not last.group(1)
 
 
-_CHUNKS = "file string, place long, text string, after_outside boolean, after_inside boolean"
+_CHUNKS = "file string, place long, text string, header string, after_outside boolean, after_inside boolean"
+MOST_HEADER = 1 << 16
+
+
+def _first_record(text: str) -> str:
+    text = text.removeprefix("\ufeff")
+    return text[: min(next_record(text, next_line(text, 0))[1], MOST_HEADER)]
 
 
 def _chunks(size: int):
@@ -52,10 +58,10 @@ def _chunks(size: int):
 
     def chunk(file: str, place: int, lines: list[bytes]) -> pa.RecordBatch:
         text = b"".join(lines).decode("utf-8", "replace")
-        return pa.RecordBatch.from_pylist([{"file": file, "place": place, "text": text, "after_outside": ends_inside(text, False),
-                                            "after_inside": ends_inside(text, True)}],
+        return pa.RecordBatch.from_pylist([{"file": file, "place": place, "text": text, "header": None if place else _first_record(text),
+                                            "after_outside": ends_inside(text, False), "after_inside": ends_inside(text, True)}],
                                           pa.schema([("file", pa.string()), ("place", pa.int64()), ("text", pa.string()),
-                                                     ("after_outside", pa.bool_()), ("after_inside", pa.bool_())]))
+                                                     ("header", pa.string()), ("after_outside", pa.bool_()), ("after_inside", pa.bool_())]))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, lines, held, done = None, [], 0, 0
@@ -112,7 +118,7 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
             file, text, at, rows, seen = chunk["file"], chunk["text"], 0, [], Counter()
-            columns = _header(file, chunk["header"].removeprefix("\ufeff"))
+            columns = _header(file, chunk["header"])
             place = {"file": file, "place": 2 * chunk["place"]}
             if chunk["inside"]:
                 _, end, unclosed = next_record(f'"{text}', 0)
@@ -150,8 +156,8 @@ def read_discourses(spark: SparkSession, *paths: str, chunk_bytes: int = CHUNK_B
     stored = new_work_dir(spark, "discourse-chunks")
     lines.mapInArrow(_chunks(chunk_bytes), _CHUNKS).write.parquet(stored)
     chunks = spark.read.parquet(stored)
-    # The header is a file's first record; it has to end inside the first chunk.
-    headers = chunks.where("place = 0").select("file", F.substring("text", 1, 1 << 16).alias("header"))
+    # The header is a file's first record; it has to end inside the first chunk. Headers go to all tasks: a shuffle by file would leave each file to one task.
+    headers = F.broadcast(chunks.where("place = 0").select("file", "header"))
     begun = chunks.select("file", "place", "text").join(_starts(chunks), ["file", "place"]).join(headers, "file").select(
         "file", "place", "text", "inside", "header", (F.col("place") == 0).alias("first"), F.lit(False).alias("whole"))
     parsed = new_work_dir(spark, "discourse-records")

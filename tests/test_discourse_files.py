@@ -5,7 +5,9 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from quillspark.sources import discourses
 from quillspark.sources.discourses import COLUMNS, ends_inside, read_discourses
 
 HEAD = ["discourse_id", "essay_id", "discourse_text", "discourse_type", "discourse_effectiveness"]
@@ -69,3 +71,21 @@ def test_quote_states():
         outside = list(csv.reader(io.StringIO(text + '\n"')))  # an open field swallows the added line
         assert ends_inside(text, False) == (len(outside) < 2 or outside[-1] != [""]), text
     assert [ends_inside(t, True) for t in ("a", 'a""', 'a"', 'a","', '",\n"')] == [True, True, False, True, True]
+
+
+def test_one_large_file_is_parsed_by_several_tasks(spark, tmp_path, monkeypatch):
+    """Each task that parses chunks stores one file of records; joins are shuffles, as for large files."""
+    write(tmp_path / "f.csv", [{"discourse_id": str(i), "essay_id": "E", "discourse_text": "x" * 99} for i in range(2000)], HEAD)
+    made, new = {}, discourses.new_work_dir
+    monkeypatch.setattr(discourses, "new_work_dir", lambda session, name: made.setdefault(name, new(session, name)))
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        assert read_discourses(spark, str(tmp_path), chunk_bytes=1000).count() == 2000
+        stored = spark.read.parquet(made["discourse-records"])
+        assert stored.where("piece is null").select(F.input_file_name()).distinct().count() > 1
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
