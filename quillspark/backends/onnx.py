@@ -11,7 +11,7 @@ travel with the session (``ship_checkpoint``).  Special ids follow the encoder's
 vocabulary: [CLS] 1, [SEP] 2, [PAD] 0.  Pooling (masked mean), head, softmax and fold
 averaging are the shared ones, so only the encoder differs from the stand-in model.
 
-Subword tokens can span the separator, so this backend is not separable: jobs give it the
+The tokenizer file tells whether the backend is separable.  If tokens could span the separator, jobs give it the
 joined model input string.  Sessions are built once per worker process and cached.
 """
 
@@ -28,7 +28,8 @@ import numpy as np
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from quillspark.backends.base import Backend
+from quillspark.backends.base import SEP_ID, Backend
+from quillspark.schemas import SEP_TOKEN
 
 _SESSIONS: dict[str, object] = {}
 _TOKENIZERS: dict[str, object] = {}
@@ -71,11 +72,17 @@ def splits_words(tokenizer: dict) -> bool:
     return before.get("type") == "WhitespaceSplit" or (before.get("type") == "Metaspace" and before.get("split", False) and len(to_space) == 3)
 
 
+def cuts_at_separator(tokenizer: dict) -> bool:
+    """Whether a ``tokenizers`` file takes the separator out of a text before all other steps, and treats what follows like a new text."""
+    added, before = tokenizer.get("added_tokens") or [], tokenizer.get("pre_tokenizer") or {}
+    found = [t for t in added if t["content"] == SEP_TOKEN and t["id"] == SEP_ID]
+    return (any(not (t["normalized"] or t["single_word"] or t["lstrip"] or t["rstrip"]) for t in found)
+            and not any(re.search(r"\s", t["content"]) for t in added) and before.get("prepend_scheme", "always") == "always")
+
+
 class OnnxBackend(Backend):
     """One ONNX encoder and one linear head per fold, with a ``tokenizers`` tokenizer."""
 
-    separable = False
-
     def __init__(self, folder: str, name: str = "checkpoint", folds: tuple[int, ...] = (0, 1, 2),
                  max_length: int = 512, batch_size: int = 16, threads: int = 1, shipped: dict[str, str] | None = None):
         self.folder = folder
@@ -93,10 +100,17 @@ class OnnxBackend(Backend):
         path = os.path.join(self.folder, fname)
         return SparkFiles.get(self.shipped[path]) if self.shipped else path
 
+    def _tokenizer_file(self) -> dict:
+        with open(self._path("tokenizer.json"), encoding="utf-8") as file:
+            return json.load(file)
+
     @property
     def by_words(self) -> bool:
-        with open(self._path("tokenizer.json"), encoding="utf-8") as file:
-            return splits_words(json.load(file))
+        return splits_words(self._tokenizer_file())
+
+    @property
+    def separable(self) -> bool:
+        return self.by_words and cuts_at_separator(self._tokenizer_file())
 
     def _tokenizer(self):
         path = self._path("tokenizer.json")

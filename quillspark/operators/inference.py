@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from quillspark.backends.base import Backend, frame_ids, frame_text_ids
+from quillspark.functions.text import first_words
 from quillspark.session import by_slices, ship_package
 
 IDS = T.ArrayType(T.IntegerType())
@@ -53,6 +54,11 @@ def token_ids_udf(model: Backend, limit: int | None):
     return token_ids
 
 
+def kept_text(column: str, model: Backend) -> Column:
+    """As much of a text as can reach the model."""
+    return first_words(F.col(column), model.max_length - 2) if model.by_words else F.col(column)
+
+
 def with_essay_token_ids(essays: DataFrame, model: Backend, text_col: str = "essay_text",
                          out_col: str = "essay_ids") -> DataFrame:
     """Add the first ``max_length - 2`` token ids of each essay (one tokenisation per essay)."""
@@ -69,7 +75,7 @@ def _full_ids(model: Backend, passages: pa.Array, essay_ids: pa.Array | None) ->
         return [frame_text_ids(ids, model.max_length) for ids in model.token_ids(texts, limit)]
     p_ids = model.token_ids(texts, limit)
     e_rows = _list_rows(essay_ids)
-    return [frame_ids(p, e, model.max_length) for p, e in zip(p_ids, e_rows)]
+    return [frame_ids(p, e.tolist(), model.max_length) for p, e in zip(p_ids, e_rows)]
 
 
 def encode_udf(model: Backend, separable_input: bool):
@@ -147,7 +153,7 @@ def fold_probabilities(df: DataFrame, model: Backend, folds: Sequence[int] = (0,
     """
     ship_package(df.sparkSession)
     if model.separable and essay_ids_col is not None:
-        return score_udf(model, folds, True)(F.col(passage_col), F.col(essay_ids_col))
+        return score_udf(model, folds, True)(kept_text(passage_col, model), F.col(essay_ids_col))
     return score_udf(model, folds, False)(F.col(text_col))
 
 
@@ -156,7 +162,7 @@ def encoded(df: DataFrame, model: Backend, passage_col: str = "discourse_text",
     """Column struct<ids, mask, n_tokens> of the encoded model input."""
     ship_package(df.sparkSession)
     if model.separable and essay_ids_col is not None:
-        return encode_udf(model, True)(F.col(passage_col), F.col(essay_ids_col))
+        return encode_udf(model, True)(kept_text(passage_col, model), F.col(essay_ids_col))
     return encode_udf(model, False)(F.col(text_col))
 
 

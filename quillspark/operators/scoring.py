@@ -4,41 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillspark.backends.base import Backend
-from quillspark.functions.text import first_words, model_input
+from quillspark.functions.text import model_input
 from quillspark.functions.vectors import fold_mean, label_columns
-from quillspark.operators.inference import fold_probabilities, with_essay_token_ids
+from quillspark.operators.inference import fold_probabilities, kept_text, with_essay_token_ids
 from quillspark.operators.prepare import ROW_ID, join_essays, scorable
 
 
-def essay_context(essays: DataFrame, model: Backend, key: Sequence[str] = ("essay_id",)) -> DataFrame:
-    """What each passage needs of its essay: its first token ids, its first words, or its whole text."""
-    if model.separable:
-        return with_essay_token_ids(essays.select(*key, "essay_text"), model).select(*key, "essay_ids")
-    return essays.select(*key, _kept_text("essay_text", model).alias("essay_text"))
-
+def essay_context(essays: DataFrame, model: Backend, key: Sequence[str] = ("essay_id",), spread: bool = True) -> DataFrame:
+    """What each passage needs of its essay: its first token ids, its first words, or its whole text.
 
-def _kept_text(column: str, model: Backend) -> Column:
-    """As much of a text as can reach the model."""
-    return first_words(F.col(column), model.max_length - 2) if model.by_words else F.col(column)
+    Subword tokenizers take far longer than reading does. So essays are dealt to all tasks first, however few files hold them, unless ``spread`` is off.
+    """
+    texts = essays.select(*key, kept_text("essay_text", model).alias("essay_text"))
+    if not model.separable:
+        return texts
+    if spread and model.by_words:
+        texts = texts.repartition(F.xxhash64(*key))
+    return with_essay_token_ids(texts, model).select(*key, "essay_ids")
 
 
 def joined_input(pairs: DataFrame, model: Backend) -> DataFrame:
-    """Add ``model_input`` to rows with a passage and its essay's context, for a model that reads them as one text."""
-    return pairs.withColumn("model_input", model_input(_kept_text("discourse_text", model), F.col("essay_text")))
+    """Add ``model_input`` to rows with a passage and its essay's context, if the model reads them as one text."""
+    if model.separable:
+        return pairs
+    return pairs.withColumn("model_input", model_input(kept_text("discourse_text", model), F.col("essay_text")))
 
 
 def score_pairs(pairs: DataFrame, model: Backend, folds: Sequence[int], keep: Sequence[str]) -> DataFrame:
     """Add ``probs`` (folds x classes, model order) to rows that carry text and essay context."""
-    if model.separable:
-        probs = fold_probabilities(pairs, model, folds)
-    else:
-        pairs = joined_input(pairs, model)
-        probs = fold_probabilities(pairs, model, folds, essay_ids_col=None)
-    return pairs.select(*keep, probs.alias("probs"))
+    return joined_input(pairs, model).select(*keep, fold_probabilities(pairs, model, folds).alias("probs"))
 
 
 def score_passages(passages: DataFrame, essays: DataFrame, model: Backend,

@@ -73,9 +73,7 @@ def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, tables_dir: str, model: Backend | None = None) -> DataFrame:
     """Fixed-length token ids and attention mask of every model input, cut on the right."""
     model = default_model(model)
-    pairs = _pairs(spark, tables_dir, model)
-    if not model.separable:
-        pairs = joined_input(pairs, model)
+    pairs = joined_input(_pairs(spark, tables_dir, model), model)
     enc = pairs.select(*prepare.ROW_ID, encoded(pairs, model).alias("_enc"))
     return enc.select(*prepare.ROW_ID, "_enc.ids", "_enc.mask", "_enc.n_tokens")
 
@@ -123,7 +121,7 @@ def score_corpus_terminated_essays(spark: SparkSession, tables_dir: str, out: st
     model = default_model(model)
     out = output_dir(spark, "score_corpus_terminated_essays", out)
     passages = tables.passages(spark, tables_dir)
-    if model.separable:
+    if model.separable and not model.by_words:
         rebuilt = prepare.essay_heads(passages, model.max_length - 2)
     else:
         rebuilt = write_parquet(prepare.rebuild_essays(passages, terminate=True), f"{out}/essays")

@@ -63,7 +63,7 @@ def score_requests(parsed: DataFrame, model: Backend) -> DataFrame:
     ship_package(parsed.sparkSession)
     valid = parsed.where(F.col("reason").isNull())
     request = ["request_id", "essay_id", "entries"]
-    with_essay = essay_context(valid.select(*request, S.joined_essay(F.col("entries")).alias("essay_text")), model, request)
+    with_essay = essay_context(valid.select(*request, S.joined_essay(F.col("entries")).alias("essay_text")), model, request, spread=False)
     context = with_essay.columns[-1]
     rows = with_essay.select("request_id", "essay_id", context, F.posexplode("entries").alias("seq", "e")).select(
         "request_id", "essay_id", context, F.col("seq").cast("int").alias("seq"),

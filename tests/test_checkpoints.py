@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from quillspark.backends import onnx as onnx_backend
 from quillspark.functions.text import first_words
+from quillspark.operators.scoring import essay_context
 from quillspark.plans import checkpoints
+from quillspark.plans.common import checkpoint_backend
 from quillspark.sources import tables
 from tests.helpers import T0, passage, write_tables
 
@@ -102,5 +104,14 @@ def test_only_words_that_can_be_kept_travel(spark, direct):
     rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", first_words(F.col("t"), 2).alias("t")).orderBy("i").collect()
     assert [r["t"] for r in rows] == ["a b  ", "   a   b c ", "", "a", None, "\n" * 5, "a\x0bb c "]
     file = json.loads(direct.tokenizer.to_str())
-    assert onnx_backend.splits_words(file)
+    assert onnx_backend.splits_words(file) and onnx_backend.cuts_at_separator(file)
+    assert not onnx_backend.cuts_at_separator(file | {"added_tokens": []})
+    assert not onnx_backend.cuts_at_separator(file | {"pre_tokenizer": file["pre_tokenizer"] | {"prepend_scheme": "first"}})
     assert not onnx_backend.splits_words(file | {"normalizer": {"type": "NFKC"}}) and not onnx_backend.splits_words(file | {"pre_tokenizer": None})
+
+
+def test_each_essay_is_tokenized_once(spark, folder):
+    """Not with each of its passages, which takes most of the time that scoring needs."""
+    model = checkpoint_backend(spark, folder, None, checkpoints.MODEL_ID)
+    essays = spark.createDataFrame([("E", "walk " * 9)], "essay_id string, essay_text string")
+    assert [len(r["essay_ids"]) > 0 for r in essay_context(essays, model).collect()] == [True]
