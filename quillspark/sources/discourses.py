@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillspark.schemas import REQUIRED_COLUMNS
-from quillspark.session import new_work_dir, ship_package
+from quillspark.session import SLICE_ROWS, new_work_dir, ship_package
 from quillspark.sources.uploads import next_line, next_record
 
 OPTIONAL_COLUMNS = ("discourse_effectiveness",)
@@ -110,35 +110,43 @@ def _header(file: str, text: str) -> dict[str, int]:
     return columns
 
 
+def _chunk_records(chunk: dict) -> Iterator[pa.RecordBatch]:
+    file, text, at, rows, seen = chunk["file"], chunk["text"], 0, [], Counter()
+    columns = _header(file, chunk["header"])
+    place = {"file": file, "place": 2 * chunk["place"]}
+    if chunk["inside"]:
+        _, end, unclosed = next_record(f'"{text}', 0)
+        at = len(text) if unclosed else end - 1
+        rows.append(place | {"piece": text[:at], "opens": False})
+    elif chunk["first"]:
+        at = next_record(text, next_line(text, 0))[1]
+    at = next_line(text, at)
+    while at < len(text):
+        if len(rows) >= SLICE_ROWS:
+            yield pa.RecordBatch.from_pylist(rows, _ROWS_ARROW)
+            rows = []
+        fields, end, unclosed = next_record(text, at, keep_empty=True)
+        if unclosed and not chunk["whole"]:
+            rows.append(place | {"piece": text[at:], "opens": True})
+        elif unclosed or len(fields) > len(columns):
+            raise ValueError(f"{file} has a record with {'an open quote' if unclosed else 'too many fields'}: {text[at : at + 80]!r}")
+        else:
+            row = {c: fields[columns[c]] if columns.get(c, len(fields)) < len(fields) else None for c in COLUMNS}
+            rows.append(place | row | {"nth": seen[row["essay_id"]]})
+            seen[row["essay_id"]] += 1
+        at = next_line(text, end)
+    yield pa.RecordBatch.from_pylist(rows, _ROWS_ARROW)
+
+
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The whole records of each chunk, and the pieces of those that it shares with others.
+    """The whole records of each chunk, and the pieces of those that it shares with others, a few rows at a time.
 
     ``nth`` counts the records of a chunk with the same essay id. A piece that ``opens`` a record starts there.
     """
     for batch in batches:
-        for chunk in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
-            file, text, at, rows, seen = chunk["file"], chunk["text"], 0, [], Counter()
-            columns = _header(file, chunk["header"])
-            place = {"file": file, "place": 2 * chunk["place"]}
-            if chunk["inside"]:
-                _, end, unclosed = next_record(f'"{text}', 0)
-                at = len(text) if unclosed else end - 1
-                rows.append(place | {"piece": text[:at], "opens": False})
-            elif chunk["first"]:
-                at = next_record(text, next_line(text, 0))[1]
-            at = next_line(text, at)
-            while at < len(text):
-                fields, end, unclosed = next_record(text, at, keep_empty=True)
-                if unclosed and not chunk["whole"]:
-                    rows.append(place | {"piece": text[at:], "opens": True})
-                elif unclosed or len(fields) > len(columns):
-                    raise ValueError(f"{file} has a record with {'an open quote' if unclosed else 'too many fields'}: {text[at : at + 80]!r}")
-                else:
-                    row = {c: fields[columns[c]] if columns.get(c, len(fields)) < len(fields) else None for c in COLUMNS}
-                    rows.append(place | row | {"nth": seen[row["essay_id"]]})
-                    seen[row["essay_id"]] += 1
-                at = next_line(text, end)
-            yield pa.RecordBatch.from_pylist(rows, _ROWS_ARROW)
+        for i in range(len(batch)):
+            # The text of one chunk is let go before the next is taken.
+            yield from _chunk_records(batch.slice(i, 1).to_pylist()[0])
 
 
 def read_discourses(spark: SparkSession, *paths: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:

@@ -90,3 +90,13 @@ def test_chunks_of_a_file_become_text_one_at_a_time():
     chunk = {"file": "f", "text": "a,E,t,Claim\n", "inside": False, "header": head, "first": False, "whole": False}
     rows = pa.RecordBatch.from_pylist([chunk | {"place": i} for i in range(3)])
     assert [b["place"].to_pylist() for b in discourses._records(iter([Batch(rows)]))] == [[0], [2], [4]]
+
+
+def test_records_of_a_chunk_leave_a_few_at_a_time():
+    # Made-up records of two essays.
+    text = "".join(f"d{i},E{i % 2},t,Claim\n" for i in range(ROWS))
+    chunk = {"file": "f", "place": 0, "text": text, "inside": False, "header": "discourse_id,essay_id,discourse_text,discourse_type", "first": False, "whole": False}
+    batches = list(discourses._records(iter([pa.RecordBatch.from_pylist([chunk])])))
+    assert max(map(len, batches)) <= SLICE_ROWS
+    rows = [r for b in batches for r in b.to_pylist()]
+    assert [(r["discourse_id"], r["nth"]) for r in rows] == [(f"d{i}", i // 2) for i in range(ROWS)]
