@@ -25,6 +25,8 @@ from quillspark.sources.uploads import next_line, next_record
 OPTIONAL_COLUMNS = ("discourse_effectiveness",)
 COLUMNS = (*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS)
 CHUNK_BYTES = 4 << 20
+# Spark reads the rows of a parquet file thousands at a time, so a file has to hold few chunks.
+FILE_CHUNKS = 4
 
 _REST_OF_FIELD = re.compile(r'[^"]*+(?:""[^"]*+)*+("?)')
 _QUOTED_FIELD = re.compile(r'(?<![^,\n])"[^"]*+(?:""[^"]*+)*+("?)')
@@ -162,7 +164,7 @@ def read_discourses(spark: SparkSession, *paths: str, chunk_bytes: int = CHUNK_B
     lines = spark.read.option("lineSep", "\n").text(list(paths)).select(
         F.col("value").cast("binary").alias("line"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
     stored = new_work_dir(spark, "discourse-chunks")
-    lines.mapInArrow(_chunks(chunk_bytes), _CHUNKS).write.parquet(stored)
+    lines.mapInArrow(_chunks(chunk_bytes), _CHUNKS).write.option("maxRecordsPerFile", FILE_CHUNKS).parquet(stored)
     chunks = spark.read.parquet(stored)
     # The header is a file's first record; it has to end inside the first chunk. Headers go to all tasks: a shuffle by file would leave each file to one task.
     headers = F.broadcast(chunks.where("place = 0").select("file", "header"))

@@ -89,3 +89,13 @@ def test_one_large_file_is_parsed_by_several_tasks(spark, tmp_path, monkeypatch)
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_a_stored_file_holds_few_chunks(spark, tmp_path, monkeypatch):
+    """Spark reads thousands of rows of a file into memory at once, and each chunk is a row of several MB."""
+    write(tmp_path / "f.csv", [{"discourse_id": str(i), "essay_id": "E", "discourse_text": "x" * 99} for i in range(500)], HEAD)
+    made, new = {}, discourses.new_work_dir
+    monkeypatch.setattr(discourses, "new_work_dir", lambda session, name: made.setdefault(name, new(session, name)))
+    assert read_discourses(spark, str(tmp_path), chunk_bytes=1000).count() == 500
+    rows = spark.read.parquet(made["discourse-chunks"]).groupBy(F.input_file_name()).count().collect()
+    assert len(rows) > 1 and max(r["count"] for r in rows) <= 4
