@@ -171,7 +171,8 @@ def read_discourses(spark: SparkSession, *paths: str, chunk_bytes: int = CHUNK_B
     begun = chunks.select("file", "place", "text").join(_starts(chunks), ["file", "place"]).join(headers, "file").select(
         "file", "place", "text", "inside", "header", (F.col("place") == 0).alias("first"), F.lit(False).alias("whole"))
     parsed = new_work_dir(spark, "discourse-records")
-    begun.mapInArrow(_records, _ROWS).write.parquet(parsed)
+    # Each chunk is a group, as a plain batch would hand all chunks of a task to Python at once, up to tens of megabytes.
+    begun.groupBy("file", "place").applyInArrow(_records, _ROWS).write.parquet(parsed)
     rows = spark.read.parquet(parsed)
 
     # Records that span chunks: number them by the pieces that open them, join their pieces and read them like a chunk of one record.

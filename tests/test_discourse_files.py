@@ -3,7 +3,9 @@
 import csv
 import io
 import random
+from collections.abc import Iterator
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,3 +101,18 @@ def test_a_stored_file_holds_few_chunks(spark, tmp_path, monkeypatch):
     assert read_discourses(spark, str(tmp_path), chunk_bytes=1000).count() == 500
     rows = spark.read.parquet(made["discourse-chunks"]).groupBy(F.input_file_name()).count().collect()
     assert len(rows) > 1 and max(r["count"] for r in rows) <= 4
+
+
+def test_chunks_reach_the_parser_one_at_a_time(spark, tmp_path, monkeypatch):
+    parse = discourses._records
+
+    def one_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        assert sum(not whole for batch in held for whole in batch["whole"].to_pylist()) <= 1
+        return parse(iter(held))
+
+    monkeypatch.setattr(discourses, "_records", one_chunk)
+    rows = made_up(random.Random(1), 200)
+    write(tmp_path / "f.csv", rows, HEAD)
+    got = read_discourses(spark, str(tmp_path), chunk_bytes=500)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected("f.csv", rows, HEAD), key=repr)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quillspark.backends import StandinModel, masked_mean_pool, softmax
+from quillspark.backends import StandinModel, masked_mean_pool, softmax, standin
 from quillspark.backends.base import frame_ids
 from quillspark.functions import vectors
 from quillspark.operators.scoring import ensemble_columns, fold_zero_columns, long_fold_columns, score_passages
@@ -83,3 +83,9 @@ def test_fused_scores_match_hand_values(essay1):
             assert (r.Ineffective, r.Adequate, r.Effective) == pytest.approx(values[fold], abs=1e-6)
         assert (fold0[d].Ineffective, fold0[d].Adequate, fold0[d].Effective) == pytest.approx(values[0], abs=1e-6)
         assert (mean[d].Ineffective, mean[d].Adequate, mean[d].Effective) == pytest.approx(values[3], abs=1e-6)
+
+
+def test_remembered_token_ids_stay_few():
+    words = [f"w{i}" for i in range(150_000)]
+    assert StandinModel().token_ids([" ".join(words)], None) == [[standin.token_id(w) for w in words]]
+    assert len(standin._TOKEN_CACHE) <= 100_000
